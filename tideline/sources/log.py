@@ -41,12 +41,27 @@ def read_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str = DEF
     return reader.load().select(*[f.name for f in LOG_SCHEMA.fields])
 
 
+def exact_glob(path: str) -> str:
+    """A glob pattern matching exactly ``path``.
+
+    A file stream source needs a directory or a glob; with its last character
+    in a character class, one pattern serves a folder of log files and a
+    single file alike.
+    """
+    path = path.rstrip("/")
+    last = path[-1]
+    return path if last in "]*?}" else f"{path[:-1]}[{last}]"
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file-backed log as a stream; new files are picked up in modification-time order."""
+    """A file-backed log as a stream; new files are picked up in modification-time order.
+
+    ``maxFilesPerTrigger`` caps how many log files one micro-batch takes.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.schema import SENSOR_READING_SCHEMA
+from tideline.sources.log import exact_glob
 from tideline.session import table_path
 
 
@@ -18,4 +19,4 @@ def read_readings_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(SENSOR_READING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))
