@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideline.operators.joins import join_dimension
+from tideline.schema import READING_COLUMNS
 from tideline.streaming.sensors import read_lake
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -23,19 +24,23 @@ def compact_lake(spark: SparkSession, lake_path: str, out_path: str,
                  target_file_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Rewrite the lake at ``lake_path`` into ``out_path`` with files near ``target_file_bytes``.
 
-    Rows are range-partitioned by (event_date, event_time) into as many tasks as
-    target-sized files the lake needs, so each task writes about one file for
-    one date; ``maxRecordsPerFile`` caps a file at the target row count. The new
-    lake is published by the job commit as a whole, so a reader sees either the
-    old lake or the complete new one, never a half-replaced partition. The
-    rows, duplicates included, and the partitions are unchanged.
+    Each date gets ceil(date bytes / target) files: its rows are hashed into
+    that many groups and the rows are shuffled by (date, group), so one task
+    writes one group's file. The new lake is published by the job commit as a
+    whole, so a reader sees either the old lake or the complete new one, never
+    a half-replaced partition. Rows, duplicates included, and partitions are
+    unchanged.
     """
     lake = read_lake(spark, lake_path)
-    rows = lake.count()
-    size = max(total_bytes(spark, lake_path), 1)
-    files = max(1, math.ceil(size / target_file_bytes))
-    rows_per_file = max(1, math.ceil(rows * target_file_bytes / size))
-    (lake.repartitionByRange(files, "event_date", "event_time")
-     .write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
-     .partitionBy("event_date").parquet(out_path))
+    per_date = lake.groupBy("event_date").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = per_date.agg(F.sum("_rows").alias("rows")).first()
+    rows = totals["rows"] or 0
+    bytes_per_row = max(total_bytes(spark, lake_path), 1) / max(rows, 1)
+    files = per_date.select("event_date", F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(bytes_per_row)
+                                                                      / F.lit(target_file_bytes))).alias("_files"))
+    tasks = max(1, int(files.agg(F.sum("_files")).first()[0] or 1))
+    grouped = join_dimension(lake, files, "event_date", "inner").withColumn(
+        "_group", F.pmod(F.xxhash64(*READING_COLUMNS), F.col("_files")))
+    (grouped.repartition(tasks, "event_date", "_group").drop("_files", "_group")
+     .write.mode("errorifexists").partitionBy("event_date").parquet(out_path))
     return read_lake(spark, out_path)
