@@ -21,15 +21,17 @@ def status_rank(col: str = "status") -> Column:
     return F.array_position(F.array(*[F.lit(s) for s in ORDER_STATUS_RANK]), F.col(col))
 
 
-def current_orders(headers: DataFrame) -> DataFrame:
-    """One row per order_id: its current version.
+def current_orders(headers: DataFrame, columns=ORDER_COLUMNS) -> DataFrame:
+    """One row per order_id: its current version, with ``columns`` of it.
 
     The latest version is picked with an aggregate of (updated_at, status rank,
     row), combined per task before the shuffle, rather than a sort per order.
+    Naming only the columns needed keeps the others out of the scan.
     """
+    carried = [c for c in columns if c not in ("order_id", "updated_at", "status")]
     latest = headers.groupBy("order_id").agg(
-        F.max(F.struct("updated_at", status_rank().alias("_rank"), "status", "client_id", "site_code", "ordered_at")).alias("_v"))
-    return latest.select("order_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
+        F.max(F.struct("updated_at", status_rank().alias("_rank"), "status", *carried)).alias("_v"))
+    return latest.select(*[F.col(c) if c == "order_id" else F.col(f"_v.{c}").alias(c) for c in columns])
 
 
 def merge_current_state(target: DataFrame, delta: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> Da
     orders, or without a unit price are left out; unknown products are kept
     with a NULL category and ``known_product`` false.
     """
-    orders = current_orders(headers).where(F.col("status") != F.lit("cancelled")).select(
-        "order_id", "client_id", "site_code", "ordered_at")
+    orders = (current_orders(headers, ("order_id", "client_id", "site_code", "ordered_at", "status"))
+              .where(F.col("status") != F.lit("cancelled")).drop("status"))
     priced = distinct_lines(lines).where(F.col("unit_price").isNotNull())
     joined = priced.join(orders, "order_id", "inner")
     catalogue = products.select("product_id", "product_name", F.lower(F.trim("category")).alias("category"),

@@ -110,7 +110,7 @@ def running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.order_status_counts(ops.current_orders(_headers(spark, tables_dir)))
+    return ops.order_status_counts(ops.current_orders(_headers(spark, tables_dir), ("order_id", "site_code", "status")))
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
