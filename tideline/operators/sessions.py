@@ -2,10 +2,11 @@
 
 A session is a maximal run of a key's sorted times in which each time is less
 than ``gap`` after the previous one. A plain window over the key would send a
-hot key's rows to one task, so times are first cut into fixed buckets: the
-per-row work runs in windows over (key, bucket), and only small per-bucket
-summaries travel between buckets to carry the previous time and the open
-session across bucket edges.
+hot key's rows to one task, so the input is read once and cut into segments
+inside (key, time bucket) windows: a segment starts at a bucket's first row or
+where a row follows its predecessor by ``gap`` or more. The segments — at most
+the key's sessions plus its buckets, however many rows it has — are then
+merged across bucket edges into sessions with a small window per key.
 """
 
 from __future__ import annotations
@@ -24,35 +25,28 @@ def sessionize(df: DataFrame, key: str, time_col: str, gap_seconds: float,
     same session. ``bucket_seconds`` bounds the rows one window task holds to a
     key's rows within one bucket; it does not change the result.
     """
-    gap = interval_micros(gap_seconds)
-    bucket = interval_micros(bucket_seconds)
+    gap = F.lit(interval_micros(gap_seconds))
+    bucket = F.lit(interval_micros(bucket_seconds))
     rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
             .select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"))
-            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket))))
+            .withColumn("_b", F.floor(F.col("_t") / bucket)))
 
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-
-    # Last time of each key's previous non-empty bucket, for the first row of a bucket.
-    by_bucket = Window.partitionBy("_k").orderBy("_b")
-    edges = (rows.groupBy("_k", "_b").agg(F.max("_t").alias("_bmax"))
-             .withColumn("_prev_bucket_max", F.lag("_bmax").over(by_bucket))
-             .select("_k", "_b", "_prev_bucket_max"))
-    flagged = (rows.join(edges, ["_k", "_b"])
-               .withColumn("_p", F.coalesce("_prev", "_prev_bucket_max"))
-               .withColumn("_start", F.when(F.col("_p").isNull() | (F.col("_t") - F.col("_p") >= F.lit(gap)),
-                                            F.col("_t"))))
-
-    # Session start open at the end of each earlier bucket, for rows before a bucket's first start.
-    carried = (flagged.groupBy("_k", "_b").agg(F.max("_start").alias("_bstart"))
-               .withColumn("_carried", F.max("_bstart").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-               .select("_k", "_b", "_carried"))
-    with_start = (flagged.join(carried, ["_k", "_b"])
-                  .withColumn("_session", F.coalesce(F.max("_start").over(in_bucket), F.col("_carried"))))
-
-    return (with_start.groupBy("_k", "_session")
-            .agg(F.max("_t").alias("_end"), F.count(F.lit(1)).alias("size"))
-            .select(F.col("_k").alias(key),
-                    F.timestamp_micros("_session").alias("session_start"),
-                    F.timestamp_micros("_end").alias("session_end"),
-                    "size"))
+    prev = F.lag("_t").over(in_bucket)
+    cut = F.when(prev.isNotNull() & (F.col("_t") - prev >= gap), F.col("_t"))
+    segments = (rows.withColumn("_cut", cut)
+                .withColumn("_seg", F.coalesce(F.max("_cut").over(in_bucket), F.first("_t").over(in_bucket)))
+                .groupBy("_k", "_b", "_seg")
+                .agg(F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n")))
+
+    by_key = Window.partitionBy("_k").orderBy("_seg")
+    prev_end = F.lag("_end").over(by_key)
+    opens = F.when(prev_end.isNull() | (F.col("_seg") - prev_end >= gap), F.col("_seg"))
+    sessions = (segments.withColumn("_open", opens)
+                .withColumn("_session", F.max("_open").over(by_key))
+                .groupBy("_k", "_session")
+                .agg(F.max("_end").alias("_last"), F.sum("_n").alias("size")))
+    return sessions.select(F.col("_k").alias(key),
+                           F.timestamp_micros("_session").alias("session_start"),
+                           F.timestamp_micros("_last").alias("session_end"),
+                           F.col("size").cast("bigint").alias("size"))

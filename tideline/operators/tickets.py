@@ -198,9 +198,9 @@ def approx_top_clients(tickets: DataFrame, support: float = 0.01) -> DataFrame:
     Counts are combined per task before the shuffle, so even a client holding a
     large share of the log adds one row per task to it.
     """
-    clients = tickets.where(F.col("client_id").isNotNull())
-    counts = clients.groupBy("client_id").agg(F.count(F.lit(1)).alias("est_tickets"))
-    total = clients.select(F.count(F.lit(1))).scalar()
+    counts = (tickets.where(F.col("client_id").isNotNull())
+              .groupBy("client_id").agg(F.count(F.lit(1)).alias("est_tickets")))
+    total = counts.select(F.sum("est_tickets")).scalar()
     return counts.where(F.col("est_tickets") >= total * F.lit(support))
 
 
