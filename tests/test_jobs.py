@@ -197,3 +197,12 @@ def test_plans_have_no_python_udfs_and_push_filters(spark, sf001):
         assert "PushedFilters: [IsNotNull(status), EqualTo(status,cancelled)]" in cancelled._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_latest_records_equal_a_plain_sort_for_any_n(spark, sf001):
+    log = spark.read.parquet(os.path.join(sf001, "ticket_log.parquet"))
+    order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    for n in (1, 7, 150, 5000, 20000):
+        got = [(r.partition, r.offset) for r in ops.latest_records(log, n).collect()]
+        expected = [(r.partition, r.offset) for r in log.orderBy(*order).limit(n).collect()]
+        assert got == expected, n

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.tickets import event_time, is_urgent, parse_ticket, team_for
 from tideline.functions.time import seconds_between, utc_date, utc_hour
 from tideline.operators.sessions import sessionize
+from tideline.operators.topn import top_n
 from tideline.schema import REQUEST_TYPES, TICKET_FIELDS
 
 TEAM_COLUMNS = (*TICKET_FIELDS, "assigned_team")
@@ -214,8 +215,10 @@ def urgent_share_daily(decoded: DataFrame) -> DataFrame:
 def latest_records(log: DataFrame, n: int = 10_000) -> DataFrame:
     """The ``n`` last records by (timestamp, partition, offset), decoded, newest first.
 
-    Planned as a distributed top-n: each task keeps its own n best rows.
+    Records older than an approximate time cut are skipped before the exact
+    top-n (see :func:`tideline.operators.topn.top_n`), and only the n records
+    kept are decoded.
     """
     order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
-    newest = log.orderBy(*order).limit(n)
+    newest = top_n(log.select("partition", "offset", "timestamp", "value"), "timestamp", order, n)
     return decode_tickets(newest, keep=("partition", "offset", "timestamp")).orderBy(*order)
