@@ -157,12 +157,19 @@ def log_offset_audit(log: DataFrame) -> DataFrame:
 
 
 def duplicate_tickets_report(decoded: DataFrame) -> DataFrame:
-    """Ticket ids found in two or more records: copies, distinct versions, first and last seen."""
+    """Ticket ids found in two or more records: copies, distinct versions, first and last seen.
+
+    Two hash aggregates: per (id, version) first — identical copies collapse in
+    each task before any shuffle — then per id over its few versions.
+    """
     record = F.struct(*[F.col(c) for c in TICKET_FIELDS])
-    return (decoded.where(F.col("ticket_id").isNotNull())
-            .groupBy("ticket_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(record).alias("versions"),
-                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    versions = (decoded.where(F.col("ticket_id").isNotNull())
+                .groupBy("ticket_id", record.alias("_version"))
+                .agg(F.count(F.lit(1)).alias("_copies"), F.min("timestamp").alias("_first"),
+                     F.max("timestamp").alias("_last")))
+    return (versions.groupBy("ticket_id")
+            .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"),
+                 F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
             .where(F.col("copies") >= 2))
 
 
