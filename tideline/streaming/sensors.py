@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tideline.functions.time import utc_date
 from tideline.operators import sensors as ops
 from tideline.schema import READING_COLUMNS, SENSOR_READING_SCHEMA
-from tideline.streaming.common import BATCH_COLUMN, read_latest_rows, with_trigger, write_batch
+from tideline.streaming.common import BATCH_COLUMN, with_trigger, write_batch
 
 METRIC_KEYS = ("window_start", "device_id", "metric")
 IOT_METRICS_SCHEMA = T.StructType([
@@ -47,31 +47,76 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_path).select(*[f.name for f in LAKE_SCHEMA.fields])
 
 
-def metric_updates(readings_stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Five-minute metrics per device and metric, each reading_id counted once while in state.
+PARTS_SCHEMA = T.StructType([f for f in IOT_METRICS_SCHEMA.fields if f.name != "avg_reading"]
+                            + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
 
-    Duplicates are dropped within the watermark on event_time, and window state
-    older than the watermark is dropped; later rows for such windows are left out.
+
+def first_copy(readings: DataFrame) -> DataFrame:
+    """Per reading_id in a batch, the copy received first, reading columns unchanged."""
+    return ops.dedupe_readings(readings)
+
+
+def metric_parts(readings: DataFrame) -> DataFrame:
+    """Count and sum of readings with a value per five-minute window, device and metric."""
+    value = F.when(ops.has_value(), F.col("reading"))
+    return (readings.groupBy(F.window("event_time", "5 minutes").alias("w"), "device_id",
+                             ops.normalized_metric().alias("metric"))
+            .agg(F.count(value).alias("readings"), F.sum(value).alias("sum_reading"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "device_id", "metric", "readings", "sum_reading"))
+
+
+def read_metric_parts(spark: SparkSession, parts_dir: str) -> DataFrame:
+    """Metrics of all committed batches: partial counts and sums merged per window."""
+    try:
+        parts = spark.read.schema(PARTS_SCHEMA).parquet(parts_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], IOT_METRICS_SCHEMA)
+        raise
+    return (parts.groupBy(*METRIC_KEYS, "window_end")
+            .agg(F.sum("readings").cast("bigint").alias("readings"), F.sum("sum_reading").alias("sum_reading"))
+            .select("window_start", "window_end", "device_id", "metric", "readings", "sum_reading",
+                    F.when(F.col("readings") > 0, F.col("sum_reading") / F.col("readings")).alias("avg_reading")))
+
+
+def first_seen_readings(readings_stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+    """Running state per (reading_id, event_time): the copy received first, and the timestamps
+    of the first and the latest micro-batch that brought a copy.
+
+    In update mode a batch outputs the readings it touched; those whose first
+    and latest batch coincide are new. State is dropped once the watermark on
+    event_time passes, so a copy arriving after that counts again.
     """
-    deduped = readings_stream.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["reading_id"])
-    return ops.iot_metrics(deduped)
+    return (readings_stream.withColumn("_batch_time", F.current_timestamp())
+            .withWatermark("event_time", watermark)
+            .groupBy("reading_id", "event_time")
+            .agg(F.min(F.struct("received_at", "device_id", "metric", "reading", "unit")).alias("_copy"),
+                 F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch")))
 
 
 def start_sensor_metrics(readings_stream: DataFrame, out_dir: str, checkpoint: str, watermark: str = "10 minutes",
                          processing_time: str | None = "1 minute", available_now: bool = False) -> StreamingQuery:
-    """Write each batch's updated windows to ``fact_iot_metrics`` under the batch id (update mode).
+    """Keep ``fact_iot_metrics`` under ``out_dir`` current from the reading stream.
 
-    A window's row of the highest batch id is its current value; once the
-    watermark passes the window that value is final.
+    Each micro-batch writes, under its batch id, the window counts and sums of
+    the readings it saw first (the copy received first); a replayed batch
+    replaces its own part. The fact is the sum of the parts per window, so a
+    window is final once the watermark passes it and no part repeats.
     """
-    writer = (metric_updates(readings_stream, watermark).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id)))
+    def write_parts(touched: DataFrame, batch_id: int) -> None:
+        new = (touched.where(F.col("_first_batch") == F.col("_last_batch"))
+               .select("reading_id", "event_time", *[F.col(f"_copy.{c}").alias(c)
+                                                     for c in ("received_at", "device_id", "metric", "reading", "unit")]))
+        write_batch(metric_parts(new), out_dir, batch_id)
+
+    writer = (first_seen_readings(readings_stream, watermark).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write_parts))
     return with_trigger(writer, processing_time, available_now).start()
 
 
 def read_sensor_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest_rows(spark, out_dir, list(METRIC_KEYS), IOT_METRICS_SCHEMA)
+    return read_metric_parts(spark, out_dir)
 
 
 class FanOut:
@@ -116,7 +161,7 @@ class FanOut:
             (lake_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date", BATCH_COLUMN).parquet(self.lake))
-            fresh = batch.dropDuplicates(["reading_id"])
+            fresh = first_copy(batch)
             if mark is not None:
                 fresh = fresh.where(F.unix_micros("event_time") >= F.lit(mark))
                 seen = (self.spark.read.schema(T.StructType(LAKE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())]))
@@ -126,12 +171,7 @@ class FanOut:
                                & (F.unix_micros("event_time") >= F.lit(mark)))
                         .select("reading_id"))
                 fresh = fresh.join(seen, "reading_id", "left_anti")
-            value = F.when(ops.has_value(), F.col("reading"))
-            parts = (fresh.groupBy(F.window("event_time", "5 minutes").alias("w"), "device_id",
-                                   ops.normalized_metric().alias("metric"))
-                     .agg(F.count(value).alias("readings"), F.sum(value).alias("sum_reading"))
-                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                             "device_id", "metric", "readings", "sum_reading"))
+            parts = metric_parts(fresh)
             write_batch(parts, f"{self.base}/metric_parts", batch_id)
             write_batch(batch.agg(F.max(F.unix_micros("event_time")).alias("max_event_us")).coalesce(1),
                         f"{self.base}/progress", batch_id)
@@ -140,18 +180,7 @@ class FanOut:
 
     def metrics(self) -> DataFrame:
         """The metrics of all committed batches: partial counts and sums merged per window."""
-        schema = T.StructType([f for f in IOT_METRICS_SCHEMA.fields if f.name != "avg_reading"]
-                              + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-        try:
-            parts = self.spark.read.schema(schema).parquet(f"{self.base}/metric_parts")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], IOT_METRICS_SCHEMA)
-            raise
-        return (parts.groupBy(*METRIC_KEYS, "window_end")
-                .agg(F.sum("readings").cast("bigint").alias("readings"), F.sum("sum_reading").alias("sum_reading"))
-                .select("window_start", "window_end", "device_id", "metric", "readings", "sum_reading",
-                        F.when(F.col("readings") > 0, F.col("sum_reading") / F.col("readings")).alias("avg_reading")))
+        return read_metric_parts(self.spark, f"{self.base}/metric_parts")
 
     def lake_rows(self) -> DataFrame:
         return read_lake(self.spark, self.lake)
