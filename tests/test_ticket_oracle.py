@@ -31,6 +31,8 @@ CASES = [
     (plans.conform_tickets, sql.CONFORM_TICKETS_SQL),
     (plans.check_field_rules, sql.CHECK_FIELD_RULES_SQL),
     (plans.dedupe_tickets, sql.DEDUPE_TICKETS_SQL),
+    (plans.priority_escalations, sql.PRIORITY_ESCALATIONS_SQL),
+    (plans.ticket_type_trend, sql.TICKET_TYPE_TREND_SQL),
 ]
 
 

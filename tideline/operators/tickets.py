@@ -229,3 +229,38 @@ def latest_records(log: DataFrame, n: int = 10_000) -> DataFrame:
     order = [F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
     newest = top_n(log.select("partition", "offset", "timestamp", "value"), "timestamp", order, n)
     return decode_tickets(newest, keep=("partition", "offset", "timestamp")).orderBy(*order)
+
+
+def priority_escalations(decoded: DataFrame) -> DataFrame:
+    """Ticket ids whose last record has a higher priority than their first.
+
+    First and last are by (timestamp, partition, offset); priorities rank
+    low < medium < high < critical, and an unknown value ranks nowhere. One
+    aggregate per id, combined per task before the shuffle.
+    """
+    from tideline.schema import PRIORITIES
+
+    record = F.struct("timestamp", "partition", "offset", "priority")
+    per_id = (decoded.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+              .agg(F.count(F.lit(1)).alias("copies"), F.min(record).alias("_first"), F.max(record).alias("_last")))
+    first_rank = F.array_position(F.array(*[F.lit(p) for p in PRIORITIES]), F.col("_first.priority"))
+    last_rank = F.array_position(F.array(*[F.lit(p) for p in PRIORITIES]), F.col("_last.priority"))
+    return (per_id.where((F.col("copies") >= 2) & (first_rank > 0) & (last_rank > first_rank))
+            .select("ticket_id", "copies", F.col("_first.timestamp").alias("first_seen"),
+                    F.col("_last.timestamp").alias("last_seen"), F.col("_first.priority").alias("first_priority"),
+                    F.col("_last.priority").alias("last_priority")))
+
+
+def ticket_type_trend(tickets: DataFrame, days: int = 7) -> DataFrame:
+    """Tickets per UTC creation date and request type, with the trailing ``days``-day daily average.
+
+    The average spans the calendar days ending on the row's day, days without
+    tickets counting as zero. The window runs per request type over its daily
+    counts, so it holds one row per day, whatever the volume.
+    """
+    daily = (with_event_time(tickets).where(F.col("event_time").isNotNull())
+             .groupBy(utc_date("event_time").alias("day"), "request_type")
+             .agg(F.count(F.lit(1)).alias("tickets")))
+    trailing = (Window.partitionBy("request_type").orderBy(F.unix_date("day"))
+                .rangeBetween(-(days - 1), 0))
+    return daily.withColumn("avg_tickets_7d", F.sum("tickets").over(trailing) / F.lit(float(days)))

@@ -231,3 +231,26 @@ SELECT "partition", "offset", "timestamp", ticket_id, client_id, created_at, req
 FROM _dec WHERE ticket_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY "timestamp", "partition", "offset") = 1
 """
+
+PRIORITY_ESCALATIONS_SQL = DECODED_TICKETS_CTE + """
+, _ids AS (SELECT ticket_id, count(*) AS copies,
+                  arg_min(priority, ("timestamp", "partition", "offset")) AS first_priority,
+                  arg_max(priority, ("timestamp", "partition", "offset")) AS last_priority,
+                  min("timestamp") AS first_seen, max("timestamp") AS last_seen
+           FROM _dec WHERE ticket_id IS NOT NULL GROUP BY ticket_id)
+SELECT ticket_id, copies, first_seen, last_seen, first_priority, last_priority FROM _ids
+WHERE copies >= 2
+  AND coalesce(list_position(['low', 'medium', 'high', 'critical'], first_priority), 0) > 0
+  AND coalesce(list_position(['low', 'medium', 'high', 'critical'], last_priority), 0)
+      > list_position(['low', 'medium', 'high', 'critical'], first_priority)
+"""
+
+TICKET_TYPE_TREND_SQL = DECODED_TICKETS_CTE + """
+, _daily AS (SELECT CAST(event_time AS DATE) AS day, request_type, count(*) AS tickets
+             FROM _dec WHERE event_time IS NOT NULL GROUP BY ALL)
+SELECT a.day, a.request_type, a.tickets,
+       (SELECT sum(b.tickets) FROM _daily b
+        WHERE b.request_type IS NOT DISTINCT FROM a.request_type
+          AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day) / 7.0 AS avg_tickets_7d
+FROM _daily a
+"""

@@ -139,3 +139,11 @@ def check_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_tickets(ticket_log(spark, tables_dir))
+
+
+def priority_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.priority_escalations(_decoded_with_position(spark, tables_dir))
+
+
+def ticket_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.ticket_type_trend(decoded_tickets(spark, tables_dir))
