@@ -191,3 +191,17 @@ def out_of_range_alerts(readings: DataFrame, devices: DataFrame) -> DataFrame:
     j = join_dimension(readings, reg, "device_id", "inner")
     return (j.where(has_value() & ((F.col("reading") < F.col("min_valid")) | (F.col("reading") > F.col("max_valid"))))
             .select("reading_id", "device_id", "event_time", "reading", "min_valid", "max_valid"))
+
+
+def device_uptime_daily(readings: DataFrame, slot_minutes: int = 5) -> DataFrame:
+    """Per device and UTC day: slots of ``slot_minutes`` with at least one reading row, and their share of the day.
+
+    Slots are counted with two aggregates — (device, day, slot), then (device,
+    day) — each combined per task, so a chatty device adds at most one row per
+    slot per task.
+    """
+    slot = F.floor(F.unix_micros("event_time") / F.lit(slot_minutes * 60_000_000))
+    slots = (readings.where(F.col("event_time").isNotNull())
+             .select("device_id", utc_date("event_time").alias("event_date"), slot.alias("_slot")).distinct()
+             .groupBy("device_id", "event_date").agg(F.count(F.lit(1)).alias("slots_reporting")))
+    return slots.withColumn("coverage", F.col("slots_reporting") / F.lit(float(24 * 60 // slot_minutes)))

@@ -126,3 +126,10 @@ WHERE r.reading IS NOT NULL AND NOT isnan(r.reading) AND (r.reading < v.min_vali
 LAKE_ROWS_SQL = SENSOR_CTE + """
 SELECT reading_id, device_id, metric, reading, unit, event_time, received_at, CAST(event_time AS DATE) AS event_date FROM _r
 """
+
+DEVICE_UPTIME_DAILY_SQL = SENSOR_CTE + """
+SELECT device_id, CAST(event_time AS DATE) AS event_date,
+       count(DISTINCT time_bucket(INTERVAL 5 MINUTE, event_time)) AS slots_reporting,
+       count(DISTINCT time_bucket(INTERVAL 5 MINUTE, event_time)) / 288.0 AS coverage
+FROM _r GROUP BY ALL
+"""

@@ -82,6 +82,10 @@ def enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.enrich_readings(_readings(spark, tables_dir), _devices(spark, tables_dir))
 
 
+def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.device_uptime_daily(_readings(spark, tables_dir))
+
+
 def iot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The IoT metrics fact computed from the readings, not yet written."""
     return ops.iot_metrics(ops.dedupe_readings(_readings(spark, tables_dir)))
