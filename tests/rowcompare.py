@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime):

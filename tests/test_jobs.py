@@ -206,3 +206,11 @@ def test_latest_records_equal_a_plain_sort_for_any_n(spark, sf001):
         got = [(r.partition, r.offset) for r in ops.latest_records(log, n).collect()]
         expected = [(r.partition, r.offset) for r in log.orderBy(*order).limit(n).collect()]
         assert got == expected, n
+
+
+def test_encoded_values_decode_to_the_same_tickets(spark, sf001):
+    encoded = tickets.encode_tickets(spark, sf001)
+    assert encoded.columns == ["key", "value"]
+    back = [tuple(r) for r in ops.decode_tickets(encoded).collect()]
+    original = [tuple(r) for r in tickets.decoded_tickets(spark, sf001).collect()]
+    assert compare_rows(back, original) is None

@@ -32,6 +32,9 @@ CASES = [
     (plans.check_field_rules, sql.CHECK_FIELD_RULES_SQL),
     (plans.dedupe_tickets, sql.DEDUPE_TICKETS_SQL),
     (plans.priority_escalations, sql.PRIORITY_ESCALATIONS_SQL),
+    (plans.scan_log, sql.LOG_RECORDS_SQL),
+    (plans.ticket_count, sql.TICKET_COUNT_SQL),
+    (plans.assign_team, sql.ROUTED_TICKETS_SQL),
     (plans.ticket_type_trend, sql.TICKET_TYPE_TREND_SQL),
 ]
 

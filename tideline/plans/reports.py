@@ -64,6 +64,11 @@ def export_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     return read_output(spark, f"{out}/tickets_with_assignment", schema, fmt)
 
 
+def export_json(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The export job writing JSON Lines; returns the ``tickets_with_assignment`` rows read back."""
+    return export_reports(spark, tables_dir, output_dir, "json")
+
+
 def publish_log(spark: SparkSession, tables_dir: str, log_path: str | None = None,
                 topic: str = "client_tickets") -> DataFrame:
     """Publish the decoded tickets of ``ticket_log`` to a new file-backed log; return (key, value, topic) read back."""

@@ -254,3 +254,12 @@ SELECT a.day, a.request_type, a.tickets,
           AND b.day BETWEEN a.day - INTERVAL 6 DAY AND a.day) / 7.0 AS avg_tickets_7d
 FROM _daily a
 """
+
+LOG_RECORDS_SQL = """
+SELECT "key", value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM ticket_log
+"""
+
+TICKET_COUNT_SQL = """
+SELECT count(*) AS tickets FROM ticket_log
+"""

@@ -147,3 +147,27 @@ def priority_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ticket_type_trend(decoded_tickets(spark, tables_dir))
+
+
+def scan_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the log, with the fixed log schema."""
+    return ticket_log(spark, tables_dir)
+
+
+def ticket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of records in the log: the guard the export job checks before writing."""
+    from pyspark.sql import functions as F
+
+    return ticket_log(spark, tables_dir).agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def assign_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded tickets with the support team each is routed to."""
+    return routed_tickets(spark, tables_dir)
+
+
+def encode_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded tickets turned back into keyless JSON log values."""
+    from tideline.operators.messages import encode_tickets as encode
+
+    return encode(decoded_tickets(spark, tables_dir))
