@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +213,18 @@ def test_encoded_values_decode_to_the_same_tickets(spark, sf001):
     back = [tuple(r) for r in ops.decode_tickets(encoded).collect()]
     original = [tuple(r) for r in tickets.decoded_tickets(spark, sf001).collect()]
     assert compare_rows(back, original) is None
+
+
+def test_delay_quantiles_are_observed_values_within_rank_error(spark, sf001):
+    from tideline.functions.time import utc_date
+
+    decoded = ops.with_delay(ops.decode_tickets(tickets.ticket_log(spark, sf001), keep=("timestamp",)))
+    groups = {}
+    for r in decoded.select(utc_date("timestamp").alias("d"), "delay_s").collect():
+        groups.setdefault(r.d, []).append(r.delay_s)
+    got = tickets.ingest_delay_quantiles(spark, sf001).collect()
+    assert {r.day for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[r.day])
+        for target, q in ((0.5, r.p50_delay_s), (0.9, r.p90_delay_s), (0.99, r.p99_delay_s)):
+            assert _rank_ok(target, q, values)

@@ -105,7 +105,7 @@ def reading_spikes(usable: DataFrame, k: float = 4.0) -> DataFrame:
                     ((F.col("reading") - F.col("day_mean")) / F.col("day_std")).alias("z")))
 
 
-def sensor_quantiles(usable: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def sensor_quantiles(usable: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles per metric and day, from mergeable summaries."""
     q = F.percentile_approx("reading", [0.05, 0.5, 0.95], accuracy)
     return (usable.groupBy(normalized_metric().alias("metric"), utc_date("event_time").alias("event_date"))

@@ -128,11 +128,12 @@ def ingest_delay_stats(decoded: DataFrame) -> DataFrame:
                  F.min("delay_s").alias("min_delay_s"), F.max("delay_s").alias("max_delay_s")))
 
 
-def ingest_delay_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def ingest_delay_quantiles(decoded: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per day, approximate 50th, 90th and 99th percentile delays (observed values).
 
     ``percentile_approx`` keeps a mergeable quantile summary per task, so a
-    heavy day needs no sort of its rows; rank error is about 1/accuracy.
+    heavy day needs no sort of its rows; rank error is about 1/accuracy (0.1%
+    by default, ten times inside a 1% rank tolerance).
     """
     q = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], accuracy)
     return (with_delay(decoded).groupBy(utc_date("timestamp").alias("day")).agg(q.alias("_q"))
