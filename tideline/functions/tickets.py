@@ -79,13 +79,13 @@ def event_time(created_at: Column | str = "created_at") -> Column:
     """created_at as a UTC timestamp, or NULL unless it is a documented ISO 8601 text.
 
     Accepts an optional fraction of 1-6 digits and an optional 'Z' or '+00:00'.
-    Impossible calendar times (Feb 30, hour 24) give NULL. The result does not
+    Impossible calendar times (Feb 30, hour 24) give NULL. Text that passes the
+    pattern is cast with an explicit UTC designator, so the result does not
     depend on the session time zone.
     """
     text = F.col(created_at) if isinstance(created_at, str) else created_at
-    local = F.regexp_extract(text, r"^([0-9T:.\-]*)", 1)
-    parsed = F.try_to_timestamp(F.concat(local, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(text.rlike(ISO_UTC_PATTERN), parsed)
+    zoned = F.when(text.endswith("Z") | text.endswith("+00:00"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_UTC_PATTERN), zoned.try_cast("timestamp"))
 
 
 def team_for(request_type: Column | str = "request_type",
