@@ -11,7 +11,7 @@ from tideline.operators import sensors as ops
 from tideline.session import work_dir
 from tideline.sources.tables import read_table
 
-# Default reference time for the silence check and its limit.
+# Default time at which the silence check is made.
 SILENT_AS_OF = "2026-10-31T00:00:00Z"
 
 

@@ -1,4 +1,4 @@
-"""Fixed schemas, enumerations and names that form the data contract."""
+"""Fixed schemas, enumerations and names that readers, writers and reports agree on."""
 
 from __future__ import annotations
 
