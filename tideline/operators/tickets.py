@@ -71,6 +71,33 @@ def ticket_metrics_extended(tickets: DataFrame) -> DataFrame:
             .drop("_types"))
 
 
+def client_counts(tickets: DataFrame) -> DataFrame:
+    """Ticket counts per (client_id, request_type, priority), NULL a value of each.
+
+    Every global report (metrics, counts by type and by priority) can be rolled
+    up from this table, which has one row per combination rather than per ticket.
+    """
+    return tickets.groupBy("client_id", "request_type", "priority").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def reports_from_counts(counts: DataFrame) -> dict[str, DataFrame]:
+    """Metrics, counts by type and counts by priority rolled up from :func:`client_counts`."""
+    def total(cond=None):
+        tickets = F.col("tickets") if cond is None else F.when(cond, F.col("tickets"))
+        return F.coalesce(F.sum(tickets), F.lit(0)).cast("bigint")
+
+    metrics = counts.agg(
+        total().alias("total_tickets"),
+        *[total(F.col("request_type") == F.lit(t)).alias(f"{t}_count") for t in REQUEST_TYPES],
+        total(F.col("priority") == F.lit("critical")).alias("critical_priority_count"),
+        F.count_distinct("client_id").alias("unique_clients"))
+    by_type = (counts.groupBy("request_type").agg(F.sum("tickets").cast("bigint").alias("count"))
+               .orderBy(F.col("count").desc(), F.col("request_type").asc_nulls_first()))
+    by_priority = (counts.groupBy("priority").agg(F.sum("tickets").cast("bigint").alias("count"))
+                   .orderBy(F.col("count").desc(), F.col("priority").asc_nulls_first()))
+    return {"metrics": metrics, "tickets_by_type": by_type, "tickets_by_priority": by_priority}
+
+
 def count_by(tickets: DataFrame, column: str) -> DataFrame:
     """``(column, count)`` per exact value, NULL one group, by count descending then value ascending."""
     return (tickets.groupBy(column).agg(F.count(F.lit(1)).alias("count"))

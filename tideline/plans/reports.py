@@ -18,13 +18,16 @@ from tideline.sources.sinks import check_format, read_output, write_output
 SUMMARIES = ("metrics", "tickets_by_type", "tickets_by_priority")
 
 
-def ticket_reports(routed: DataFrame) -> dict[str, DataFrame]:
-    """The five report DataFrames derived from one routed ticket table (no action runs)."""
+def ticket_reports(routed: DataFrame, counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five report DataFrames derived from one routed ticket table (no action runs).
+
+    The three summaries are rolled up from ``counts`` (per client, type and
+    priority), computed from ``routed`` unless given.
+    """
+    counts = ops.client_counts(routed) if counts is None else counts
     return {
         "tickets_with_assignment": routed,
-        "metrics": ops.ticket_metrics(routed),
-        "tickets_by_type": ops.tickets_by_type(routed),
-        "tickets_by_priority": ops.tickets_by_priority(routed),
+        **ops.reports_from_counts(counts),
         "high_priority_tickets": ops.urgent_tickets(routed),
     }
 
@@ -32,9 +35,11 @@ def ticket_reports(routed: DataFrame) -> dict[str, DataFrame]:
 def run_export(spark: SparkSession, log: DataFrame, output_dir: str, fmt: str = "parquet") -> bool:
     """Write the five outputs under ``output_dir``; returns False and writes nothing for an empty log.
 
-    The format is checked before anything is written. Summaries go to a single
-    file each; row-level outputs are written in parallel. Any read or write
-    error propagates and fails the job.
+    The format is checked before anything is written. The three summaries are
+    rolled up from one small table of counts per (client, type, priority),
+    built in one scan of the snapshot and kept while they are written; each
+    goes to a single file. Row-level outputs are written in parallel. Any read
+    or write error propagates and fails the job.
     """
     check_format(fmt)
     if log.isEmpty():
@@ -43,10 +48,14 @@ def run_export(spark: SparkSession, log: DataFrame, output_dir: str, fmt: str =
     snapshot_path = f"{output_dir}/tickets_with_assignment"
     write_output(routed, snapshot_path, fmt)
     snapshot = read_output(spark, snapshot_path, routed.schema, fmt)
-    for name, df in ticket_reports(snapshot).items():
-        if name == "tickets_with_assignment":
-            continue
-        write_output(df, f"{output_dir}/{name}", fmt, single_file=name in SUMMARIES)
+    counts = ops.client_counts(snapshot).persist()
+    try:
+        for name, df in ticket_reports(snapshot, counts).items():
+            if name == "tickets_with_assignment":
+                continue
+            write_output(df, f"{output_dir}/{name}", fmt, single_file=name in SUMMARIES)
+    finally:
+        counts.unpersist()
     return True
 
 
