@@ -228,3 +228,20 @@ def test_delay_quantiles_are_observed_values_within_rank_error(spark, sf001):
         values = sorted(groups[r.day])
         for target, q in ((0.5, r.p50_delay_s), (0.9, r.p90_delay_s), (0.99, r.p99_delay_s)):
             assert _rank_ok(target, q, values)
+
+
+def test_validation_jobs_write_accepted_and_rejected_apart(spark, sf001, tmp):
+    from tideline.plans import sensors as sensor_plans
+    from tideline.sources.sinks import read_split
+
+    rows = tickets.validate_tickets(spark, sf001, f"{tmp}/tickets")
+    assert {"is_valid=true", "is_valid=false"} <= set(os.listdir(f"{tmp}/tickets"))
+    rejected = read_split(spark, f"{tmp}/tickets", rows.schema, accepted=False)
+    assert rejected.where(F.size("reasons") == 0).count() == 0
+    assert rejected.count() + read_split(spark, f"{tmp}/tickets", rows.schema, accepted=True).count() == rows.count()
+    readings = sensor_plans.validate_readings(spark, sf001, f"{tmp}/readings")
+    assert readings.count() == spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).count()
+    assert {"is_valid=true", "is_valid=false"} <= set(os.listdir(f"{tmp}/readings"))
+    quarantined = tickets.quarantine_tickets(spark, sf001, f"{tmp}/q")
+    accepted = spark.read.parquet(f"{tmp}/q/accepted")
+    assert quarantined.count() + accepted.count() == tickets.ticket_log(spark, sf001).count()

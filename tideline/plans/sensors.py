@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import sensors as ops
+from tideline.schema import READING_COLUMNS
 from tideline.session import work_dir
+from tideline.sources.sinks import read_split, write_split
 from tideline.sources.tables import read_table
 
 # Default time at which the silence check is made.
@@ -64,9 +66,16 @@ def device_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.device_daily_stats(_readings(spark, tables_dir), _usable(spark, tables_dir))
 
 
-def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.validate_readings(_readings(spark, tables_dir), _devices(spark, tables_dir)).select(
-        "reading_id", "device_id", "received_at", "reasons", "is_valid")
+def validate_readings(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Check every reading; accepted and quarantined readings, with their reasons, go to separate folders.
+
+    Returns each checked row's id, device, arrival time, reasons and verdict, read back.
+    """
+    path = out_path or work_dir(spark, "validated_readings")
+    checked = ops.validate_readings(_readings(spark, tables_dir), _devices(spark, tables_dir)).select(
+        *READING_COLUMNS, "reasons", "is_valid")
+    write_split(checked, path)
+    return read_split(spark, path, checked.schema).select("reading_id", "device_id", "received_at", "reasons", "is_valid")
 
 
 def orphan_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.operators import quality
 from tideline.operators import tickets as ops
-from tideline.session import table_path
+from tideline.session import table_path, work_dir
+from tideline.sources.sinks import read_split, write_split
 from tideline.sources.log import read_log_files
 
 # Creation time used for payloads without created_at when no time is given.
@@ -121,12 +122,26 @@ def latest_tickets(spark: SparkSession, tables_dir: str, n: int = 10_000) -> Dat
     return ops.latest_records(ticket_log(spark, tables_dir), n)
 
 
-def validate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_tickets(ticket_log(spark, tables_dir))
+def validate_tickets(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Check every record's enumerations; accepted and rejected rows go to separate folders.
 
+    Returns every checked row, read back from the two folders.
+    """
+    path = out_path or work_dir(spark, "validated_tickets")
+    validated = quality.validate_tickets(ticket_log(spark, tables_dir))
+    write_split(validated, path)
+    return read_split(spark, path, validated.schema)
 
-def quarantine_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_tickets(ticket_log(spark, tables_dir))
+
+def quarantine_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Set aside records that are not tickets, apart from the conformed ones; returns the quarantine."""
+    base = out_dir or work_dir(spark, "quarantine")
+    log = ticket_log(spark, tables_dir)
+    quarantined = quality.quarantine_tickets(log)
+    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
+    quality.conform_tickets(log, as_of).write.mode("overwrite").parquet(f"{base}/accepted")
+    return spark.read.schema(quarantined.schema).parquet(f"{base}/quarantine")
 
 
 def conform_tickets(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
