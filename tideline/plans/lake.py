@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators.joins import join_dimension
 from tideline.schema import READING_COLUMNS
 from tideline.streaming.sensors import read_lake
 
@@ -26,20 +27,21 @@ def compact_lake(spark: SparkSession, lake_path: str, out_path: str,
 
     Each date gets ceil(date bytes / target) files: its rows are hashed into
     that many groups and the rows are shuffled by (date, group), so one task
-    writes one group's file. The new lake is published by the job commit as a
+    writes one group's file. The plan needs one row count per date partition
+    (read from file footers); that list, one entry per date, is the only
+    thing brought to the driver and broadcast back. The new lake is published by the job commit as a
     whole, so a reader sees either the old lake or the complete new one, never
     a half-replaced partition. Rows, duplicates included, and partitions are
     unchanged.
     """
     lake = read_lake(spark, lake_path)
-    per_date = lake.groupBy("event_date").agg(F.count(F.lit(1)).alias("_rows"))
-    totals = per_date.agg(F.sum("_rows").alias("rows")).first()
-    rows = totals["rows"] or 0
+    per_date = lake.groupBy("event_date").agg(F.count(F.lit(1)).alias("_rows")).collect()
+    rows = sum(r["_rows"] for r in per_date)
     bytes_per_row = max(total_bytes(spark, lake_path), 1) / max(rows, 1)
-    files = per_date.select("event_date", F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.lit(bytes_per_row)
-                                                                      / F.lit(target_file_bytes))).alias("_files"))
-    tasks = max(1, int(files.agg(F.sum("_files")).first()[0] or 1))
-    grouped = join_dimension(lake, files, "event_date", "inner").withColumn(
+    plan = [(r["event_date"], max(1, math.ceil(r["_rows"] * bytes_per_row / target_file_bytes))) for r in per_date]
+    files = spark.createDataFrame(plan, "event_date date, _files long")
+    tasks = max(1, sum(n for _, n in plan))
+    grouped = lake.join(F.broadcast(files), "event_date", "inner").withColumn(
         "_group", F.pmod(F.xxhash64(*READING_COLUMNS), F.col("_files")))
     (grouped.repartition(tasks, "event_date", "_group").drop("_files", "_group")
      .write.mode("errorifexists").partitionBy("event_date").parquet(out_path))
