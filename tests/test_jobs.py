@@ -245,3 +245,22 @@ def test_validation_jobs_write_accepted_and_rejected_apart(spark, sf001, tmp):
     quarantined = tickets.quarantine_tickets(spark, sf001, f"{tmp}/q")
     accepted = spark.read.parquet(f"{tmp}/q/accepted")
     assert quarantined.count() + accepted.count() == tickets.ticket_log(spark, sf001).count()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_heavy_operators_read_once_and_shuffle_little(spark, sf001):
+    cases = {
+        # (job, most hash shuffles, scans of the big table)
+        "client_ticket_bursts": (tickets.client_ticket_bursts(spark, sf001), 2, 1),
+        "dedupe_tickets": (tickets.dedupe_tickets(spark, sf001), 1, 1),
+        "duplicate_tickets_report": (tickets.duplicate_tickets_report(spark, sf001), 2, 1),
+        "ticket_metrics": (tickets.ticket_metrics(spark, sf001), 2, 1),
+        "device_sessions": (sensors.device_sessions(spark, sf001), 3, 1),
+    }
+    for name, (df, shuffles, scans) in cases.items():
+        plan = _plan(df)
+        assert plan.count("Exchange hashpartitioning") <= shuffles, name
+        assert plan.count("FileScan parquet") <= scans, name
