@@ -149,14 +149,24 @@ def same_date_join(fact: DataFrame, usable_readings: DataFrame) -> DataFrame:
         "day", "site_code", "orders", "net_revenue", "readings", "devices_reporting")
 
 
-def client_support_value(tickets: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per client: tickets, urgent tickets, counted orders and their net revenue; 0 where a side is absent."""
+def client_support_value(tickets: DataFrame, headers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per client: tickets, urgent tickets, orders and their net revenue; 0 where a side is absent.
+
+    Orders are the current, non-cancelled order states; an order whose lines
+    do not count in sales still counts, with no revenue. Both sides are
+    aggregated per client before the full outer join, so the join holds one
+    row per client on each side.
+    """
     from tideline.functions.tickets import is_urgent
 
     support = (tickets.where(F.col("client_id").isNotNull()).groupBy("client_id")
                .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(is_urgent("priority")).alias("urgent_tickets")))
-    purchases = (sales.where(F.col("client_id").isNotNull()).groupBy("client_id")
-                 .agg(F.count_distinct("order_id").alias("orders"), F.sum("net_revenue").alias("_revenue")))
+    orders = (current_orders(headers, ("order_id", "client_id", "status"))
+              .where((F.col("status") != F.lit("cancelled")) & F.col("client_id").isNotNull())
+              .select("order_id", "client_id"))
+    revenue = sales.groupBy("order_id").agg(F.sum("net_revenue").alias("_order_revenue"))
+    purchases = (orders.join(revenue, "order_id", "left").groupBy("client_id")
+                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("_order_revenue").alias("_revenue")))
     return (support.join(purchases, "client_id", "full_outer")
             .select("client_id", F.coalesce("tickets", F.lit(0)).alias("tickets"),
                     F.coalesce("urgent_tickets", F.lit(0)).alias("urgent_tickets"),

@@ -87,8 +87,10 @@ FROM _fact GROUP BY CUBE (site_code, category)
 CLIENT_SUPPORT_VALUE_SQL = DECODED_TICKETS_CTE + ", " + ORDER_CTES + """
 , _t AS (SELECT client_id, count(*) AS tickets, count(*) FILTER (WHERE priority IN ('high', 'critical')) AS urgent_tickets
          FROM _dec WHERE client_id IS NOT NULL GROUP BY client_id),
-_o AS (SELECT client_id, count(DISTINCT order_id) AS orders, sum(net) AS revenue
-       FROM _sl WHERE client_id IS NOT NULL GROUP BY client_id)
+_rev AS (SELECT order_id, sum(net) AS revenue FROM _sl GROUP BY order_id),
+_o AS (SELECT c.client_id, count(*) AS orders, sum(r.revenue) AS revenue
+       FROM _cur c LEFT JOIN _rev r ON c.order_id = r.order_id
+       WHERE c.status <> 'cancelled' AND c.client_id IS NOT NULL GROUP BY c.client_id)
 SELECT coalesce(t.client_id, o.client_id) AS client_id, coalesce(t.tickets, 0) AS tickets,
        coalesce(t.urgent_tickets, 0) AS urgent_tickets, coalesce(o.orders, 0) AS orders,
        CAST(round(coalesce(o.revenue, 0), 2) AS DECIMAL(38, 2)) AS net_revenue

@@ -119,4 +119,4 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_support_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickets = decode_tickets(read_log_files(spark, table_path(tables_dir, "ticket_log")))
-    return ops.client_support_value(tickets, sales_lines(spark, tables_dir))
+    return ops.client_support_value(tickets, _headers(spark, tables_dir), sales_lines(spark, tables_dir))
