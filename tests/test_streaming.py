@@ -183,3 +183,23 @@ def test_stream_dedupe_drops_resends_within_delay(spark, tmp):
     run_to_end(ticket_streams.start_file_sink(stream, f"{tmp}/sink", f"{tmp}/cp", available_now=True))
     ids = sorted(str(r.ticket_id) for r in spark.read.schema(stream.schema).parquet(f"{tmp}/sink").collect())
     assert ids.count("a") >= 1 and ids.count("b") == 1 and ids.count("None") == 1 and ids.count("c") == 1
+
+
+def test_fan_out_counts_a_resend_in_a_later_batch_once(spark, tmp):
+    import datetime as dt
+
+    from tideline.schema import SENSOR_READING_SCHEMA
+
+    # Made-up readings: reading 1 re-sent in the next batch, reading 3 far behind the mark.
+    t0 = dt.datetime(2026, 10, 5, 12, 0)
+    rows0 = [(1, 7, "temperature", 20.0, "degC", t0, t0), (2, 7, "temperature", 22.0, "degC", t0 + dt.timedelta(minutes=20), t0)]
+    rows1 = [(1, 7, "temperature", 20.0, "degC", t0, t0 + dt.timedelta(minutes=21)),
+             (3, 7, "temperature", 30.0, "degC", t0 - dt.timedelta(hours=3), t0 + dt.timedelta(minutes=21)),
+             (4, 7, " Temperature", 24.0, "degC", t0 + dt.timedelta(minutes=21), t0 + dt.timedelta(minutes=21))]
+    fan_out = sensor_streams.FanOut(spark, f"{tmp}/out")
+    fan_out(spark.createDataFrame(rows0, SENSOR_READING_SCHEMA), 0)
+    fan_out(spark.createDataFrame(rows1, SENSOR_READING_SCHEMA), 1)
+    fan_out(spark.createDataFrame(rows1, SENSOR_READING_SCHEMA), 1)
+    got = {(r.window_start, r.metric): (r.readings, r.sum_reading) for r in fan_out.metrics().collect()}
+    assert got == {(t0, "temperature"): (1, 20.0), (t0 + dt.timedelta(minutes=20), "temperature"): (2, 46.0)}
+    assert fan_out.lake_rows().count() == 5

@@ -124,14 +124,15 @@ class FanOut:
 
     Layout under ``base``: ``lake/event_date=D/batch_id=N`` (raw rows),
     ``metric_parts/batch_id=N`` (count and sum per window of the batch's new
-    readings) and ``progress/batch_id=N`` (the batch's largest event time). All
-    three are replaced whole when a batch is replayed.
+    readings) and ``progress/batch_id=N`` (the largest event time seen up to
+    that batch). All three are replaced whole when a batch is replayed.
 
     A batch's readings count in the metrics unless their event time is more
     than ``watermark`` behind the largest event time of earlier batches, or
-    their reading_id already occurs in the lake, among earlier batches' rows
-    that are not behind that mark; the lake itself is the dedupe state, and
-    the time bound keeps the lookup to recent partitions.
+    their reading_id already occurs in the lake among earlier batches' rows
+    that are not behind that mark. The lake itself is the dedupe state: the
+    lookup reads only the date partitions of the batch's new readings, and
+    within them only rows not behind the mark.
     """
 
     def __init__(self, spark: SparkSession, base: str, watermark_seconds: float = 600.0):
@@ -143,40 +144,52 @@ class FanOut:
     def lake(self) -> str:
         return f"{self.base}/lake"
 
-    def _mark(self, batch_id: int):
-        """Event-time mark (epoch micros) from the batches before ``batch_id``, or None."""
+    def _seen_max(self, batch_id: int):
+        """Largest event time (epoch micros) of the batches before ``batch_id``, or None."""
+        if batch_id == 0:
+            return None
+        schema = "max_event_us long"
         try:
-            progress = self.spark.read.schema("max_event_us long, batch_id long").parquet(f"{self.base}/progress")
+            return self.spark.read.schema(schema).parquet(f"{self.base}/progress/{BATCH_COLUMN}={batch_id - 1}").first()[0]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        try:
+            progress = self.spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(f"{self.base}/progress")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        top = progress.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max("max_event_us")).first()[0]
-        return None if top is None else top - self.watermark_us
+        return progress.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max("max_event_us")).first()[0]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*READING_COLUMNS).persist()
+        cached = [batch]
         try:
-            mark = self._mark(batch_id)
+            seen_max = self._seen_max(batch_id)
             (lake_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date", BATCH_COLUMN).parquet(self.lake))
             fresh = first_copy(batch)
-            if mark is not None:
-                fresh = fresh.where(F.unix_micros("event_time") >= F.lit(mark))
-                seen = (self.spark.read.schema(T.StructType(LAKE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())]))
-                        .parquet(self.lake)
-                        .where((F.col("event_date") >= F.date_from_unix_date(F.lit(mark // 86_400_000_000)))
-                               & (F.col(BATCH_COLUMN) < F.lit(batch_id))
-                               & (F.unix_micros("event_time") >= F.lit(mark)))
-                        .select("reading_id"))
-                fresh = fresh.join(seen, "reading_id", "left_anti")
-            parts = metric_parts(fresh)
-            write_batch(parts, f"{self.base}/metric_parts", batch_id)
-            write_batch(batch.agg(F.max(F.unix_micros("event_time")).alias("max_event_us")).coalesce(1),
-                        f"{self.base}/progress", batch_id)
+            if seen_max is not None:
+                mark = seen_max - self.watermark_us
+                fresh = fresh.where(F.unix_micros("event_time") >= F.lit(mark)).persist()
+                cached.append(fresh)
+                dates = [r[0] for r in fresh.select(utc_date("event_time")).distinct().collect()]
+                if dates:
+                    schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+                    seen = (self.spark.read.schema(schema).option("basePath", self.lake)
+                            .parquet(*[f"{self.lake}/event_date={d.isoformat()}" for d in dates])
+                            .where((F.col(BATCH_COLUMN) < F.lit(batch_id)) & (F.unix_micros("event_time") >= F.lit(mark)))
+                            .select("reading_id"))
+                    fresh = fresh.join(seen, "reading_id", "left_anti")
+            write_batch(metric_parts(fresh), f"{self.base}/metric_parts", batch_id)
+            batch_max = F.max(F.unix_micros("event_time"))
+            running = batch_max if seen_max is None else F.greatest(batch_max, F.lit(seen_max))
+            write_batch(batch.agg(running.alias("max_event_us")).coalesce(1), f"{self.base}/progress", batch_id)
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def metrics(self) -> DataFrame:
         """The metrics of all committed batches: partial counts and sums merged per window."""
