@@ -264,3 +264,17 @@ def test_heavy_operators_read_once_and_shuffle_little(spark, sf001):
         plan = _plan(df)
         assert plan.count("Exchange hashpartitioning") <= shuffles, name
         assert plan.count("FileScan parquet") <= scans, name
+
+
+def test_dates_and_generated_times_ignore_the_session_time_zone(spark, sf001):
+    before = sorted(tuple(r) for r in generate_tickets(spark, 50, seed=2, start="2026-03-29T00:59:59").collect())
+    days = sorted(tuple(r) for r in tickets.urgent_share_daily(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(tuple(r) for r in generate_tickets(spark, 50, seed=2, start="2026-03-29T00:59:59").collect())
+        days_after = sorted(tuple(r) for r in tickets.urgent_share_daily(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert days == days_after
+    assert before[0][2].startswith("2026-03-29T0")

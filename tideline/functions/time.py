@@ -37,3 +37,22 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 def interval_micros(seconds: float) -> int:
     """A duration in whole microseconds."""
     return int(round(seconds * MICROS_PER_SECOND))
+
+
+def utc_iso_text(ts: Column | str) -> Column:
+    """A timestamp as ISO 8601 UTC text without zone suffix, yyyy-MM-ddTHH:mm:ss.SSSSSS.
+
+    Built from epoch microseconds, so it does not depend on the session time zone.
+    """
+    micros = F.unix_micros(_col(ts))
+    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+
+    def two(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"),
+        two(F.floor(of_day / F.lit(MICROS_PER_HOUR))), F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(60 * MICROS_PER_SECOND))), F.lit(":"),
+        two(F.floor(F.pmod(of_day, F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND))), F.lit("."),
+        F.lpad(F.pmod(of_day, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.time import utc_iso_text
 from tideline.schema import PRIORITIES, REQUEST_TYPES, TICKET_FIELDS
 
 # Request texts a generated ticket picks from.
@@ -53,7 +54,7 @@ def generate_tickets(spark: SparkSession, n: int, seed: int = 0, start: str = "2
     return base.select(
         uuid.alias("ticket_id"),
         F.concat(F.lit("CLIENT_"), (F.pmod(_draw(seed, "client"), F.lit(9000)) + 1000).cast("string")).alias("client_id"),
-        F.date_format(created, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("created_at"),
+        utc_iso_text(created).alias("created_at"),
         _pick(GENERATED_REQUESTS, seed, "request").alias("request"),
         _pick(REQUEST_TYPES, seed, "type").alias("request_type"),
         _pick(PRIORITIES, seed, "priority").alias("priority"),
