@@ -278,3 +278,24 @@ def test_dates_and_generated_times_ignore_the_session_time_zone(spark, sf001):
     assert before == after
     assert days == days_after
     assert before[0][2].startswith("2026-03-29T0")
+
+
+def test_fact_freshness_stamps_load_time_and_source_freshness(spark, sf001):
+    import datetime as dt
+
+    from tideline.plans.order_sql import FACT_SALES_SQL
+
+    stamped = orders.fact_freshness(spark, sf001, loaded_at="2026-11-01T02:00:00Z")
+    rows = stamped.collect()
+    newest = spark.read.parquet(os.path.join(sf001, "order_headers.parquet")).agg(F.max("updated_at")).first()[0]
+    assert {r.data_loaded_at for r in rows} == {dt.datetime(2026, 11, 1, 2, 0)}
+    assert {r.data_is_fresh_as_of for r in rows} == {newest}
+    expected = duck(sf001).sql(FACT_SALES_SQL).fetchall()
+    assert compare_rows([tuple(r)[:7] for r in rows], expected) is None
+
+
+def test_published_log_decodes_to_the_source_tickets(spark, sf001, tmp):
+    published = reports.publish_log(spark, sf001, f"{tmp}/log")
+    assert published.columns == ["key", "value", "topic"]
+    back = [tuple(r) for r in ops.decode_tickets(published).collect()]
+    assert compare_rows(back, [tuple(r) for r in tickets.decoded_tickets(spark, sf001).collect()]) is None
