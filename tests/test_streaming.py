@@ -109,6 +109,11 @@ def test_hourly_volume_stays_within_watermark_bounds(spark, sf001, tmp):
     assert set(got) <= set(exact)
     for key, n in exact.items():
         assert lower.get(key, 0) <= got.get(key, 0) <= n
+    from tideline.streaming.common import snapshot_latest
+
+    snap = snapshot_latest(spark, f"{tmp}/out", ["hour_start", "request_type"], ticket_streams.HOURLY_VOLUME_SCHEMA,
+                           f"{tmp}/snapshot")
+    assert {(r.hour_start, r.request_type): r.tickets for r in snap.collect()} == got
 
 
 def test_sensor_metrics_stream_matches_rebuild(spark, sf001, tmp):
