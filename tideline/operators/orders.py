@@ -45,6 +45,11 @@ def merge_current_state(target: DataFrame, delta: DataFrame) -> DataFrame:
     return current_orders(target.select(*ORDER_COLUMNS).unionByName(delta.select(*ORDER_COLUMNS)))
 
 
+def order_bucket(buckets: int, col: str = "order_id") -> Column:
+    """Stable bucket of an order id, 0..buckets-1, used to lay out the current-state table."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def order_status_history(headers: DataFrame) -> DataFrame:
     """Type-2 history: each distinct version with its validity interval; the last one is current."""
     versions = headers.dropDuplicates(["order_id", "status", "updated_at"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tideline.operators import orders as ops
 from tideline.operators import sensors
 from tideline.operators.tickets import decode_tickets
-from tideline.session import table_path, work_dir
+from tideline.session import checkpoint_root, table_path, work_dir
 from tideline.sources.log import read_log_files
 from tideline.sources.sinks import overwrite_partitions
 from tideline.sources.tables import read_table
@@ -73,23 +73,64 @@ def same_date_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.same_date_join(fact_sales_rows(spark, tables_dir), usable)
 
 
-def merge_order_delta(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF,
-                      out_dir: str | None = None) -> DataFrame:
-    """Load the current state as of ``cutoff``, merge the later versions into it, return the result.
+CURRENT_STATE_BUCKETS = 64
+
+
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df.select(*ops.ORDER_COLUMNS, ops.order_bucket(buckets).alias("bucket"))
+
+
+def load_current_state(spark: SparkSession, headers: DataFrame, target_path: str,
+                       buckets: int = CURRENT_STATE_BUCKETS) -> None:
+    """Write the current state of ``headers`` as a table partitioned by order-id bucket."""
+    (_bucketed(ops.current_orders(headers), buckets).write.mode("overwrite")
+     .partitionBy("bucket").parquet(target_path))
+
+
+def read_current_state(spark: SparkSession, target_path: str) -> DataFrame:
+    return spark.read.schema(_current_schema()).parquet(target_path).select(*ops.ORDER_COLUMNS)
+
 
-    The target is written first; the merge reads it back and writes a new
-    version beside it, so a reader of either version sees a complete table.
+def _current_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType([
+        T.StructField("order_id", T.LongType()), T.StructField("client_id", T.StringType()),
+        T.StructField("site_code", T.StringType()), T.StructField("ordered_at", T.TimestampType()),
+        T.StructField("status", T.StringType()), T.StructField("updated_at", T.TimestampType()),
+        T.StructField("bucket", T.IntegerType())])
+
+
+def merge_into_current_state(spark: SparkSession, target_path: str, delta: DataFrame,
+                             buckets: int = CURRENT_STATE_BUCKETS) -> None:
+    """Upsert order versions into the bucketed current-state table at ``target_path``.
+
+    Only the buckets holding the delta's orders are read and rewritten: their
+    rows and the delta are reduced to one current row per order, that result is
+    checkpointed (so the table can be overwritten while it is the input), and
+    the touched buckets are replaced in one write. Merging the same delta again
+    leaves the table unchanged.
     """
-    base = out_dir or work_dir(spark, "orders_current")
+    checkpoint_root(spark)
+    incoming = _bucketed(ops.current_orders(delta), buckets)
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    existing = spark.read.schema(_current_schema()).parquet(target_path).where(F.col("bucket").isin(touched))
+    merged = _bucketed(ops.merge_current_state(existing, incoming), buckets).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(target_path))
+
+
+def merge_order_delta(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF,
+                      target_path: str | None = None) -> DataFrame:
+    """Load the current state as of ``cutoff``, merge the later versions into it, return the table."""
+    path = target_path or work_dir(spark, "orders_current")
     headers = _headers(spark, tables_dir)
     cut = F.to_timestamp(F.lit(cutoff))
-    target = ops.current_orders(headers.where(F.col("updated_at") < cut))
-    schema = target.schema
-    target.write.mode("overwrite").parquet(f"{base}/v0")
-    merged = ops.merge_current_state(spark.read.schema(schema).parquet(f"{base}/v0"),
-                                     headers.where(F.col("updated_at") >= cut))
-    merged.write.mode("overwrite").parquet(f"{base}/v1")
-    return spark.read.schema(schema).parquet(f"{base}/v1")
+    load_current_state(spark, headers.where(F.col("updated_at") < cut), path)
+    merge_into_current_state(spark, path, headers.where(F.col("updated_at") >= cut))
+    return read_current_state(spark, path)
 
 
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
