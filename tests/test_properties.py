@@ -65,3 +65,55 @@ def test_export_launcher_writes_reports(sf001):
     assert main(["export", "--log", os.path.join(sf001, "ticket_log.parquet"), "--out", f"{out}/r"]) == 0
     assert sorted(os.listdir(f"{out}/r")) == ["high_priority_tickets", "metrics", "tickets_by_priority",
                                              "tickets_by_type", "tickets_with_assignment"]
+
+
+FIELDS = ["ticket_id", "client_id", "created_at", "request", "request_type", "priority"]
+json_values = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
+    st.integers(min_value=-10**6, max_value=10**6),
+    st.lists(st.integers(min_value=0, max_value=9), max_size=3),
+    st.dictionaries(st.sampled_from(["a", "b"]), st.integers(min_value=0, max_value=9), max_size=2),
+)
+payloads = st.lists(
+    st.one_of(
+        st.lists(st.tuples(st.sampled_from(FIELDS + ["extra", "Priority"]), json_values), max_size=8),
+        st.sampled_from(["", "not json", "[1, 2]", '{"ticket_id": "x"', "null", "7"]),
+    ),
+    min_size=1, max_size=20)
+
+
+def _render(pairs):
+    import json
+
+    return "{" + ",".join(json.dumps(k) + ":" + json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+                          for k, v in pairs) + "}"
+
+
+def _expected(payload):
+    import json
+
+    if isinstance(payload, str):
+        return (None,) * 6
+    last = dict(payload)
+    out = []
+    for f in FIELDS:
+        v = last.get(f)
+        if v is None:
+            out.append(None)
+        elif isinstance(v, str):
+            out.append(v)
+        else:
+            out.append(json.dumps(v, ensure_ascii=False, separators=(",", ":")))
+    return tuple(out)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(items=payloads)
+def test_decoder_matches_python_json(spark, items):
+    from tests.test_tickets_edge import make_log
+    from tideline.operators.tickets import decode_tickets
+
+    texts = [p if isinstance(p, str) else _render(p) for p in items]
+    got = [tuple(r)[1:] for r in decode_tickets(make_log(spark, texts), keep=("offset",)).orderBy("offset").collect()]
+    assert got == [_expected(p) for p in items]
