@@ -119,8 +119,3 @@ def enum_reasons(request_types: Sequence[str] = REQUEST_TYPES, priorities: Seque
             F.when(~is_member("priority", priorities), F.lit("invalid_priority")),
         )
     )
-
-
-def ticket_struct() -> Column:
-    """The six ticket fields as one struct, in message order."""
-    return F.struct(*[F.col(c) for c in TICKET_FIELDS])

@@ -17,9 +17,6 @@ from tideline.operators.sessions import sessionize
 from tideline.operators.topn import top_n
 from tideline.schema import REQUEST_TYPES, TICKET_FIELDS
 
-TEAM_COLUMNS = (*TICKET_FIELDS, "assigned_team")
-
-
 def decode_tickets(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat ticket row per log record, bad messages as all-NULL rows.
 
