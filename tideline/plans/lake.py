@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,25 @@ from tideline.streaming.sensors import read_lake
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
+# Compressed bytes per reading assumed when the lake's size cannot be read.
+ASSUMED_ROW_BYTES = 40
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path``, from the file system's own summary (no data is read)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
+
+def total_bytes(spark: SparkSession, lake: DataFrame, path: str) -> int | None:
+    """Bytes stored under ``path``, from the file system's own summary (no data is read).
+
+    Falls back to the sizes of the lake's local files when the session gives
+    no file-system access; None when neither is available.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(hadoop_path).getLength())
+    except Exception:  # a remote (Spark Connect) session has no SparkContext
+        files = [f[len("file:"):] if f.startswith("file:") else f for f in lake.inputFiles()]
+        local = [f for f in files if os.path.exists(f)]
+        return sum(os.path.getsize(f) for f in local) if local and len(local) == len(files) else None
 
 
 def compact_lake(spark: SparkSession, lake_path: str, out_path: str,
@@ -37,7 +50,8 @@ def compact_lake(spark: SparkSession, lake_path: str, out_path: str,
     lake = read_lake(spark, lake_path)
     per_date = lake.groupBy("event_date").agg(F.count(F.lit(1)).alias("_rows")).collect()
     rows = sum(r["_rows"] for r in per_date)
-    bytes_per_row = max(total_bytes(spark, lake_path), 1) / max(rows, 1)
+    size = total_bytes(spark, lake, lake_path)
+    bytes_per_row = (size / max(rows, 1)) if size else ASSUMED_ROW_BYTES
     plan = [(r["event_date"], max(1, math.ceil(r["_rows"] * bytes_per_row / target_file_bytes))) for r in per_date]
     files = spark.createDataFrame(plan, "event_date date, _files long")
     tasks = max(1, sum(n for _, n in plan))
