@@ -190,7 +190,7 @@ def test_plans_have_no_python_udfs_and_push_filters(spark, sf001):
     try:
         counts = orders.order_status_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema: struct<order_id:bigint,site_code:string,status:string,updated_at:timestamp>" in counts
-        by_type = tickets.tickets_by_type(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        by_type = ops.tickets_by_type(tickets.decoded_tickets(spark, sf001))._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema: struct<value:binary>" in by_type
         cancelled = spark.read.parquet(os.path.join(sf001, "order_headers.parquet")).where(F.col("status") == "cancelled")
         assert "PushedFilters: [IsNotNull(status), EqualTo(status,cancelled)]" in cancelled._jdf.queryExecution().executedPlan().toString()
@@ -257,7 +257,7 @@ def test_heavy_operators_read_once_and_shuffle_little(spark, sf001):
         "client_ticket_bursts": (tickets.client_ticket_bursts(spark, sf001), 2, 1),
         "dedupe_tickets": (tickets.dedupe_tickets(spark, sf001), 1, 1),
         "duplicate_tickets_report": (tickets.duplicate_tickets_report(spark, sf001), 2, 1),
-        "ticket_metrics": (tickets.ticket_metrics(spark, sf001), 2, 1),
+        "ticket_metrics": (ops.ticket_metrics(tickets.decoded_tickets(spark, sf001)), 2, 1),
         "device_sessions": (sensors.device_sessions(spark, sf001), 3, 1),
     }
     for name, (df, shuffles, scans) in cases.items():
@@ -319,3 +319,13 @@ def test_in_place_merge_touches_only_the_delta_buckets_and_repeats_as_a_no_op(sp
     assert compare_rows(twice, once) is None
     expected = order_ops.current_orders(headers.where(F.col("updated_at") < cut).unionByName(delta))
     assert compare_rows(once, [tuple(r) for r in expected.collect()]) is None
+
+
+def test_summary_queries_write_single_ordered_files(spark, sf001, tmp):
+    by_type = tickets.tickets_by_type(spark, sf001, tmp)
+    files = [f for f in os.listdir(f"{tmp}/tickets_by_type") if f.endswith(".parquet")]
+    assert len(files) == 1
+    rows = [tuple(r) for r in by_type.collect()]
+    assert rows == [tuple(r) for r in ops.tickets_by_type(tickets.decoded_tickets(spark, sf001)).collect()]
+    tickets.ticket_metrics(spark, sf001, tmp)
+    assert len([f for f in os.listdir(f"{tmp}/metrics") if f.endswith(".parquet")]) == 1

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.operators import quality
 from tideline.operators import tickets as ops
 from tideline.session import table_path, work_dir
-from tideline.sources.sinks import read_split, write_split
+from tideline.sources.sinks import read_output, read_split, write_output, write_split
 from tideline.sources.log import read_log_files
 
 # Creation time used for payloads without created_at when no time is given.
@@ -33,24 +33,37 @@ def routed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.route_tickets(decoded_tickets(spark, tables_dir))
 
 
-def ticket_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.ticket_metrics(decoded_tickets(spark, tables_dir))
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str, single_file: bool) -> DataFrame:
+    """Write a report to ``out_dir/name`` (overwriting it) and return what was written."""
+    path = f"{out_dir or work_dir(spark, 'reports')}/{name}"
+    write_output(df, path, "parquet", single_file=single_file)
+    return read_output(spark, path, df.schema)
+
+
+def ticket_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The global metrics row, written to ``metrics`` as a single file."""
+    return _written(spark, ops.ticket_metrics(decoded_tickets(spark, tables_dir)), out_dir, "metrics", True)
 
 
 def ticket_metrics_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ticket_metrics_extended(decoded_tickets(spark, tables_dir))
 
 
-def tickets_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.tickets_by_type(decoded_tickets(spark, tables_dir))
+def tickets_by_type(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts per request type in count order, written to ``tickets_by_type`` as a single file."""
+    return _written(spark, ops.tickets_by_type(decoded_tickets(spark, tables_dir)), out_dir, "tickets_by_type", True)
 
 
-def tickets_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.tickets_by_priority(decoded_tickets(spark, tables_dir))
+def tickets_by_priority(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts per priority in count order, written to ``tickets_by_priority`` as a single file."""
+    return _written(spark, ops.tickets_by_priority(decoded_tickets(spark, tables_dir)), out_dir,
+                    "tickets_by_priority", True)
 
 
-def high_priority_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.urgent_tickets(routed_tickets(spark, tables_dir))
+def high_priority_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed urgent tickets, written to ``high_priority_tickets`` in parallel."""
+    return _written(spark, ops.urgent_tickets(routed_tickets(spark, tables_dir)), out_dir,
+                    "high_priority_tickets", False)
 
 
 def type_team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
