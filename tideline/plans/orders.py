@@ -73,7 +73,8 @@ def same_date_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.same_date_join(fact_sales_rows(spark, tables_dir), usable)
 
 
-CURRENT_STATE_BUCKETS = 64
+# Buckets of the current-state table; a merge rewrites only the buckets its delta touches.
+CURRENT_STATE_BUCKETS = 16
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 def load_current_state(spark: SparkSession, headers: DataFrame, target_path: str,
                        buckets: int = CURRENT_STATE_BUCKETS) -> None:
     """Write the current state of ``headers`` as a table partitioned by order-id bucket."""
-    (_bucketed(ops.current_orders(headers), buckets).write.mode("overwrite")
+    (_bucketed(ops.current_orders(headers), buckets).repartition(buckets, "bucket").write.mode("overwrite")
      .partitionBy("bucket").parquet(target_path))
 
 
@@ -117,7 +118,7 @@ def merge_into_current_state(spark: SparkSession, target_path: str, delta: DataF
     if not touched:
         return
     existing = spark.read.schema(_current_schema()).parquet(target_path).where(F.col("bucket").isin(touched))
-    merged = _bucketed(ops.merge_current_state(existing, incoming), buckets).checkpoint()
+    merged = _bucketed(ops.merge_current_state(existing, incoming), buckets).repartition(buckets, "bucket").checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(target_path))
 
