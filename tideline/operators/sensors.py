@@ -84,7 +84,7 @@ def silent_devices(readings: DataFrame, devices: DataFrame, as_of: str, silence_
             .select("device_id", "site_code", "last_event_time"))
 
 
-def device_sessions(deduped: DataFrame, gap_seconds: float = 600.0, bucket_seconds: float = 3600.0) -> DataFrame:
+def device_sessions(deduped: DataFrame, gap_seconds: float = 600.0, bucket_seconds: float | None = None) -> DataFrame:
     """Sessions of each device's readings, split where a silence reaches ``gap_seconds``."""
     return (sessionize(deduped, "device_id", "event_time", gap_seconds, bucket_seconds)
             .select("device_id", "session_start", "session_end", F.col("size").alias("readings")))

@@ -18,15 +18,16 @@ from tideline.functions.time import interval_micros
 
 
 def sessionize(df: DataFrame, key: str, time_col: str, gap_seconds: float,
-               bucket_seconds: float = 3600.0) -> DataFrame:
+               bucket_seconds: float | None = None) -> DataFrame:
     """One row per session: ``key``, ``session_start``, ``session_end``, ``size``.
 
     Rows with a NULL key or time are ignored. Rows with equal times belong to the
-    same session. ``bucket_seconds`` bounds the rows one window task holds to a
-    key's rows within one bucket; it does not change the result.
+    same session. ``bucket_seconds`` (default: the gap) bounds the rows one
+    window task holds to a key's rows within one bucket, and a key's segments
+    to its sessions plus its non-empty buckets; it does not change the result.
     """
     gap = F.lit(interval_micros(gap_seconds))
-    bucket = F.lit(interval_micros(bucket_seconds))
+    bucket = F.lit(interval_micros(bucket_seconds or gap_seconds))
     rows = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
             .select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"))
             .withColumn("_b", F.floor(F.col("_t") / bucket)))

@@ -206,7 +206,7 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
 
 
 def client_ticket_bursts(tickets: DataFrame, gap_seconds: float = 1800.0, min_tickets: int = 3,
-                         bucket_seconds: float = 3600.0) -> DataFrame:
+                         bucket_seconds: float | None = None) -> DataFrame:
     """Sessions of one client's tickets close together in creation time, of at least ``min_tickets``."""
     sessions = sessionize(with_event_time(tickets), "client_id", "event_time", gap_seconds, bucket_seconds)
     return (sessions.where(F.col("size") >= F.lit(min_tickets))
