@@ -1,7 +1,8 @@
 """Launchers for spark-submit: the batch report export and the long-running streams.
 
-    spark-submit --py-files tideline.zip -m tideline.jobs export --log /lake/ticket_log --out /reports
-    spark-submit ... -m tideline.jobs stream-tickets --log /lake/ticket_log --out /urgent --checkpoint /chk/urgent
+    spark-submit --py-files tideline.zip tideline/jobs.py export --log /lake/ticket_log --out /reports
+    spark-submit --py-files tideline.zip tideline/jobs.py stream-tickets --log /lake/ticket_log \
+        --out /urgent --checkpoint /chk/urgent
 
 The log is a file-backed log folder, or a Kafka topic with ``--kafka host:port``.
 """
