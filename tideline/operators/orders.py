@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.tickets import is_urgent
 from tideline.functions.time import utc_date
 from tideline.operators.joins import join_dimension
 from tideline.schema import ORDER_STATUS_RANK
@@ -75,15 +76,21 @@ def net_line_revenue() -> Column:
     return F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount_pct") / F.lit(100))
 
 
-def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+SALES_ORDER_COLUMNS = ("order_id", "client_id", "site_code", "ordered_at", "status")
+
+
+def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame,
+                current: DataFrame | None = None) -> DataFrame:
     """Lines that count in sales, with sale date, site, client, product and net revenue.
 
     Lines of orders that are cancelled in their current state, of unknown
     orders, or without a unit price are left out; unknown products are kept
-    with a NULL category and ``known_product`` false.
+    with a NULL category and ``known_product`` false. ``current`` may pass the
+    current order states (with ``SALES_ORDER_COLUMNS``) when the caller needs
+    them too, so they are computed once.
     """
-    orders = (current_orders(headers, ("order_id", "client_id", "site_code", "ordered_at", "status"))
-              .where(F.col("status") != F.lit("cancelled")).drop("status"))
+    current = current_orders(headers, SALES_ORDER_COLUMNS) if current is None else current
+    orders = current.where(F.col("status") != F.lit("cancelled")).drop("status")
     priced = distinct_lines(lines).where(F.col("unit_price").isNotNull())
     joined = priced.join(orders, "order_id", "inner")
     catalogue = products.select("product_id", "product_name", F.lower(F.trim("category")).alias("category"),
@@ -154,20 +161,17 @@ def same_date_join(fact: DataFrame, usable_readings: DataFrame) -> DataFrame:
         "day", "site_code", "orders", "net_revenue", "readings", "devices_reporting")
 
 
-def client_support_value(tickets: DataFrame, headers: DataFrame, sales: DataFrame) -> DataFrame:
+def client_support_value(tickets: DataFrame, current: DataFrame, sales: DataFrame) -> DataFrame:
     """Per client: tickets, urgent tickets, orders and their net revenue; 0 where a side is absent.
 
-    Orders are the current, non-cancelled order states; an order whose lines
-    do not count in sales still counts, with no revenue. Both sides are
-    aggregated per client before the full outer join, so the join holds one
-    row per client on each side.
+    ``current`` holds the current order states. Orders are the non-cancelled
+    ones with a client; an order whose lines do not count in sales still
+    counts, with no revenue. Both sides are aggregated per client before the
+    full outer join, so the join holds one row per client on each side.
     """
-    from tideline.functions.tickets import is_urgent
-
     support = (tickets.where(F.col("client_id").isNotNull()).groupBy("client_id")
                .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(is_urgent("priority")).alias("urgent_tickets")))
-    orders = (current_orders(headers, ("order_id", "client_id", "status"))
-              .where((F.col("status") != F.lit("cancelled")) & F.col("client_id").isNotNull())
+    orders = (current.where((F.col("status") != F.lit("cancelled")) & F.col("client_id").isNotNull())
               .select("order_id", "client_id"))
     revenue = sales.groupBy("order_id").agg(F.sum("net_revenue").alias("_order_revenue"))
     purchases = (orders.join(revenue, "order_id", "left").groupBy("client_id")

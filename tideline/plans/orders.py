@@ -161,4 +161,7 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_support_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickets = decode_tickets(read_log_files(spark, table_path(tables_dir, "ticket_log")))
-    return ops.client_support_value(tickets, _headers(spark, tables_dir), sales_lines(spark, tables_dir))
+    current = ops.current_orders(_headers(spark, tables_dir), ops.SALES_ORDER_COLUMNS)
+    sales = ops.sales_lines(_headers(spark, tables_dir), read_table(spark, tables_dir, "order_lines"),
+                            read_table(spark, tables_dir, "products"), current)
+    return ops.client_support_value(tickets, current, sales)
