@@ -208,3 +208,23 @@ def test_fan_out_counts_a_resend_in_a_later_batch_once(spark, tmp):
     got = {(r.window_start, r.metric): (r.readings, r.sum_reading) for r in fan_out.metrics().collect()}
     assert got == {(t0, "temperature"): (1, 20.0), (t0 + dt.timedelta(minutes=20), "temperature"): (2, 46.0)}
     assert fan_out.lake_rows().count() == 5
+
+
+def test_silence_alerts_over_batches_and_a_restart(spark, sf001, tmp):
+    src = os.path.join(sf001, "sensor_readings.parquet")
+    devices = spark.read.parquet(os.path.join(sf001, "devices.parquet"))
+    for take in ([0, 1], [2, 3]):
+        split_table(src, f"{tmp}/in", "received_at", 4, take=take)
+        run_to_end(sensor_streams.start_silence_alerts(read_readings_stream(spark, f"{tmp}/in", 1), devices,
+                                                       f"{tmp}/sink", f"{tmp}/cp", available_now=True))
+    schema = sensor_streams.silence_alerts(read_readings_stream(spark, f"{tmp}/in"), devices).schema
+    alerts = spark.read.schema(schema).parquet(f"{tmp}/sink")
+    rows = alerts.collect()
+    assert rows
+    assert alerts.select("device_id", "active_since").distinct().count() == len(rows)
+    registered = {r.device_id for r in devices.select("device_id").collect()}
+    newest = spark.read.parquet(src).agg(F.max("event_time")).first()[0]
+    for r in rows:
+        assert r.device_id in registered
+        assert (r.silent_at - r.last_event_time).total_seconds() == 86_400
+        assert r.active_since <= r.last_event_time and r.silent_at <= newest

@@ -133,3 +133,19 @@ SELECT device_id, CAST(event_time AS DATE) AS event_date,
        count(DISTINCT time_bucket(INTERVAL 5 MINUTE, event_time)) / 288.0 AS coverage
 FROM _r GROUP BY ALL
 """
+
+SILENCE_ALERTS_SQL = SENSOR_CTE + """
+, _known AS (SELECT r.device_id, v.site_code, v.retired_at, r.event_time FROM _r r JOIN _dev v ON r.device_id = v.device_id),
+_l AS (SELECT *, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS prev FROM _known),
+_f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev >= INTERVAL 24 HOUR THEN 1 ELSE 0 END AS new_session FROM _l),
+_g AS (SELECT *, sum(new_session) OVER (PARTITION BY device_id ORDER BY event_time, new_session DESC
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM _f),
+_s AS (SELECT device_id, any_value(site_code) AS site_code, any_value(retired_at) AS retired_at,
+              min(event_time) AS active_since, max(event_time) AS last_event_time,
+              max(event_time) + INTERVAL 24 HOUR AS silent_at, count(*) AS readings
+       FROM _g GROUP BY device_id, sid),
+_wm AS (SELECT max(event_time) - INTERVAL 10 MINUTE AS wm FROM _r)
+SELECT device_id, site_code, active_since, last_event_time, silent_at, readings
+FROM _s, _wm
+WHERE silent_at <= _wm.wm AND (retired_at IS NULL OR retired_at > silent_at)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tideline.functions.time import utc_date
 from tideline.operators import sensors as ops
+from tideline.operators.joins import join_dimension
 from tideline.schema import READING_COLUMNS, SENSOR_READING_SCHEMA
 from tideline.streaming.common import BATCH_COLUMN, with_trigger, write_batch
 
@@ -212,3 +213,32 @@ def start_alerts(readings_stream: DataFrame, devices: DataFrame, sink_path: str,
     alerts = ops.out_of_range_alerts(readings_stream, devices)
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start(sink_path)
+
+
+def silence_alerts(readings_stream: DataFrame, devices: DataFrame, silence: str = "24 hours",
+                   watermark: str = "10 minutes") -> DataFrame:
+    """One row per stretch of activity of a registered device followed by ``silence`` without a reading.
+
+    A session window with ``silence`` as its gap closes when the watermark
+    passes the device's last reading plus ``silence``; in append mode the
+    session is emitted then, once, as the alert. The watermark follows every
+    reading, known device or not. Devices retired by the time the silence is
+    flagged raise no alert. State is one open session per device.
+    """
+    registry = devices.select("device_id", "site_code", "retired_at")
+    sessions = (join_dimension(readings_stream.withWatermark("event_time", watermark), registry, "device_id", "inner")
+                .groupBy("device_id", F.session_window("event_time", silence).alias("_s"))
+                .agg(F.first("site_code").alias("site_code"), F.first("retired_at").alias("_retired"),
+                     F.max("event_time").alias("last_event_time"), F.count(F.lit(1)).alias("readings")))
+    return (sessions.where(F.col("_retired").isNull() | (F.col("_retired") > F.col("_s.end")))
+            .select("device_id", "site_code", F.col("_s.start").alias("active_since"), "last_event_time",
+                    F.col("_s.end").alias("silent_at"), "readings"))
+
+
+def start_silence_alerts(readings_stream: DataFrame, devices: DataFrame, sink_path: str, checkpoint: str,
+                         silence: str = "24 hours", watermark: str = "10 minutes",
+                         processing_time: str | None = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Append each silence alert to a file sink once, when the watermark closes it."""
+    writer = (silence_alerts(readings_stream, devices, silence, watermark).writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint))
+    return with_trigger(writer, processing_time, available_now).start(sink_path)
