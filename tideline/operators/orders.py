@@ -181,3 +181,22 @@ def client_support_value(tickets: DataFrame, current: DataFrame, sales: DataFram
                     F.coalesce("urgent_tickets", F.lit(0)).alias("urgent_tickets"),
                     F.coalesce("orders", F.lit(0)).alias("orders"),
                     money(F.coalesce(F.col("_revenue"), F.lit(0))).alias("net_revenue")))
+
+
+def order_backlog_daily(headers: DataFrame, status: str = "placed") -> DataFrame:
+    """Per site and UTC day, the orders whose state at the end of that day was ``status``.
+
+    The state at the end of day D is the version current just before D+1
+    00:00 UTC in the type-2 history. Each version in ``status`` is expanded over
+    the days its interval covers, up to the last day any extract was taken, so
+    the work grows with the versions' lifetimes rather than orders x days.
+    """
+    history = order_status_history(headers)
+    last_day = headers.select(F.max(utc_date("updated_at"))).scalar()
+    versions = history.where(F.col("status") == F.lit(status))
+    last = F.coalesce(utc_date(F.col("valid_to")), last_day)
+    days = versions.select("order_id", "site_code", "valid_from", "valid_to",
+                           F.explode(F.sequence(utc_date("valid_from"), F.least(last, last_day))).alias("day"))
+    day_end = F.timestamp_micros((F.unix_date("day") + 1).cast("long") * F.lit(86_400_000_000))
+    held = days.where((F.col("valid_from") < day_end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day_end)))
+    return held.groupBy("site_code", "day").agg(F.count(F.lit(1)).alias("backlog_orders"))

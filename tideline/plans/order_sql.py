@@ -96,3 +96,18 @@ SELECT coalesce(t.client_id, o.client_id) AS client_id, coalesce(t.tickets, 0) A
        CAST(round(coalesce(o.revenue, 0), 2) AS DECIMAL(38, 2)) AS net_revenue
 FROM _t t FULL OUTER JOIN _o o ON t.client_id = o.client_id
 """
+
+SITE_ORDER_BACKLOG_SQL = ORDER_CTE + """
+, _v AS (SELECT * FROM _h QUALIFY row_number() OVER (PARTITION BY order_id, status, updated_at) = 1),
+_hist AS (SELECT order_id, status, site_code, updated_at AS valid_from,
+                 lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at, _rank) AS valid_to FROM _v),
+_days AS (SELECT CAST(d AS DATE) AS day
+          FROM generate_series((SELECT min(CAST(updated_at AS DATE)) FROM _h),
+                               (SELECT max(CAST(updated_at AS DATE)) FROM _h), INTERVAL 1 DAY) AS t(d))
+SELECT h.site_code, d.day, count(*) AS backlog_orders
+FROM _hist h JOIN _days d
+  ON h.valid_from < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP)
+ AND (h.valid_to IS NULL OR h.valid_to >= CAST(d.day + INTERVAL 1 DAY AS TIMESTAMP))
+WHERE h.status = 'placed'
+GROUP BY h.site_code, d.day
+"""

@@ -138,6 +138,10 @@ def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.order_status_history(_headers(spark, tables_dir))
 
 
+def site_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.order_backlog_daily(_headers(spark, tables_dir))
+
+
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.orphan_order_lines(read_table(spark, tables_dir, "order_lines"), _headers(spark, tables_dir),
                                   read_table(spark, tables_dir, "products"))
