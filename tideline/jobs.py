@@ -28,6 +28,7 @@ def _stream_log(spark, args):
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tideline.jobs")
     parser.add_argument("job", choices=["export", "stream-tickets", "stream-resume", "stream-reports"])
     parser.add_argument("--log", help="file-backed log folder")

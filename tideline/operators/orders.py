@@ -63,6 +63,7 @@ def order_status_history(headers: DataFrame) -> DataFrame:
 
 
 def order_status_counts(current: DataFrame) -> DataFrame:
+    """Orders per (site, status) of their current state; NULL site is a group."""
     return current.groupBy("site_code", "status").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -46,6 +46,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 
 def registry(devices: DataFrame) -> DataFrame:
+    """The registry columns the usability checks need."""
     return devices.select("device_id", "site_code", "min_valid", "max_valid")
 
 
@@ -56,6 +57,7 @@ def usable_readings(deduped: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def site_daily_metrics(usable: DataFrame) -> DataFrame:
+    """Count, mean, min and max of usable readings per site, UTC day and normalized metric."""
     return (usable.groupBy("site_code", utc_date("event_time").alias("event_date"), normalized_metric().alias("metric"))
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("avg_reading"),
                  F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading")))

@@ -102,10 +102,12 @@ def count_by(tickets: DataFrame, column: str) -> DataFrame:
 
 
 def tickets_by_type(tickets: DataFrame) -> DataFrame:
+    """Counts per exact request_type, by count descending then type (NULL first)."""
     return count_by(tickets, "request_type")
 
 
 def tickets_by_priority(tickets: DataFrame) -> DataFrame:
+    """Counts per exact priority, by count descending then priority (NULL first); severity plays no part."""
     return count_by(tickets, "priority")
 
 

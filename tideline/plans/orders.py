@@ -31,6 +31,7 @@ def _headers(spark, tables_dir):
 
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted sales lines with net revenue, from the extracts and the catalogue."""
     return ops.sales_lines(_headers(spark, tables_dir), read_table(spark, tables_dir, "order_lines"),
                            read_table(spark, tables_dir, "products"))
 
@@ -46,6 +47,7 @@ def write_fact_sales(fact: DataFrame, path: str) -> None:
 
 
 def read_fact_sales(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The written sales fact, columns in their usual order."""
     return spark.read.schema(schema).parquet(path).select(*FACT_SALES_COLUMNS)
 
 
@@ -68,6 +70,7 @@ def fact_freshness(spark: SparkSession, tables_dir: str, loaded_at: str | None =
 
 
 def same_date_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A day's sales beside the same day's usable factory readings, per site."""
     usable = sensors.usable_readings(sensors.dedupe_readings(read_table(spark, tables_dir, "sensor_readings")),
                                      read_table(spark, tables_dir, "devices"))
     return ops.same_date_join(fact_sales_rows(spark, tables_dir), usable)
@@ -89,6 +92,7 @@ def load_current_state(spark: SparkSession, headers: DataFrame, target_path: str
 
 
 def read_current_state(spark: SparkSession, target_path: str) -> DataFrame:
+    """The current-state table's rows, without its bucket column."""
     return spark.read.schema(_current_schema()).parquet(target_path).select(*ops.ORDER_COLUMNS)
 
 
@@ -135,35 +139,43 @@ def merge_order_delta(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_
 
 
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 status history of every order."""
     return ops.order_status_history(_headers(spark, tables_dir))
 
 
 def site_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders still only placed at the end of each day, per site."""
     return ops.order_backlog_daily(_headers(spark, tables_dir))
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order lines naming an unknown order or product."""
     return ops.orphan_order_lines(read_table(spark, tables_dir, "order_lines"), _headers(spark, tables_dir),
                                   read_table(spark, tables_dir, "products"))
 
 
 def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k products with most net revenue on each sale date."""
     return ops.top_products_daily(sales_lines(spark, tables_dir), k)
 
 
 def running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily net revenue per site with its running total."""
     return ops.running_revenue(fact_sales_rows(spark, tables_dir))
 
 
 def order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per site and current status."""
     return ops.order_status_counts(ops.current_orders(_headers(spark, tables_dir), ("order_id", "site_code", "status")))
 
 
 def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue and lines by site and category with subtotals and a grand total."""
     return ops.revenue_rollup(fact_sales_rows(spark, tables_dir))
 
 
 def client_support_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client, tickets and urgent tickets beside orders and net revenue."""
     tickets = decode_tickets(read_log_files(spark, table_path(tables_dir, "ticket_log")))
     current = ops.current_orders(_headers(spark, tables_dir), ops.SALES_ORDER_COLUMNS)
     sales = ops.sales_lines(_headers(spark, tables_dir), read_table(spark, tables_dir, "order_lines"),

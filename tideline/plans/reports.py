@@ -60,6 +60,7 @@ def run_export(spark: SparkSession, log: DataFrame, output_dir: str, fmt: str =
 
 
 def read_reports(spark: SparkSession, output_dir: str, schemas: dict, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five outputs of an export, read back with their schemas."""
     return {name: read_output(spark, f"{output_dir}/{name}", schemas[name], fmt) for name in REPORT_OUTPUTS}
 
 

@@ -20,6 +20,7 @@ DEFAULT_AS_OF = "1970-01-01T00:00:00"
 
 
 def ticket_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file-backed ticket log of ``tables_dir``."""
     return read_log_files(spark, table_path(tables_dir, "ticket_log"))
 
 
@@ -46,6 +47,7 @@ def ticket_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def ticket_metrics_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics row plus the other priorities and tickets per request type."""
     return ops.ticket_metrics_extended(decoded_tickets(spark, tables_dir))
 
 
@@ -67,18 +69,22 @@ def high_priority_tickets(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def type_team_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per request type with the team that takes them."""
     return ops.type_team_counts(decoded_tickets(spark, tables_dir))
 
 
 def team_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per team and priority beside each team's total."""
     return ops.team_workload(routed_tickets(spark, tables_dir))
 
 
 def top_clients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` clients with most tickets, ranked."""
     return ops.top_clients(decoded_tickets(spark, tables_dir), k)
 
 
 def ticket_volume_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per UTC creation hour and request type."""
     return ops.ticket_volume_hourly(decoded_tickets(spark, tables_dir))
 
 
@@ -87,51 +93,63 @@ def _decoded_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count, mean, min and max delay between creation and arrival in the log."""
     return ops.ingest_delay_stats(_decoded_with_position(spark, tables_dir))
 
 
 def ingest_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile arrival delays."""
     return ops.ingest_delay_quantiles(_decoded_with_position(spark, tables_dir))
 
 
 def late_ticket_report(spark: SparkSession, tables_dir: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Records that reached the log more than ``threshold_seconds`` after creation."""
     return ops.late_tickets(_decoded_with_position(spark, tables_dir), threshold_seconds)
 
 
 def log_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition: records, offset range, missing offsets and time range."""
     return ops.log_offset_audit(ticket_log(spark, tables_dir))
 
 
 def duplicate_tickets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket ids in two or more records, with copies and distinct versions."""
     return ops.duplicate_tickets_report(_decoded_with_position(spark, tables_dir))
 
 
 def ticket_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts by type and priority with subtotals and a grand total."""
     return ops.ticket_rollup(decoded_tickets(spark, tables_dir))
 
 
 def client_ticket_bursts(spark: SparkSession, tables_dir: str, gap_seconds: float = 1800.0,
                          min_tickets: int = 3) -> DataFrame:
+    """Sessions of one client's tickets close together in creation time."""
     return ops.client_ticket_bursts(decoded_tickets(spark, tables_dir), gap_seconds, min_tickets)
 
 
 def approx_unique_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct clients per creation day."""
     return ops.approx_unique_clients(decoded_tickets(spark, tables_dir))
 
 
 def approx_top_clients(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
+    """Clients with at least ``support`` of all tickets that name a client."""
     return ops.approx_top_clients(decoded_tickets(spark, tables_dir), support)
 
 
 def urgent_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily records and the share that is urgent."""
     return ops.urgent_share_daily(_decoded_with_position(spark, tables_dir))
 
 
 def decode_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log record as six ticket fields."""
     return decoded_tickets(spark, tables_dir)
 
 
 def latest_tickets(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
+    """The ``n`` newest log records, decoded, newest first."""
     return ops.latest_records(ticket_log(spark, tables_dir), n)
 
 
@@ -158,22 +176,27 @@ def quarantine_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def conform_tickets(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Records that are ticket objects with every required key, with a default creation time."""
     return quality.conform_tickets(ticket_log(spark, tables_dir), as_of)
 
 
 def check_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records breaking a documented field rule, with the rules they break."""
     return quality.check_field_rules(ticket_log(spark, tables_dir))
 
 
 def dedupe_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per ticket id, the first the log received; id-less records pass."""
     return quality.dedupe_tickets(ticket_log(spark, tables_dir))
 
 
 def priority_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket ids re-sent with a higher priority than they first had."""
     return ops.priority_escalations(_decoded_with_position(spark, tables_dir))
 
 
 def ticket_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets per creation day and type with the trailing 7-day average."""
     return ops.ticket_type_trend(decoded_tickets(spark, tables_dir))
 
 

@@ -117,6 +117,7 @@ def start_sensor_metrics(readings_stream: DataFrame, out_dir: str, checkpoint: s
 
 
 def read_sensor_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The IoT metrics fact as the committed batches leave it."""
     return read_metric_parts(spark, out_dir)
 
 
