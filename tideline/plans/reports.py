@@ -21,25 +21,26 @@ SUMMARIES = ("metrics", "tickets_by_type", "tickets_by_priority")
 def ticket_reports(routed: DataFrame, counts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five report DataFrames derived from one routed ticket table (no action runs).
 
-    The three summaries are rolled up from ``counts`` (per client, type and
-    priority), computed from ``routed`` unless given.
+    The three summaries are aggregated from ``routed`` directly, or rolled up
+    from ``counts`` (per client, type and priority) when given.
     """
-    counts = ops.client_counts(routed) if counts is None else counts
-    return {
-        "tickets_with_assignment": routed,
-        **ops.reports_from_counts(counts),
-        "high_priority_tickets": ops.urgent_tickets(routed),
-    }
+    if counts is None:
+        summaries = {"metrics": ops.ticket_metrics(routed), "tickets_by_type": ops.tickets_by_type(routed),
+                     "tickets_by_priority": ops.tickets_by_priority(routed)}
+    else:
+        summaries = ops.reports_from_counts(counts)
+    return {"tickets_with_assignment": routed, **summaries, "high_priority_tickets": ops.urgent_tickets(routed)}
 
 
 def run_export(spark: SparkSession, log: DataFrame, output_dir: str, fmt: str = "parquet") -> bool:
     """Write the five outputs under ``output_dir``; returns False and writes nothing for an empty log.
 
-    The format is checked before anything is written. The three summaries are
-    rolled up from one small table of counts per (client, type, priority),
-    built in one scan of the snapshot and kept while they are written; each
-    goes to a single file. Row-level outputs are written in parallel. Any read
-    or write error propagates and fails the job.
+    The format is checked before anything is written. Over a Parquet snapshot
+    each summary scans only the columns it needs; a JSON snapshot cannot be
+    pruned, so it is read once into a small table of counts per (client, type,
+    priority), kept while the three summaries are rolled up from it. Each
+    summary goes to a single file; row-level outputs are written in parallel.
+    Any read or write error propagates and fails the job.
     """
     check_format(fmt)
     if log.isEmpty():
@@ -48,14 +49,15 @@ def run_export(spark: SparkSession, log: DataFrame, output_dir: str, fmt: str =
     snapshot_path = f"{output_dir}/tickets_with_assignment"
     write_output(routed, snapshot_path, fmt)
     snapshot = read_output(spark, snapshot_path, routed.schema, fmt)
-    counts = ops.client_counts(snapshot).persist()
+    counts = ops.client_counts(snapshot).persist() if fmt == "json" else None
     try:
         for name, df in ticket_reports(snapshot, counts).items():
             if name == "tickets_with_assignment":
                 continue
             write_output(df, f"{output_dir}/{name}", fmt, single_file=name in SUMMARIES)
     finally:
-        counts.unpersist()
+        if counts is not None:
+            counts.unpersist()
     return True
 
 
