@@ -228,3 +228,22 @@ def test_silence_alerts_over_batches_and_a_restart(spark, sf001, tmp):
         assert r.device_id in registered
         assert (r.silent_at - r.last_event_time).total_seconds() == 86_400
         assert r.active_since <= r.last_event_time and r.silent_at <= newest
+
+
+def test_published_batches_flow_through_the_resumable_stream(spark, tmp):
+    from tideline.operators.messages import generate_tickets
+    from tideline.sources.publish import publish_to_file_log
+
+    first = generate_tickets(spark, 300, seed=11)
+    second = generate_tickets(spark, 200, seed=12, start="2026-10-02T00:00:00")
+    expected = []
+    for batch in (first, second):
+        publish_to_file_log(spark, batch, f"{tmp}/log")
+        expected += [tuple(r) for r in ops.route_tickets(batch).collect()]
+        run_to_end(ticket_streams.start_file_sink(ticket_streams.routed_stream(read_log_stream(spark, f"{tmp}/log")),
+                                                  f"{tmp}/sink", f"{tmp}/cp", available_now=True))
+    schema = ops.route_tickets(first).schema
+    got = [tuple(r) for r in spark.read.schema(schema).parquet(f"{tmp}/sink").collect()]
+    assert compare_rows(got, expected) is None
+    offsets = read_log_files(spark, f"{tmp}/log").select("partition", "offset").distinct().count()
+    assert offsets == 500
