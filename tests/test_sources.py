@@ -10,7 +10,7 @@ from tideline.sources.log import exact_glob, read_log_files
 from tideline.sources.sinks import check_format, overwrite_partitions, read_split, write_split
 
 
-def test_exact_glob_matches_only_the_path(tmp_path):
+def test_exact_glob_matches_only_the_path():
     assert exact_glob("/lake/ticket_log.parquet") == "/lake/ticket_log.parque[t]"
     assert exact_glob("/lake/log/") == "/lake/lo[g]"
     assert exact_glob("/lake/part-*") == "/lake/part-*"
