@@ -36,11 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # a remote (Spark Connect) session has no SparkContext
-            root = None
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+        if root and not context_dir:
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # a remote (Spark Connect) session has no SparkContext
+        context_dir = None
+    root = root or context_dir
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
