@@ -182,7 +182,8 @@ class FanOut:
                     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
                     seen = (self.spark.read.schema(schema).option("basePath", self.lake)
                             .parquet(*[f"{self.lake}/event_date={d.isoformat()}" for d in dates])
-                            .where((F.col(BATCH_COLUMN) < F.lit(batch_id)) & (F.unix_micros("event_time") >= F.lit(mark)))
+                            .where((F.col(BATCH_COLUMN) < F.lit(batch_id))
+                                   & (F.col("event_time") >= F.timestamp_micros(F.lit(mark))))
                             .select("reading_id"))
                     fresh = fresh.join(seen, "reading_id", "left_anti")
             write_batch(metric_parts(fresh), f"{self.base}/metric_parts", batch_id)
