@@ -68,6 +68,8 @@ def test_export_launcher_writes_reports(sf001):
 
 
 FIELDS = ["ticket_id", "client_id", "created_at", "request", "request_type", "priority"]
+# Made-up payloads for the test: random ticket objects, repeated and wrong-case keys, and
+# deliberately malformed or non-object texts.
 json_values = st.one_of(
     st.none(),
     st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12),
