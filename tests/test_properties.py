@@ -119,3 +119,17 @@ def test_decoder_matches_python_json(spark, items):
     texts = [p if isinstance(p, str) else _render(p) for p in items]
     got = [tuple(r)[1:] for r in decode_tickets(make_log(spark, texts), keep=("offset",)).orderBy("offset").collect()]
     assert got == [_expected(p) for p in items]
+
+
+def test_stream_launcher_runs_once_and_resumes(spark, sf001):
+    import os
+
+    from tideline.jobs import main
+
+    out = tempfile.mkdtemp(prefix="tideline-cli-")
+    args = ["stream-resume", "--log", os.path.join(sf001, "ticket_log.parquet"), "--out", f"{out}/sink",
+            "--checkpoint", f"{out}/cp", "--once"]
+    assert main(args) == 0
+    assert main(args) == 0
+    log_rows = spark.read.parquet(os.path.join(sf001, "ticket_log.parquet")).count()
+    assert spark.read.parquet(f"{out}/sink").count() == log_rows

@@ -40,6 +40,8 @@ def main(argv=None) -> int:
     parser.add_argument("--trigger", default="30 seconds", help="micro-batch interval (streams)")
     parser.add_argument("--max-files", type=int, default=None, help="log files per micro-batch")
     parser.add_argument("--max-records", type=int, default=None, help="Kafka records per micro-batch")
+    parser.add_argument("--once", action="store_true",
+                        help="process what the log holds now, then stop (streams, for scheduled runs)")
     args = parser.parse_args(argv)
     if not args.log and not args.kafka:
         parser.error("give --log or --kafka")
@@ -53,17 +55,18 @@ def main(argv=None) -> int:
         return 0
 
     from tideline.streaming import tickets as streams
+    from tideline.streaming.common import run_to_end
 
     if not args.checkpoint:
         parser.error("streams need --checkpoint")
     log = _stream_log(spark, args)
     if args.job == "stream-tickets":
-        query = streams.start_file_sink(streams.urgent_stream(log), args.out, args.checkpoint, args.trigger)
+        query = streams.start_file_sink(streams.urgent_stream(log), args.out, args.checkpoint, args.trigger, args.once)
     elif args.job == "stream-resume":
-        query = streams.start_file_sink(streams.routed_stream(log), args.out, args.checkpoint, args.trigger)
+        query = streams.start_file_sink(streams.routed_stream(log), args.out, args.checkpoint, args.trigger, args.once)
     else:
-        query = streams.start_reports(log, args.out, args.checkpoint, args.trigger)
-    query.awaitTermination()
+        query = streams.start_reports(log, args.out, args.checkpoint, args.trigger, args.once)
+    run_to_end(query)
     return 0
 
 
