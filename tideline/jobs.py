@@ -27,23 +27,52 @@ def _stream_log(spark, args):
     return read_log_stream(spark, args.log, args.max_files)
 
 
+def _start_sensor_stream(spark, args, parser):
+    from tideline.sources.tables import read_readings_stream
+    from tideline.streaming import sensors
+
+    readings = read_readings_stream(spark, args.readings, args.max_files)
+    trigger = args.trigger
+    if args.job == "stream-lake":
+        return sensors.start_lake_archive(readings, args.out, args.checkpoint, trigger or "5 minutes", args.once)
+    if args.job == "stream-sensor-metrics":
+        return sensors.start_sensor_metrics(readings, args.out, args.checkpoint, processing_time=trigger or "1 minute",
+                                            available_now=args.once)
+    if not args.devices:
+        parser.error("alert streams need --devices")
+    devices = spark.read.parquet(args.devices)
+    if args.job == "stream-alerts":
+        return sensors.start_alerts(readings, devices, args.out, args.checkpoint, trigger or "30 seconds", args.once)
+    return sensors.start_silence_alerts(readings, devices, args.out, args.checkpoint,
+                                        processing_time=trigger or "1 minute", available_now=args.once)
+
+
 def main(argv=None) -> int:
     """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tideline.jobs")
-    parser.add_argument("job", choices=["export", "stream-tickets", "stream-resume", "stream-reports"])
+    parser.add_argument("job", choices=["export", "stream-tickets", "stream-resume", "stream-reports",
+                                        "stream-lake", "stream-sensor-metrics", "stream-alerts",
+                                        "stream-silence"])
     parser.add_argument("--log", help="file-backed log folder")
+    parser.add_argument("--readings", help="folder of arriving sensor reading files (sensor streams)")
+    parser.add_argument("--devices", help="device registry table (alert streams)")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; read the topic instead of files")
     parser.add_argument("--topic", default="client_tickets")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--format", default="parquet", help="parquet or json (export)")
     parser.add_argument("--checkpoint", help="checkpoint folder (streams)")
-    parser.add_argument("--trigger", default="30 seconds", help="micro-batch interval (streams)")
+    parser.add_argument("--trigger", default=None,
+                        help="micro-batch interval (streams; default 30 seconds for tickets, 5 minutes for the "
+                             "lake, 1 minute for metrics and silence alerts)")
     parser.add_argument("--max-files", type=int, default=None, help="log files per micro-batch")
     parser.add_argument("--max-records", type=int, default=None, help="Kafka records per micro-batch")
     parser.add_argument("--once", action="store_true",
                         help="process what the log holds now, then stop (streams, for scheduled runs)")
     args = parser.parse_args(argv)
-    if not args.log and not args.kafka:
+    sensor_job = args.job in ("stream-lake", "stream-sensor-metrics", "stream-alerts", "stream-silence")
+    if sensor_job and not args.readings:
+        parser.error("sensor streams need --readings")
+    if not sensor_job and not args.log and not args.kafka:
         parser.error("give --log or --kafka")
 
     spark = build_session(app_name=f"tideline-{args.job}")
@@ -59,7 +88,11 @@ def main(argv=None) -> int:
 
     if not args.checkpoint:
         parser.error("streams need --checkpoint")
+    if sensor_job:
+        run_to_end(_start_sensor_stream(spark, args, parser))
+        return 0
     log = _stream_log(spark, args)
+    args.trigger = args.trigger or "30 seconds"
     if args.job == "stream-tickets":
         query = streams.start_file_sink(streams.urgent_stream(log), args.out, args.checkpoint, args.trigger, args.once)
     elif args.job == "stream-resume":
