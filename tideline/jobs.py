@@ -1,10 +1,12 @@
-"""Launchers for spark-submit: the batch report export and the long-running streams.
+"""Launchers for spark-submit: the batch report export and the long-running ticket and sensor streams.
 
     spark-submit --py-files tideline.zip tideline/jobs.py export --log /lake/ticket_log --out /reports
     spark-submit --py-files tideline.zip tideline/jobs.py stream-tickets --log /lake/ticket_log \
         --out /urgent --checkpoint /chk/urgent
 
-The log is a file-backed log folder, or a Kafka topic with ``--kafka host:port``.
+The log is a file-backed log folder, or a Kafka topic with ``--kafka host:port``. Sensor
+streams read arriving reading files from ``--readings``; the alert streams also take the
+``--devices`` registry. ``--once`` processes what is there and stops.
 """
 
 from __future__ import annotations
