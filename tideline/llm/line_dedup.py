@@ -136,6 +136,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
     suspects = materialize(binary.mapInArrow(suspect, f"doc {dict(source.dtypes)['doc']}, key binary"), "repeated-lines")
     confirmed = suspects.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.bool_or(F.col("doc").isNull()).alias("no_id"))
     confirmed = confirmed.where((F.col("first") < F.col("last")) | F.col("first").isNotNull() & F.col("no_id")).select("key", "first")
+    # read back from a table, it is dealt out anew, and Spark can split the rows of a very common line
+    confirmed = materialize(confirmed, "confirmed-lines")
     drops = (suspects.join(confirmed, "key").where(~F.col("doc").eqNullSafe(F.col("first")))
              .groupBy("doc").agg(F.collect_set("key").alias("keys")))
 
