@@ -74,8 +74,9 @@ def in_blocks(rows: DataFrame, group: str, limit: int, weight: Column | None = N
     ``weight``) is one block; a row of a larger one goes to as many pairs as there are blocks.
     """
     load = F.count("*") / limit if weight is None else F.greatest(F.count("*") / limit, F.sum(weight) / weight_limit)
-    blocks = rows.groupBy(group).agg(F.count("*").alias("members"), F.ceil(load).cast("int").alias("blocks")).where("members > 1")
-    dealt = rows.join(blocks.drop("members"), group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    blocks = rows.groupBy(group).agg(F.count("*").alias("members"), F.ceil(load).cast("int").alias("blocks")).where("members > 1").drop("members")
+    blocks = materialize(blocks, "blocks")  # dealt out anew, so that Spark can split a large group
+    dealt = rows.join(blocks, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
     return dealt.withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).withColumn("side", side).drop("blocks", "own", "other")
@@ -125,7 +126,7 @@ def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int
     done = None
     for level in range(depth):
         split = materialize(split, "paths")
-        counts = split.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
+        counts = materialize(split.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
         last = level == depth - 1
         ready = counts if last else counts.where(F.col("members") <= bucket_size)
         leaves = split.join(ready, "node").select("node", "id")
@@ -261,6 +262,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs
     counted = links.groupBy("id").agg(F.sum("links").alias("links")).join(chains, "id")
     classes = first.join(counted, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))
+    classes = materialize(classes, "class-links")
     return members.join(classes, "set_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),

@@ -88,6 +88,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     large = F.octet_length("payload") >= min_revisit_bytes
     firsts = source.where(large).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     firsts = firsts.where(F.col("first").isNotNull() & (F.col("n") > 1)).select("digest", "first")
+    firsts = materialize(firsts, "repeated-payloads")  # dealt out anew, so that Spark can split a very common payload
     refers = F.when(large & ~F.col("id").eqNullSafe(F.col("first")), F.col("first")).cast("string")
     rows = source.join(firsts, "digest", "left").select(F.col("id").cast("string").alias("id"), "uri", "payload", refers.alias("refers_to"))
 
