@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from tideline.session import work_dir
 
+ROWS_AT_ONCE = 1000
+
 
 def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written as Parquet in the shared checkpoint folder and read back, so that later steps start there."""
@@ -29,20 +31,26 @@ def widened(schema: T.StructType, **added: str) -> T.StructType:
     return T.StructType([*schema.fields, *T._parse_datatype_string(", ".join(f"{k} {v}" for k, v in added.items())).fields])
 
 
-def append_columns(df: DataFrame, make: Callable[[pa.StructArray], list], **outputs: str) -> DataFrame:
-    """``df`` with columns that ``make`` computes from Arrow batches of its rows.
+def append_columns(df: DataFrame, make: Callable[[pa.StructArray], list], without: tuple[str, ...] = (), **outputs: str) -> DataFrame:
+    """``df`` with columns that ``make`` computes from Arrow arrays of its rows, ``ROWS_AT_ONCE`` at most.
 
-    ``outputs`` names the new columns with their types; they replace columns of those names. The rows
-    travel as one struct, so no column of the caller can clash with a name used here.
+    ``outputs`` names the new columns with their types; they replace columns of those names, and columns in
+    ``without`` are dropped. The rows travel as one struct, so no column of the caller can clash with a
+    name used here.
     """
     rows = df.select(F.struct(*[column(c) for c in df.columns]).alias("row"))
+    kept = [c for c in df.columns if c not in outputs and c not in without]
+    fields = [rows.schema["row"].dataType[c] for c in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *make(batch.column(0))], ["row", *outputs])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.column(0).slice(start, ROWS_AT_ONCE)
+                row = pa.StructArray.from_arrays([part.field(c) for c in kept], fields=[part.type.field(c) for c in kept])
+                yield pa.RecordBatch.from_arrays([row, *make(part)], ["row", *outputs])
 
-    out = rows.mapInArrow(run, widened(rows.schema, **outputs))
-    return out.select(*[F.col("row").getField(c).alias(c) for c in df.columns if c not in outputs], *outputs)
+    out = rows.mapInArrow(run, widened(T.StructType([T.StructField("row", T.StructType(fields))]), **outputs))
+    return out.select(*[F.col("row").getField(c).alias(c) for c in kept], *outputs)
 
 
 def grouped_batches(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import append_columns, column
+from tideline.llm.common import ROWS_AT_ONCE, append_columns, column
 
 SECTION = re.compile(r"(?<=\n\n)(?=[^\n])")
 PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
@@ -81,7 +81,7 @@ def differing_paragraphs(one: str, other: str) -> list[int]:
 
 
 def fingerprint_texts(docs: DataFrame, **columns: str) -> DataFrame:
-    """``docs`` with the fingerprints of whole texts: ``fingerprint_texts(docs, fingerprint="text")``.
+    """``docs`` with the fingerprints of whole texts in place of these: ``fingerprint_texts(docs, fingerprint="text")``.
 
     NULL counts as the empty text. Repeated rows stay.
     """
@@ -90,7 +90,7 @@ def fingerprint_texts(docs: DataFrame, **columns: str) -> DataFrame:
         return [pa.array([fingerprint(text or "") for text in rows.field(c).to_pylist()], pa.string())
                 for c in columns.values()]
 
-    return append_columns(docs, build, **dict.fromkeys(columns, "string"))
+    return append_columns(docs, build, tuple(columns.values()), **dict.fromkeys(columns, "string"))
 
 
 def compare_fingerprints(docs: DataFrame, **columns: tuple[str, str]) -> DataFrame:
@@ -137,12 +137,17 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
         F.col("place.slice").alias("slice"), F.col("place.guest").alias("guest"), "order_id", "no_id", "text")
     dealt = dealt.repartition(slices, "slice").sortWithinPartitions("slice", "guest", "order_id", F.xxhash64("text"))
 
+    def pairs(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = {"doc_id": pa.int64(), "text": pa.string(), "next_text": pa.string()}
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], list(kinds))
+
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         done = None
         for batch in batches:
             out = []
-            for slice_, guest, order_id, no_id, text in zip(*[c.to_pylist() for c in batch.columns]):
+            for slice_, guest, order_id, no_id, text in zip(*batch.columns):
+                slice_, guest, order_id, no_id, text = slice_.as_py(), guest.as_py(), order_id.as_py(), no_id.as_py(), text.as_py()
                 if slice_ == done:
                     continue
                 if held:
@@ -150,8 +155,9 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                 held = (order_id, no_id, text)
                 if guest:
                     held, done = None, slice_
-            columns = zip(*out) if out else [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))],
-                                             ["doc_id", "text", "next_text"])
+                if len(out) == ROWS_AT_ONCE:
+                    yield pairs(out)
+                    out = []
+            yield pairs(out)
 
     return dealt.mapInArrow(follow, "doc_id long, text string, next_text string")
