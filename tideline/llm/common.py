@@ -31,8 +31,17 @@ def widened(schema: T.StructType, **added: str) -> T.StructType:
     return T.StructType([*schema.fields, *T._parse_datatype_string(", ".join(f"{k} {v}" for k, v in added.items())).fields])
 
 
+def map_texts(df: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches of ``ROWS_AT_ONCE`` rows, as texts may be long.
+
+    Spark reads the size of batches when the plan runs, so the setting stays for the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    return df.mapInArrow(function, schema)
+
+
 def append_columns(df: DataFrame, make: Callable[[pa.StructArray], list], without: tuple[str, ...] = (), **outputs: str) -> DataFrame:
-    """``df`` with columns that ``make`` computes from Arrow arrays of its rows, ``ROWS_AT_ONCE`` at most.
+    """``df`` with columns that ``make`` computes from Arrow arrays of its rows.
 
     ``outputs`` names the new columns with their types; they replace columns of those names, and columns in
     ``without`` are dropped. The rows travel as one struct, so no column of the caller can clash with a
@@ -44,12 +53,11 @@ def append_columns(df: DataFrame, make: Callable[[pa.StructArray], list], withou
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.column(0).slice(start, ROWS_AT_ONCE)
-                row = pa.StructArray.from_arrays([part.field(c) for c in kept], fields=[part.type.field(c) for c in kept])
-                yield pa.RecordBatch.from_arrays([row, *make(part)], ["row", *outputs])
+            whole = batch.column(0)
+            row = pa.StructArray.from_arrays([whole.field(c) for c in kept], fields=[whole.type.field(c) for c in kept])
+            yield pa.RecordBatch.from_arrays([row, *make(whole)], ["row", *outputs])
 
-    out = rows.mapInArrow(run, widened(T.StructType([T.StructField("row", T.StructType(fields))]), **outputs))
+    out = map_texts(rows, run, widened(T.StructType([T.StructField("row", T.StructType(fields))]), **outputs))
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], *outputs)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import ROWS_AT_ONCE, append_columns, column
+from tideline.llm.common import append_columns, column, map_texts
 
 SECTION = re.compile(r"(?<=\n\n)(?=[^\n])")
 PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
@@ -146,8 +146,7 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
         done = None
         for batch in batches:
             out = []
-            for slice_, guest, order_id, no_id, text in zip(*batch.columns):
-                slice_, guest, order_id, no_id, text = slice_.as_py(), guest.as_py(), order_id.as_py(), no_id.as_py(), text.as_py()
+            for slice_, guest, order_id, no_id, text in zip(*[c.to_pylist() for c in batch.columns]):
                 if slice_ == done:
                     continue
                 if held:
@@ -155,9 +154,6 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
                 held = (order_id, no_id, text)
                 if guest:
                     held, done = None, slice_
-                if len(out) == ROWS_AT_ONCE:
-                    yield pairs(out)
-                    out = []
             yield pairs(out)
 
-    return dealt.mapInArrow(follow, "doc_id long, text string, next_text string")
+    return map_texts(dealt, follow, "doc_id long, text string, next_text string")

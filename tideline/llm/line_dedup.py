@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import append_columns, column, grouped_batches, materialize
+from tideline.llm.common import append_columns, column, map_texts, materialize
 
 BLANKS = b" \t\n\x0b\x0c\r"
 SLICE = 1 << 16  # bytes of a filter that travel as one row
@@ -95,7 +95,7 @@ def repeated_filter(docs: DataFrame, min_chars: int, bits: int) -> np.ndarray:
                 once = once | a
         yield from done()
 
-    slices = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(fill, "slice int, once binary, twice binary")
+    slices = map_texts(docs.select(F.col("text").cast("binary").alias("text")), fill, "slice int, once binary, twice binary")
     merged = slices.repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, "slice int, twice binary")
     whole = np.zeros(bits // 8, dtype=np.uint8)
     for row in merged.collect():  # as large as one filter, whatever the input
@@ -133,7 +133,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
                                                   pa.array([keys[i] for i in found], pa.binary())], ["doc", "key"])
 
     binary = source.withColumn("text", F.col("text").cast("binary"))
-    suspects = materialize(binary.mapInArrow(suspect, f"doc {dict(source.dtypes)['doc']}, key binary"), "repeated-lines")
+    suspects = materialize(map_texts(binary, suspect, f"doc {dict(source.dtypes)['doc']}, key binary"), "repeated-lines")
     confirmed = suspects.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.bool_or(F.col("doc").isNull()).alias("no_id"))
     confirmed = confirmed.where((F.col("first") < F.col("last")) | F.col("first").isNotNull() & F.col("no_id")).select("key", "first")
     # read back from a table, it is dealt out anew, and Spark can split the rows of a very common line

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.bpe import encode
-from tideline.llm.common import column, materialize
+from tideline.llm.common import column, map_texts, materialize
 
-PIECES = ("doc_id long, piece int, start long, length long, token_ids binary, task int, rank_in_task long")
+PIECES = "doc_id long, piece int, start long, length long, token_ids binary, task int, rank_in_task long"
 RUNS = "run_length long, first_rank long, last_rank long, first_sequence long, run_offset long"
 
 
@@ -47,7 +47,8 @@ def cut_into_pieces(docs: DataFrame, rank_file: str, end_id: int, capacity: int,
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.select(column(id_column).cast("long").alias("doc_id"), column(text_column).alias("text")).mapInArrow(cut, PIECES)
+    source = docs.select(column(id_column).cast("long").alias("doc_id"), column(text_column).alias("text"))
+    return map_texts(source, cut, PIECES)
 
 
 def plan_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import append_columns, column, materialize
+from tideline.llm.common import append_columns, column, map_texts, materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     totals = {r["toxic"]: float(r["n"]) for r in rows.groupBy((F.col("toxic") > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
     if not totals.get(True) or not totals.get(False):
         return Model()
-    counted = rows.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
+    counted = map_texts(rows, count, "entry string, clean long, toxic long").groupBy("entry").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     expected = (F.col("a") + F.col("b")) * totals[True] / sum(totals.values())
     part = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
     ratio = 2 * (part(F.col("a"), expected) + part(F.col("b"), F.col("a") + F.col("b") - expected))

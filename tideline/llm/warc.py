@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.common import column, materialize
+from tideline.llm.common import column, map_texts, materialize
 from tideline.session import work_dir
 
 MAGIC = b"\x1f\x8b\x08"
@@ -106,7 +106,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([size], pa.int64())], ["path", "size"])
 
-    return materialize(rows.mapInArrow(write, "path string, size long"), "archive-list")
+    return materialize(map_texts(rows, write, "path string, size long"), "archive-list")
 
 
 def read_members(stream, start: int, end: int) -> Iterator[bytes]:
