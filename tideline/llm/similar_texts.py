@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import column, grouped_batches, materialize
+from tideline.llm.common import column, grouped_batches, map_texts, materialize
 from tideline.llm.components import connected_components
 
 WORD = re.compile(r"\w+")
@@ -66,20 +66,42 @@ def _parts(near: np.ndarray) -> np.ndarray:
     return roots
 
 
-def in_blocks(rows: DataFrame, group: str, limit: int, weight: Column | None = None, weight_limit: int = 1) -> DataFrame:
-    """``rows`` dealt to pairs of blocks, so that any two rows of a group meet and none holds a large group.
+def with_blocks(rows: DataFrame, group: str, limit: int, weight: Column | None = None, weight_limit: int = 1) -> DataFrame:
+    """``rows`` of groups with more than one row, with ``blocks``: into how many a group is cut.
 
-    Adds ``pair``, a number for each group and pair of its blocks, and ``side``: which of the two a row
-    belongs to, or 2 where a block meets itself. A group of at most ``limit`` rows (and ``weight_limit`` of
-    ``weight``) is one block; a row of a larger one goes to as many pairs as there are blocks.
+    A block has about ``limit`` rows, and ``weight_limit`` of ``weight``, at most.
     """
     load = F.count("*") / limit if weight is None else F.greatest(F.count("*") / limit, F.sum(weight) / weight_limit)
     blocks = rows.groupBy(group).agg(F.count("*").alias("members"), F.ceil(load).cast("int").alias("blocks")).where("members > 1").drop("members")
-    blocks = materialize(blocks, "blocks")  # dealt out anew, so that Spark can split a large group
-    dealt = rows.join(blocks, group).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # dealt out anew, so that Spark can split a large group
+    return rows.join(materialize(blocks, "blocks"), group)
+
+
+def in_pairs(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` dealt to pairs of blocks, sorted by ``pair`` and ``id``, so that any two rows of a group meet.
+
+    ``pair`` numbers a group's pairs of blocks, and ``side`` tells to which of the two a row belongs; it is 2
+    where a block meets itself. A row goes to as many pairs as its group has blocks.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     side = F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int"))
-    return dealt.withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).withColumn("side", side).drop("blocks", "own", "other")
+    dealt = dealt.withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).withColumn("side", side)
+    return dealt.drop(group, "blocks", "own", "other").repartition("pair").sortWithinPartitions("pair", "id")
+
+
+def held_by(rows: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """``rows`` without most of those whose ``id`` isn't in ``ids``, found before anything is shuffled.
+
+    The ids are kept as ``bits`` bits, one for the hash of each, which is the most that is broadcast; a few other rows may pass.
+    """
+    spot = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
+    held = ids.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("held"))
+    place = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("held", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("bucket", F.bitmap_bucket_number(spot)).join(F.broadcast(held), "bucket")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "held")
 
 
 def _compare(table: pa.Table, near_rows) -> tuple[np.ndarray, np.ndarray] | None:
@@ -104,7 +126,7 @@ def describe_texts(docs: DataFrame, width: int, id_column: str, text_column: str
                  pa.array([sketch(s) for s in sets], pa.list_(pa.int32()))], ["doc_id", "set_key", "size", "sketch"])
 
     rows = docs.select(column(id_column).cast("long").alias("doc_id"), column(text_column).alias("text"))
-    return rows.where("doc_id is not null").mapInArrow(describe, SETS)
+    return map_texts(rows.where("doc_id is not null"), describe, SETS)
 
 
 def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int, depth: int) -> DataFrame:
@@ -144,8 +166,8 @@ def candidate_groups(sets: DataFrame, similarity: float, runs: int, bucket_size:
     Within a bucket, sets are linked whose sketches agree in ``similarity - margin`` of their coordinates.
     """
     enough = math.ceil((similarity - margin) * COORDINATES)
-    members = chosen_paths(sets, similarity, runs, bucket_size, depth).join(sets.select("id", "sketch"), "id")
-    dealt = in_blocks(members, "node", 4 * bucket_size)
+    members = with_blocks(chosen_paths(sets, similarity, runs, bucket_size, depth), "node", 4 * bucket_size)
+    dealt = in_pairs(members.join(sets.select("id", "sketch"), "id"), "node")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
@@ -164,7 +186,6 @@ def candidate_groups(sets: DataFrame, similarity: float, runs: int, bucket_size:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
-    dealt = dealt.select("pair", "side", "id", "sketch").repartition("pair").sortWithinPartitions("pair")
     return connected_components(dealt.mapInArrow(link, "a long, b long"))
 
 
@@ -191,8 +212,8 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def exact_links(texts: DataFrame, similarity: float, width: int, block: int = 1024, block_shingles: int = 1 << 20) -> DataFrame:
-    """``LINKS`` from ``component, id, copies, set_key, text``: all links within each component, by their exact similarity.
+def exact_links(texts: DataFrame, similarity: float, width: int) -> DataFrame:
+    """``LINKS`` from ``component, blocks, id, copies, set_key, text``: all links within each component, by their exact similarity.
 
     A row for each text and pair of blocks that it was compared in: ``links`` counts the similar texts there with
     their copies, and ``root`` is one that it is linked to, directly or by way of others.
@@ -202,8 +223,8 @@ def exact_links(texts: DataFrame, similarity: float, width: int, block: int = 10
         for batch in batches:
             sets = [shingles(text, width) for text in batch.column("text").to_pylist()]
             cut_batch = pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("component", "id", "copies")], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["component", "id", "copies", "size", "hashes"])
+                [*[batch.column(c) for c in ("component", "id", "copies", "blocks")], pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["component", "id", "copies", "blocks", "hashes"])
             # of rows that share an id, only those with the text that stands for it
             yield cut_batch.filter(pa.array([set_key(s) == key for s, key in zip(sets, batch.column("set_key").to_pylist())], pa.bool_()))
 
@@ -225,10 +246,9 @@ def exact_links(texts: DataFrame, similarity: float, width: int, block: int = 10
                 roots = ids[_parts(linked)]
                 yield pa.RecordBatch.from_arrays([pa.array(x[some], pa.int64()) for x in (ids, roots, counts)], ["id", "root", "links"])
 
-    sets = texts.select("component", "id", "copies", "set_key", "text").mapInArrow(cut, "component long, id long, copies long, size long, hashes binary")
-    dealt = in_blocks(materialize(sets, "shingles"), "component", block, F.col("size"), block_shingles)
-    dealt = dealt.select("pair", "side", "id", "copies", "hashes").repartition("pair").sortWithinPartitions("pair")
-    return dealt.mapInArrow(link, LINKS)
+    sets = map_texts(texts.select("component", "id", "copies", "blocks", "set_key", "text"), cut,
+                     "component long, id long, copies long, blocks int, hashes binary")
+    return in_pairs(sets, "component").mapInArrow(link, LINKS)
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs: int = 12, bucket_size: int = 256, depth: int = 4,
@@ -250,13 +270,15 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs
     described = materialize(describe_texts(docs, width, id_column, text_column), "sets")
     members = described.groupBy("doc_id").agg(F.min("set_key").alias("set_key"), F.max("size").alias("size"))
     filled = described.where("size > 0")
-    first = members.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    first = members.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.max("size").alias("size"))
     first = materialize(first, "classes")
     same = [filled["doc_id"] == first["id"], filled["set_key"] == first["set_key"]]
     sets = materialize(filled.join(first, same).select("id", "copies", "sketch").dropDuplicates(["id"]), "class-sketches")
     groups = candidate_groups(sets, similarity, runs, bucket_size, depth, margin)
     texts = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
-    texts = texts.join(groups, "id").join(first, "id")
+    groups = materialize(groups.join(first, "id"), "candidates")
+    groups = with_blocks(groups, "component", 1024, F.col("size"), 1 << 20)
+    texts = held_by(texts, groups).join(groups, "id")
     links = materialize(exact_links(texts, similarity, width), "links-found")
     chains = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("id").agg(F.sum("links").alias("links")).join(chains, "id")
