@@ -55,7 +55,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
     """Licence notices in each whole text, one row for each row of ``docs``.
 
     Returns ``doc_id, n_words, spans``; ``spans`` is an array of ``label, exact, start, end, score``:
-    the first word and the one behind the last, from 0, and the share of the notice that is there. It
+    the first word that matches and the one behind the last, from 0, and the share of the notice that is there. It
     is empty where nothing is found. NULL counts as the empty text; rows that repeat an id and text get
     the same result.
 
