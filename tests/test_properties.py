@@ -65,10 +65,14 @@ json_values = st.one_of(
     st.lists(st.integers(min_value=0, max_value=9), max_size=3),
     st.dictionaries(st.sampled_from(["a", "b"]), st.integers(min_value=0, max_value=9), max_size=2),
 )
+NOT_ONE_OBJECT = [
+    '{"ticket_id":"a"} trailing', '{"ticket_id":"a"}{"ticket_id":"b"}', '{"ticket_id":"a"},{"ticket_id":"b"}', '{"ticket_id":"a"}]',
+    '{"ticket_id":"a"}],[{"ticket_id":"b"}', '{"ticket_id":"a"}}', '{"ticket_id":NaN}', '{"ticket_id":Infinity}', '{"ticket_id":"a"},', ',{"ticket_id":"a"}',
+]
 payloads = st.lists(
     st.one_of(
         st.lists(st.tuples(st.sampled_from(FIELDS + ["extra", "Priority"]), json_values), max_size=8),
-        st.sampled_from(["", "not json", "[1, 2]", '{"ticket_id": "x"', "null", "7"]),
+        st.sampled_from(["", "not json", "[1, 2]", '{"ticket_id": "x"', "null", "7", *NOT_ONE_OBJECT]),
     ),
     min_size=1, max_size=20)
 
@@ -108,3 +112,15 @@ def test_decoder_matches_python_json(spark, items):
     got = [tuple(r)[1:] for r in decode_tickets(make_log(spark, texts), keep=("offset",)).orderBy("offset").collect()]
     assert got == [_expected(p) for p in items]
 
+
+
+def test_decode_conform_and_quarantine_agree_on_malformed_payloads(spark):
+    from tests.test_tickets_edge import make_log
+    from tideline.operators.quality import conform_tickets, quarantine_tickets
+    from tideline.operators.tickets import decode_tickets
+
+    log = make_log(spark, NOT_ONE_OBJECT)
+    assert all(tuple(r) == (None,) * 6 for r in decode_tickets(log, keep=()).collect())
+    assert conform_tickets(log, "2026-10-01T00:00:00", required=["ticket_id"]).count() == 0
+    assert {r.reason for r in quarantine_tickets(log, required=["ticket_id"]).collect()} == {"not_json"}
+    assert quarantine_tickets(log).count() == len(NOT_ONE_OBJECT)

@@ -187,7 +187,7 @@ def test_stream_dedupe_drops_resends_within_delay(spark, tmp):
     stream = ticket_streams.dedupe_stream(read_log_stream(spark, f"{tmp}/log/*"), "1 hour")
     run_to_end(ticket_streams.start_file_sink(stream, f"{tmp}/sink", f"{tmp}/cp", available_now=True))
     ids = sorted(str(r.ticket_id) for r in spark.read.schema(stream.schema).parquet(f"{tmp}/sink").collect())
-    assert ids.count("a") >= 1 and ids.count("b") == 1 and ids.count("None") == 1 and ids.count("c") == 1
+    assert ids.count("a") in (1, 2) and ids.count("b") == 1 and ids.count("None") == 1 and ids.count("c") == 1
 
 
 def test_fan_out_counts_a_resend_in_a_later_batch_once(spark, tmp):

@@ -22,11 +22,12 @@ from tideline.schema import (
     URGENT_PRIORITIES,
 )
 
-# JSON options: a payload must be strict JSON (no single-quoted strings).
-JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# JSON options: a payload must be strict JSON (no single-quoted strings, no NaN or Infinity).
+JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The ticket schema plus a field that receives the text of a payload that fails to parse.
-CHECKED_TICKET_SCHEMA = T.StructType(TICKET_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+# Put behind a payload before parsing: it is only found in second place if the payload was one whole JSON value.
+END_MARK = "_end_of_payload"
+MARKED_TICKETS_SCHEMA = T.ArrayType(T.StructType(TICKET_SCHEMA.fields + [T.StructField(END_MARK, T.StringType(), True)]))
 
 # created_at as documented: date, 'T', time, optional 1-6 fraction digits,
 # optional UTC designator. "\z" anchors at the true end of the text.
@@ -44,30 +45,36 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
-def parse_ticket(value: Column | str = "value") -> Column:
-    """Parse a payload into the six-field ticket struct with the fixed schema.
+def _parsed(value: Column | str) -> tuple[Column, Column]:
+    """The ticket of a payload, and whether the payload is exactly one JSON object (NULL counts as no).
 
-    Absent keys and JSON nulls give NULL, numbers and nested values keep their
-    JSON text, the last of repeated keys wins, and anything that is not one JSON
-    object gives a struct of NULLs.
+    The JSON reader stops at the end of the first value, so trailing text and joined objects would go
+    unseen. Between an opening bracket and an end mark they break the list or change its length.
     """
-    return F.from_json(payload_text(value), TICKET_SCHEMA, JSON_READ_OPTIONS)
+    listed = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARK}":1}}]'))
+    found = F.from_json(listed, MARKED_TICKETS_SCHEMA, JSON_READ_OPTIONS)
+    whole = (F.size(found) == 2) & F.get(found, F.lit(1)).getField(END_MARK).isNotNull()
+    ticket = F.get(found, F.lit(0))
+    return ticket, whole & ticket.isNotNull()
+
 
+def parse_ticket(value: Column | str = "value") -> Column:
+    """Parse a payload into a ticket struct with the six fields of the fixed schema.
 
-def parse_ticket_checked(value: Column | str = "value") -> Column:
-    """Like :func:`parse_ticket`, plus ``_corrupt_record`` holding the text of a malformed payload."""
-    return F.from_json(payload_text(value), CHECKED_TICKET_SCHEMA,
-                       {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
+    Absent keys and JSON nulls give NULL, numbers and nested values keep their
+    JSON text, the last of repeated keys wins, and anything that is not exactly one
+    JSON object gives NULL: truncated or trailing text, several objects, NaN.
+    """
+    ticket, whole = _parsed(value)
+    return F.when(whole, ticket)
 
 
 def is_json_object(value: Column | str = "value") -> Column:
-    """True when the payload parses as one JSON object, else false (never NULL).
+    """True when the payload is exactly one JSON object, else false (never NULL).
 
     NULL, empty, malformed and truncated text, arrays and scalars are not objects.
     """
-    text = payload_text(value)
-    parsed = parse_ticket_checked(value)
-    return F.coalesce(parsed.getField("_corrupt_record").isNull() & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(_parsed(value)[1], F.lit(False))
 
 
 def missing_keys(value: Column | str, required: Sequence[str]) -> Column:

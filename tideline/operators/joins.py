@@ -1,23 +1,14 @@
-"""Joins against dimension tables whose size is checked before they are broadcast."""
+"""Joins against dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is copied to every task instead of shuffling the fact side.
-DEFAULT_BROADCAST_ROWS = 200_000
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``fact`` to a dimension that holds only the columns it needs.
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting the dimension only when it is proven small.
-
-    The dimension's rows are counted first (a cheap action on a small table). Up
-    to ``max_broadcast_rows`` it is broadcast, so the fact side is neither
-    shuffled nor sensitive to skewed keys; beyond that the planner's own join
-    choice (sort-merge with adaptive skew splitting) applies.
+    The planner decides by bytes, at run time too, whether the dimension is small enough to go to
+    every task; otherwise it joins by key and splits skewed keys.
     """
-    if dim.count() <= max_broadcast_rows:
-        dim = F.broadcast(dim)
     return fact.join(dim, on, how)

@@ -228,20 +228,21 @@ def approx_unique_clients(tickets: DataFrame, lg_config_k: int = 14) -> DataFram
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_config_k)).alias("unique_clients_est")))
 
 
-def approx_top_clients(tickets: DataFrame, support: float = 0.01, max_items_tracked: int = 10_000) -> DataFrame:
+def approx_top_clients(tickets: DataFrame, support: float = 0.01) -> DataFrame:
     """Clients with at least ``support`` of all tickets that name a client, with estimated counts.
 
     One global aggregate builds, per task, a frequent-items sketch
-    (``approx_top_k``, mergeable, error about 3.5 / ``max_items_tracked`` of
-    the total) beside the total N; only the merged sketch's top 2.5/support
+    (``approx_top_k``, mergeable, sized so that its error stays below a quarter of
+    the support) beside the total N; only the merged sketch's top 2.5/support
     entries leave it. A client is reported when its estimate reaches 0.75 x
     support x N: every client at or above the support is then reported, none
     below half of it, and no per-client table is ever shuffled.
     """
     k = int(math.ceil(2.5 / support))
+    tracked = int(math.ceil(4 * 3.5 / support))  # the error is about 3.5 / tracked of the total
     sketch = (tickets.where(F.col("client_id").isNotNull())
               .agg(F.count(F.lit(1)).alias("_n"),
-                   F.expr(f"approx_top_k(client_id, {k}, {max(max_items_tracked, k)})").alias("_top")))
+                   F.expr(f"approx_top_k(client_id, {k}, {tracked})").alias("_top")))
     entries = sketch.select("_n", F.explode("_top").alias("_e"))
     return (entries.where(F.col("_e.count") >= F.col("_n") * F.lit(0.75 * support))
             .select(F.col("_e.item").alias("client_id"), F.col("_e.count").cast("bigint").alias("est_tickets")))
