@@ -21,7 +21,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 COORDINATES = 64
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, size=(2, COORDINATES), dtype=np.uint64)
 FACTORS, SHIFTS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
-SETS = "doc_id long, set_key binary, size long, sketch array<int>"
+SETS = "doc_id long, set_key binary, size long, sketch array<int>, brief binary"
 LINKS = "id long, root long, links long"
 
 
@@ -52,6 +52,11 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def brief(values: np.ndarray) -> bytes:
+    """A byte of each coordinate of a sketch: equal where the coordinates are, and by chance in one of 256 others."""
+    return values.astype(np.uint8).tobytes()
+
+
 def _parts(near: np.ndarray) -> np.ndarray:
     """The first member of each row's component, from a symmetric matrix of who is near whom."""
     roots = np.full(len(near), -1)
@@ -115,15 +120,16 @@ def _compare(table: pa.Table, near_rows) -> tuple[np.ndarray, np.ndarray] | None
 
 
 def describe_texts(docs: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """``SETS``: for each row with an id, a key of its set of word sequences, the set's size and its sketch."""
+    """``SETS``: for each row with an id, a key of its set of word sequences, the set's size and its sketch, whole and brief."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, width) for text in batch.column("text").to_pylist()]
-            keys = [set_key(s) for s in sets]
+            keys, sketches = [set_key(s) for s in sets], [sketch(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([sketch(s) for s in sets], pa.list_(pa.int32()))], ["doc_id", "set_key", "size", "sketch"])
+                 pa.array(sketches, pa.list_(pa.int32())), pa.array(map(brief, sketches), pa.binary())],
+                ["doc_id", "set_key", "size", "sketch", "brief"])
 
     rows = docs.select(column(id_column).cast("long").alias("doc_id"), column(text_column).alias("text"))
     return map_texts(rows.where("doc_id is not null"), describe, SETS)
@@ -163,16 +169,17 @@ def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int
 def candidate_groups(sets: DataFrame, similarity: float, runs: int, bucket_size: int, depth: int, margin: float) -> DataFrame:
     """``id, component``: sets whose sketches link them, directly or by way of others.
 
-    Within a bucket, sets are linked whose sketches agree in ``similarity - margin`` of their coordinates.
+    Within a bucket, sets are linked whose sketches agree in ``similarity - margin`` of their coordinates. A set
+    comes to many buckets, so only the brief form of its sketch goes there.
     """
     enough = math.ceil((similarity - margin) * COORDINATES)
     members = with_blocks(chosen_paths(sets, similarity, runs, bucket_size, depth), "node", 4 * bucket_size)
-    dealt = in_pairs(members.join(sets.select("id", "sketch"), "id"), "node")
+    dealt = in_pairs(members.join(sets.select("id", "brief"), "id"), "node")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
         for table in grouped_batches(batches, "pair"):
-            values = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+            values = np.frombuffer(b"".join(table.column("brief").to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
             if len(values) == 2:
                 if (values[0] == values[1]).sum() >= enough:
                     found.add(tuple(table.column("id").to_pylist()))
@@ -273,7 +280,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs
     first = members.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.max("size").alias("size"))
     first = materialize(first, "classes")
     same = [filled["doc_id"] == first["id"], filled["set_key"] == first["set_key"]]
-    sets = materialize(filled.join(first, same).select("id", "copies", "sketch").dropDuplicates(["id"]), "class-sketches")
+    sets = materialize(filled.join(first, same).select("id", "copies", "sketch", "brief").dropDuplicates(["id"]), "class-sketches")
     groups = candidate_groups(sets, similarity, runs, bucket_size, depth, margin)
     texts = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     groups = materialize(groups.join(first, "id"), "candidates")
