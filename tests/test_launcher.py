@@ -36,8 +36,9 @@ def test_sensor_stream_launchers(spark, sf001):
     out = tempfile.mkdtemp(prefix="tideline-cli-")
     readings = os.path.join(sf001, "sensor_readings.parquet")
     devices = os.path.join(sf001, "devices.parquet")
-    for job in ("stream-lake", "stream-sensor-metrics", "stream-alerts", "stream-silence"):
+    for job in ("stream-lake", "stream-sensor-metrics", "stream-fan-out", "stream-alerts", "stream-silence"):
         assert main([job, "--readings", readings, "--devices", devices, "--out", f"{out}/{job}",
                      "--checkpoint", f"{out}/cp-{job}", "--once"]) == 0
     assert spark.read.parquet(f"{out}/stream-lake").count() == spark.read.parquet(readings).count()
     assert spark.read.parquet(f"{out}/stream-alerts").count() > 0
+    assert spark.read.parquet(f"{out}/stream-fan-out/lake").count() == spark.read.parquet(readings).count()

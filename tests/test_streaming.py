@@ -116,16 +116,73 @@ def test_hourly_volume_stays_within_watermark_bounds(spark, sf001, tmp):
     assert {(r.hour_start, r.request_type): r.tickets for r in snap.collect()} == got
 
 
-def test_sensor_metrics_stream_matches_rebuild(spark, sf001, tmp):
+def test_sensor_metrics_miss_late_readings_only(spark, sf001, tmp):
     src = os.path.join(sf001, "sensor_readings.parquet")
-    split_table(src, f"{tmp}/in", "received_at", 4)
-    run_to_end(sensor_streams.start_sensor_metrics(read_readings_stream(spark, f"{tmp}/in", 1), f"{tmp}/fact",
-                                                   f"{tmp}/cp", available_now=True))
-    got = {(r.window_start, r.device_id, r.metric): tuple(r) for r in sensor_streams.read_sensor_metrics(spark, f"{tmp}/fact").collect()}
-    batch = sensor_ops.iot_metrics(sensor_ops.dedupe_readings(spark.read.parquet(src)))
-    exact = {(r.window_start, r.device_id, r.metric): tuple(r) for r in batch.collect()}
-    same = sum(1 for k, v in exact.items() if compare_rows([got.get(k, ())], [v]) is None)
-    assert same >= 0.95 * len(exact)
+    files = split_table(src, f"{tmp}/in", "received_at", 4, take=[0, 1])
+    fact = sensor_streams.MetricsFact(spark, f"{tmp}/out")
+    for take in ([], [2, 3]):  # stopped after two batches, then started again
+        split_table(src, f"{tmp}/in", "received_at", 4, take=take)
+        run_to_end(sensor_streams.start_sensor_metrics(read_readings_stream(spark, f"{tmp}/in", 1), fact, f"{tmp}/cp", available_now=True))
+    got = {(r.window_start, r.device_id, r.metric): tuple(r) for r in fact.read().collect()}
+    assert fact.read().count() == len(got)
+    assert 0 < fact.finished().count() < len(got)
+    late, newest = set(), None
+    for path in files:
+        rows = spark.read.parquet(path)
+        if newest is not None:
+            behind = rows.where(F.col("event_time") < F.lit(newest) - F.expr("INTERVAL 10 MINUTES"))
+            late |= {(r[0], r[1]) for r in behind.select(F.window("event_time", "5 minutes").start, "device_id").collect()}
+        newest = max(x for x in (newest, rows.agg(F.max("event_time")).first()[0]) if x is not None)
+    exact = {(r.window_start, r.device_id, r.metric): tuple(r)
+             for r in sensor_ops.iot_metrics(sensor_ops.dedupe_readings(spark.read.parquet(src))).collect()}
+    on_time = [k for k in exact if k[:2] not in late]
+    assert len(on_time) > len(exact) / 2
+    assert compare_rows([got.get(k, ()) for k in on_time], [exact[k] for k in on_time]) is None
+
+
+def test_a_wrong_clock_silences_no_other_device(spark, tmp):
+    import datetime as dt
+
+    from tideline.schema import SENSOR_READING_SCHEMA
+
+    # Made-up readings every five minutes of two devices; in the first batch, a third one is years ahead.
+    t0 = dt.datetime(2026, 10, 5, 12, 0)
+    ahead = [(0, 9, "temperature", 1.0, "degC", dt.datetime(2099, 1, 1), t0)]
+    fact, fan_out = sensor_streams.MetricsFact(spark, f"{tmp}/fact"), sensor_streams.FanOut(spark, f"{tmp}/fan")
+    now = time.time()
+    for batch in range(3):
+        times = [t0 + dt.timedelta(minutes=5 * (4 * batch + i)) for i in range(4)]
+        rows = [(1 + 100 * device + 4 * batch + i, device, "temperature", 20.0, "degC", t, t) for i, t in enumerate(times) for device in (7, 8)]
+        frame = spark.createDataFrame(rows + (ahead if batch == 0 else []), SENSOR_READING_SCHEMA)
+        fan_out(frame, batch)
+        os.makedirs(f"{tmp}/in", exist_ok=True)
+        pq.write_table(frame.toArrow(), f"{tmp}/in/{batch}.parquet")
+        os.utime(f"{tmp}/in/{batch}.parquet", (now + batch, now + batch))
+    run_to_end(sensor_streams.start_sensor_metrics(read_readings_stream(spark, f"{tmp}/in", 1), fact, f"{tmp}/cp", available_now=True))
+    for metrics in (fact.read(), fan_out.metrics()):
+        assert {r.device_id: r.n for r in metrics.groupBy("device_id").agg(F.sum("readings").alias("n")).collect()} == {7: 12, 8: 12, 9: 1}
+    devices = spark.createDataFrame([(d, "site", None) for d in (7, 8, 9)], "device_id long, site_code string, retired_at timestamp")
+    run_to_end(sensor_streams.start_silence_alerts(read_readings_stream(spark, f"{tmp}/in", 1), devices, f"{tmp}/alerts", f"{tmp}/cp-alerts",
+                                                   available_now=True))
+    schema = sensor_streams.silence_alerts(read_readings_stream(spark, f"{tmp}/in"), devices).schema
+    assert spark.read.schema(schema).parquet(f"{tmp}/alerts").count() == 0
+
+
+def test_a_ticket_from_the_future_stops_no_count(spark, tmp):
+    import datetime as dt
+
+    from tests.test_tickets_edge import make_log
+
+    # Made-up log in three batches; the first also has a ticket dated years ahead.
+    for batch in range(3):
+        start = dt.datetime(2026, 10, 1, 3 * batch + 1)
+        created = [start - dt.timedelta(minutes=5)] * 2 + ([dt.datetime(2099, 1, 1)] if batch == 0 else [])
+        log = make_log(spark, [f'{{"ticket_id":"{batch}-{i}","request_type":"billing","created_at":"{t.isoformat()}"}}' for i, t in enumerate(created)],
+                       start=start)
+        log.coalesce(1).write.parquet(f"{tmp}/log/batch{batch}")
+        run_to_end(ticket_streams.start_hourly_volume(read_log_stream(spark, f"{tmp}/log/*", 1), f"{tmp}/out", f"{tmp}/cp", available_now=True))
+    got = ticket_streams.read_hourly_volume(spark, f"{tmp}/out").collect()
+    assert sorted(r.tickets for r in got) == [1, 2, 2, 2]
 
 
 def test_fan_out_replayed_batch_replaces_its_writes(spark, sf001, tmp):

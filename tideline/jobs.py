@@ -38,8 +38,10 @@ def _start_sensor_stream(spark, args, parser):
     if args.job == "stream-lake":
         return sensors.start_lake_archive(readings, args.out, args.checkpoint, trigger or "5 minutes", args.once)
     if args.job == "stream-sensor-metrics":
-        return sensors.start_sensor_metrics(readings, args.out, args.checkpoint, processing_time=trigger or "1 minute",
-                                            available_now=args.once)
+        return sensors.start_sensor_metrics(readings, sensors.MetricsFact(spark, args.out), args.checkpoint,
+                                            processing_time=trigger or "1 minute", available_now=args.once)
+    if args.job == "stream-fan-out":
+        return sensors.start_fan_out(readings, sensors.FanOut(spark, args.out), args.checkpoint, trigger or "5 minutes", args.once)
     if not args.devices:
         parser.error("alert streams need --devices")
     devices = spark.read.parquet(args.devices)
@@ -53,7 +55,7 @@ def main(argv=None) -> int:
     """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tideline.jobs")
     parser.add_argument("job", choices=["export", "stream-tickets", "stream-resume", "stream-reports",
-                                        "stream-lake", "stream-sensor-metrics", "stream-alerts",
+                                        "stream-lake", "stream-sensor-metrics", "stream-fan-out", "stream-alerts",
                                         "stream-silence"])
     parser.add_argument("--log", help="file-backed log folder")
     parser.add_argument("--readings", help="folder of arriving sensor reading files (sensor streams)")
@@ -71,7 +73,7 @@ def main(argv=None) -> int:
     parser.add_argument("--once", action="store_true",
                         help="process what the log holds now, then stop (streams, for scheduled runs)")
     args = parser.parse_args(argv)
-    sensor_job = args.job in ("stream-lake", "stream-sensor-metrics", "stream-alerts", "stream-silence")
+    sensor_job = args.job in ("stream-lake", "stream-sensor-metrics", "stream-fan-out", "stream-alerts", "stream-silence")
     if sensor_job and not args.readings:
         parser.error("sensor streams need --readings")
     if not sensor_job and not args.log and not args.kafka:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +11,7 @@ from tideline.functions.time import utc_date
 from tideline.operators import sensors as ops
 from tideline.operators.joins import join_dimension
 from tideline.schema import READING_COLUMNS, SENSOR_READING_SCHEMA
-from tideline.streaming.common import BATCH_COLUMN, with_trigger, write_batch
+from tideline.streaming.common import BATCH_COLUMN, read_latest_batch, with_steady_watermark, with_trigger, write_batch
 
 METRIC_KEYS = ("window_start", "device_id", "metric")
 IOT_METRICS_SCHEMA = T.StructType([
@@ -48,10 +48,6 @@ def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_path).select(*[f.name for f in LAKE_SCHEMA.fields])
 
 
-PARTS_SCHEMA = T.StructType([f for f in IOT_METRICS_SCHEMA.fields if f.name != "avg_reading"]
-                            + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
-
-
 def first_copy(readings: DataFrame) -> DataFrame:
     """Per reading_id in a batch, the copy received first, reading columns unchanged."""
     return ops.dedupe_readings(readings)
@@ -67,18 +63,70 @@ def metric_parts(readings: DataFrame) -> DataFrame:
                     "device_id", "metric", "readings", "sum_reading"))
 
 
-def read_metric_parts(spark: SparkSession, parts_dir: str) -> DataFrame:
-    """Metrics of all committed batches: partial counts and sums merged per window."""
-    try:
-        parts = spark.read.schema(PARTS_SCHEMA).parquet(parts_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], IOT_METRICS_SCHEMA)
-        raise
-    return (parts.groupBy(*METRIC_KEYS, "window_end")
-            .agg(F.sum("readings").cast("bigint").alias("readings"), F.sum("sum_reading").alias("sum_reading"))
-            .select("window_start", "window_end", "device_id", "metric", "readings", "sum_reading",
-                    F.when(F.col("readings") > 0, F.col("sum_reading") / F.col("readings")).alias("avg_reading")))
+def _trusted_time() -> Column:
+    """When a reading happened, as far as the time mark is concerned: never after it arrived."""
+    return F.unix_micros(F.least("event_time", "received_at"))
+
+
+class MetricsFact:
+    """``fact_iot_metrics`` under ``base``, kept current batch by batch.
+
+    ``fact_iot_metrics/batch_id=N`` holds the windows that batch N finished, each once and for good.
+    ``open/batch_id=N`` holds the windows still open after it, with their values so far, and
+    ``progress/batch_id=N`` the largest trusted event time up to then. A batch reads only what the one before
+    left open, so its cost follows the open windows and not the history; a replayed batch
+    replaces its own folders. A window is finished once its end is ``watermark_seconds`` behind the
+    largest event time; readings that come for it later are left out.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, watermark_seconds: float = 600.0):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.watermark_us = int(watermark_seconds * 1_000_000)
+
+    def mark(self, batch_id: int) -> int | None:
+        """The time mark (epoch micros) that the batches before ``batch_id`` leave, or None."""
+        if batch_id == 0:
+            return None
+        latest = self.spark.read.schema("max_event_us long").parquet(f"{self.base}/progress/{BATCH_COLUMN}={batch_id - 1}").first()[0]
+        return None if latest is None else latest - self.watermark_us
+
+    def add(self, readings: DataFrame, batch_id: int) -> None:
+        """Count ``readings``, the new ones of a batch."""
+        before = self.mark(batch_id)
+        latest = readings.agg(F.max(_trusted_time())).first()[0]
+        marks = [m for m in (before, None if latest is None else latest - self.watermark_us) if m is not None]
+        mark = max(marks, default=None)
+        parts = metric_parts(readings)
+        if before is not None:
+            parts = parts.where(F.unix_micros("window_end") > F.lit(before))
+        if batch_id > 0:
+            left = self.spark.read.schema(IOT_METRICS_SCHEMA).parquet(f"{self.base}/open/{BATCH_COLUMN}={batch_id - 1}")
+            parts = parts.unionByName(left.drop("avg_reading"))
+        windows = (parts.groupBy(*METRIC_KEYS, "window_end")
+                   .agg(F.sum("readings").cast("bigint").alias("readings"), F.sum("sum_reading").alias("sum_reading"))
+                   .select("window_start", "window_end", "device_id", "metric", "readings", "sum_reading",
+                           F.when(F.col("readings") > 0, F.col("sum_reading") / F.col("readings")).alias("avg_reading"))).persist()
+        try:
+            finished = F.lit(False) if mark is None else F.unix_micros("window_end") <= F.lit(mark)
+            write_batch(windows.where(finished), f"{self.base}/fact_iot_metrics", batch_id)
+            write_batch(windows.where(~finished), f"{self.base}/open", batch_id)
+        finally:
+            windows.unpersist()
+        progress = self.spark.createDataFrame([(None if mark is None else mark + self.watermark_us,)], "max_event_us long")
+        write_batch(progress.coalesce(1), f"{self.base}/progress", batch_id)
+
+    def finished(self) -> DataFrame:
+        """The finished windows."""
+        path = f"{self.base}/fact_iot_metrics"
+        return self.spark.read.schema(IOT_METRICS_SCHEMA).parquet(path).select(*IOT_METRICS_SCHEMA.names)
+
+    def read(self) -> DataFrame:
+        """Finished windows, and those still open with their values so far; no rows before the first batch."""
+        still_open = read_latest_batch(self.spark, f"{self.base}/open", IOT_METRICS_SCHEMA)
+        if still_open is None:
+            return self.spark.createDataFrame([], IOT_METRICS_SCHEMA)
+        return self.finished().unionByName(still_open)
 
 
 def first_seen_readings(readings_stream: DataFrame, watermark: str = "10 minutes") -> DataFrame:
@@ -89,49 +137,38 @@ def first_seen_readings(readings_stream: DataFrame, watermark: str = "10 minutes
     and latest batch coincide are new. State is dropped once the watermark on
     event_time passes, so a copy arriving after that counts again.
     """
-    return (readings_stream.withColumn("_batch_time", F.current_timestamp())
-            .withWatermark("event_time", watermark)
+    marked = with_steady_watermark(readings_stream, "event_time", "received_at", watermark)
+    return (marked.withColumn("_batch_time", F.current_timestamp())
             .groupBy("reading_id", "event_time")
             .agg(F.min(F.struct("received_at", "device_id", "metric", "reading", "unit")).alias("_copy"),
                  F.min("_batch_time").alias("_first_batch"), F.max("_batch_time").alias("_last_batch")))
 
 
-def start_sensor_metrics(readings_stream: DataFrame, out_dir: str, checkpoint: str, watermark: str = "10 minutes",
+def start_sensor_metrics(readings_stream: DataFrame, fact: MetricsFact, checkpoint: str,
                          processing_time: str | None = "1 minute", available_now: bool = False) -> StreamingQuery:
-    """Keep ``fact_iot_metrics`` under ``out_dir`` current from the reading stream.
-
-    Each micro-batch writes, under its batch id, the window counts and sums of
-    the readings it saw first (the copy received first); a replayed batch
-    replaces its own part. The fact is the sum of the parts per window, so a
-    window is final once the watermark passes it and no part repeats.
-    """
-    def write_parts(touched: DataFrame, batch_id: int) -> None:
+    """Keep ``fact`` current from the reading stream, each reading counted once, by the copy received first."""
+    def add_new(touched: DataFrame, batch_id: int) -> None:
         new = (touched.where(F.col("_first_batch") == F.col("_last_batch"))
                .select("reading_id", "event_time", *[F.col(f"_copy.{c}").alias(c)
-                                                     for c in ("received_at", "device_id", "metric", "reading", "unit")]))
-        write_batch(metric_parts(new), out_dir, batch_id)
+                                                     for c in ("received_at", "device_id", "metric", "reading", "unit")])).persist()
+        try:
+            fact.add(new, batch_id)
+        finally:
+            new.unpersist()
 
-    writer = (first_seen_readings(readings_stream, watermark).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write_parts))
+    stream = first_seen_readings(readings_stream, f"{fact.watermark_us} microseconds")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add_new)
     return with_trigger(writer, processing_time, available_now).start()
 
 
-def read_sensor_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The IoT metrics fact as the committed batches leave it."""
-    return read_metric_parts(spark, out_dir)
-
-
 class FanOut:
-    """Write the raw lake and metric partials from the same micro-batch of readings.
+    """Write the raw lake and ``fact_iot_metrics`` from the same micro-batch of readings.
 
-    Layout under ``base``: ``lake/event_date=D/batch_id=N`` (raw rows),
-    ``metric_parts/batch_id=N`` (count and sum per window of the batch's new
-    readings) and ``progress/batch_id=N`` (the largest event time seen up to
-    that batch). All three are replaced whole when a batch is replayed.
+    ``lake/event_date=D/batch_id=N`` under ``base`` holds the raw rows; the fact lies beside it, as
+    ``MetricsFact`` describes. All that a batch writes is replaced whole when it is replayed.
 
-    A batch's readings count in the metrics unless their event time is more
-    than ``watermark`` behind the largest event time of earlier batches, or
-    their reading_id already occurs in the lake among earlier batches' rows
+    A batch's readings count in the metrics unless their event time is behind the time mark that
+    earlier batches left, or their reading_id already occurs in the lake among earlier batches' rows
     that are not behind that mark. The lake itself is the dedupe state: the
     lookup reads only the date partitions of the batch's new readings, and
     within them only rows not behind the mark.
@@ -140,41 +177,22 @@ class FanOut:
     def __init__(self, spark: SparkSession, base: str, watermark_seconds: float = 600.0):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.watermark_us = int(watermark_seconds * 1_000_000)
+        self.fact = MetricsFact(spark, self.base, watermark_seconds)
 
     @property
     def lake(self) -> str:
         return f"{self.base}/lake"
 
-    def _seen_max(self, batch_id: int):
-        """Largest event time (epoch micros) of the batches before ``batch_id``, or None."""
-        if batch_id == 0:
-            return None
-        schema = "max_event_us long"
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.base}/progress/{BATCH_COLUMN}={batch_id - 1}").first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        try:
-            progress = self.spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(f"{self.base}/progress")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return progress.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).agg(F.max("max_event_us")).first()[0]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*READING_COLUMNS).persist()
         cached = [batch]
         try:
-            seen_max = self._seen_max(batch_id)
+            mark = self.fact.mark(batch_id)
             (lake_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date", BATCH_COLUMN).parquet(self.lake))
             fresh = first_copy(batch)
-            if seen_max is not None:
-                mark = seen_max - self.watermark_us
+            if mark is not None:
                 fresh = fresh.where(F.unix_micros("event_time") >= F.lit(mark)).persist()
                 cached.append(fresh)
                 dates = [r[0] for r in fresh.select(utc_date("event_time")).distinct().collect()]
@@ -186,17 +204,14 @@ class FanOut:
                                    & (F.col("event_time") >= F.timestamp_micros(F.lit(mark))))
                             .select("reading_id"))
                     fresh = fresh.join(seen, "reading_id", "left_anti")
-            write_batch(metric_parts(fresh), f"{self.base}/metric_parts", batch_id)
-            batch_max = F.max(F.unix_micros("event_time"))
-            running = batch_max if seen_max is None else F.greatest(batch_max, F.lit(seen_max))
-            write_batch(batch.agg(running.alias("max_event_us")).coalesce(1), f"{self.base}/progress", batch_id)
+            self.fact.add(fresh, batch_id)
         finally:
             for df in cached:
                 df.unpersist()
 
     def metrics(self) -> DataFrame:
-        """The metrics of all committed batches: partial counts and sums merged per window."""
-        return read_metric_parts(self.spark, f"{self.base}/metric_parts")
+        """The metrics of all committed batches, windows still open included."""
+        return self.fact.read()
 
     def lake_rows(self) -> DataFrame:
         return read_lake(self.spark, self.lake)
@@ -228,7 +243,8 @@ def silence_alerts(readings_stream: DataFrame, devices: DataFrame, silence: str
     flagged raise no alert. State is one open session per device.
     """
     registry = devices.select("device_id", "site_code", "retired_at")
-    sessions = (join_dimension(readings_stream.withWatermark("event_time", watermark), registry, "device_id", "inner")
+    marked = with_steady_watermark(readings_stream, "event_time", "received_at", watermark)
+    sessions = (join_dimension(marked, registry, "device_id", "inner")
                 .groupBy("device_id", F.session_window("event_time", silence).alias("_s"))
                 .agg(F.first("site_code").alias("site_code"), F.first("retired_at").alias("_retired"),
                      F.max("event_time").alias("last_event_time"), F.count(F.lit(1)).alias("readings")))
