@@ -188,16 +188,17 @@ def order_backlog_daily(headers: DataFrame, status: str = "placed") -> DataFrame
     """Per site and UTC day, the orders whose state at the end of that day was ``status``.
 
     The state at the end of day D is the version current just before D+1
-    00:00 UTC in the type-2 history. Each version in ``status`` is expanded over
-    the days its interval covers, up to the last day any extract was taken, so
-    the work grows with the versions' lifetimes rather than orders x days.
+    00:00 UTC in the type-2 history. A version in ``status`` adds one on the day it begins and takes
+    one off on the day it ends; running sums per site give the backlog, so an order that never
+    leaves the status costs one row however long it stays. Goes up to the last day any extract was taken.
     """
-    history = order_status_history(headers)
     last_day = headers.select(F.max(utc_date("updated_at"))).scalar()
-    versions = history.where(F.col("status") == F.lit(status))
-    last = F.coalesce(utc_date(F.col("valid_to")), last_day)
-    days = versions.select("order_id", "site_code", "valid_from", "valid_to",
-                           F.explode(F.sequence(utc_date("valid_from"), F.least(last, last_day))).alias("day"))
-    day_end = F.timestamp_micros((F.unix_date("day") + 1).cast("long") * F.lit(86_400_000_000))
-    held = days.where((F.col("valid_from") < day_end) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day_end)))
-    return held.groupBy("site_code", "day").agg(F.count(F.lit(1)).alias("backlog_orders"))
+    versions = order_status_history(headers).where((F.col("status") == F.lit(status)) & F.col("valid_from").isNotNull())
+    changes = F.array(F.struct(utc_date("valid_from").alias("day"), F.lit(1).alias("change")),
+                      F.struct(utc_date("valid_to").alias("day"), F.lit(-1).alias("change")))
+    daily = (versions.select("site_code", F.inline(changes)).where(F.col("day").isNotNull())
+             .groupBy("site_code", "day").agg(F.sum("change").alias("change")))
+    by_day = Window.partitionBy("site_code").orderBy("day")
+    levels = daily.select("site_code", F.sum("change").over(by_day).alias("backlog_orders"), F.col("day").alias("_from"),
+                          F.date_sub(F.lead("day").over(by_day), 1).alias("_to")).where(F.col("backlog_orders") > 0)
+    return levels.select("site_code", F.explode(F.sequence("_from", F.coalesce("_to", last_day))).alias("day"), "backlog_orders")
