@@ -7,6 +7,8 @@ bound is not checked).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,16 @@ def in_range(col: str = "reading", low: str = "min_valid", high: str = "max_vali
             & (F.col(high).isNull() | (F.col(col) <= F.col(high))))
 
 
-def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id: the copy with the earliest received_at, columns unchanged.
+def dedupe_readings(readings: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+    """One row per reading_id: the copy with the earliest received_at, with ``columns`` of it.
 
     An aggregate rather than a window: copies are reduced in each task before
-    the shuffle, so a burst of re-sends never lands whole on one task.
+    the shuffle, so a burst of re-sends never lands whole on one task. Only ``columns`` are
+    sorted and shuffled; copies received at one time are taken to be alike.
     """
-    first = readings.groupBy("reading_id").agg(F.min(F.struct("received_at", *_PAYLOAD)).alias("_r"))
-    return first.select("reading_id", *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS if c != "reading_id"])
+    carried = [c for c in _PAYLOAD if c in columns]
+    first = readings.groupBy("reading_id").agg(F.min(F.struct("received_at", *carried)).alias("_r"))
+    return first.select(*[F.col(c) if c == "reading_id" else F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def registry(devices: DataFrame) -> DataFrame:

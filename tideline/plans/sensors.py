@@ -52,7 +52,7 @@ def silent_devices(spark: SparkSession, tables_dir: str, as_of: str = SILENT_AS_
 
 def device_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 600.0) -> DataFrame:
     """Active periods of each device, split by silences of ``gap_seconds`` or more."""
-    return ops.device_sessions(ops.dedupe_readings(_readings(spark, tables_dir)), gap_seconds)
+    return ops.device_sessions(ops.dedupe_readings(_readings(spark, tables_dir), ("device_id", "event_time")), gap_seconds)
 
 
 def reading_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The IoT metrics fact computed from the readings, not yet written."""
-    return ops.iot_metrics(ops.dedupe_readings(_readings(spark, tables_dir)))
+    return ops.iot_metrics(ops.dedupe_readings(_readings(spark, tables_dir), ("event_time", "device_id", "metric", "reading")))
 
 
 def rebuild_iot_metrics(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
