@@ -20,6 +20,7 @@ from tideline.llm.similar_texts import similar_texts
 from tideline.llm.topk import top_products
 from tideline.llm.toxicity import fit_toxicity, score_toxicity
 from tideline.llm.warc import archive_folder, read_archives, write_archives
+from tideline.llm.whitening import whiten
 from tideline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -116,3 +117,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's place along the eight directions in which the vectors vary most, scaled to variance 1."""
+    return whiten(read_table(spark, tables_dir, "embeddings"), 8).withColumn("deviation", F.col("deviation").try_cast("long"))
