@@ -17,6 +17,7 @@ from tideline.llm.line_dedup import drop_repeated_lines
 from tideline.llm.packing import cut_into_pieces, pack_pieces
 from tideline.llm.piece_counts import count_pieces
 from tideline.llm.similar_texts import similar_texts
+from tideline.llm.source_divergence import source_divergence
 from tideline.llm.topk import top_products
 from tideline.llm.toxicity import fit_toxicity, score_toxicity
 from tideline.llm.warc import archive_folder, read_archives, write_archives
@@ -122,3 +123,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's place along the eight directions in which the vectors vary most, scaled to variance 1."""
     return whiten(read_table(spark, tables_dir, "embeddings"), 8).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source differ from those of the others in its language, and the words that set it apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
