@@ -20,6 +20,7 @@ from tideline.llm.similar_texts import similar_texts
 from tideline.llm.source_divergence import source_divergence
 from tideline.llm.topk import top_products
 from tideline.llm.toxicity import fit_toxicity, score_toxicity
+from tideline.llm.url_rules import judge_urls
 from tideline.llm.warc import archive_folder, read_archives, write_archives
 from tideline.llm.whitening import whiten
 from tideline.sources.tables import read_table
@@ -27,6 +28,14 @@ from tideline.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 TOXIC_FROM = 0.7
+# Host, beginning of the path, verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -128,3 +137,11 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the words of each source differ from those of the others in its language, and the words that set it apart."""
     return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that decides it."""
+    names = ("host", "path", "verdict")
+    rules = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(x).alias(n) for x, n in zip(rule, names)]) for rule in URL_RULES])))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
