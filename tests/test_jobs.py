@@ -301,26 +301,6 @@ def test_published_log_decodes_to_the_source_tickets(spark, sf001, tmp):
     assert compare_rows(back, [tuple(r) for r in tickets.decoded_tickets(spark, sf001).collect()]) is None
 
 
-def test_in_place_merge_touches_only_the_delta_buckets_and_repeats_as_a_no_op(spark, sf001, tmp):
-    headers = spark.read.parquet(os.path.join(sf001, "order_headers.parquet"))
-    cut = F.to_timestamp(F.lit("2026-10-25T00:00:00Z"))
-    path = f"{tmp}/current"
-    orders.load_current_state(spark, headers.where(F.col("updated_at") < cut), path, buckets=16)
-    later = headers.where(F.col("updated_at") >= cut)
-    delta = spark.createDataFrame(later.orderBy("order_id", "updated_at", "status").take(3), later.schema)
-    touched = {f"bucket={r[0]}" for r in delta.select(order_ops.order_bucket(16)).distinct().collect()}
-    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
-    orders.merge_into_current_state(spark, path, delta, buckets=16)
-    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("bucket=")}
-    assert all(before[d] == after[d] for d in before if d not in touched)
-    once = [tuple(r) for r in orders.read_current_state(spark, path).collect()]
-    orders.merge_into_current_state(spark, path, delta, buckets=16)
-    twice = [tuple(r) for r in orders.read_current_state(spark, path).collect()]
-    assert compare_rows(twice, once) is None
-    expected = order_ops.current_orders(headers.where(F.col("updated_at") < cut).unionByName(delta))
-    assert compare_rows(once, [tuple(r) for r in expected.collect()]) is None
-
-
 def test_summary_queries_write_single_ordered_files(spark, sf001, tmp):
     by_type = tickets.tickets_by_type(spark, sf001, tmp)
     files = [f for f in os.listdir(f"{tmp}/tickets_by_type") if f.endswith(".parquet")]

@@ -1,17 +1,22 @@
-"""Launchers for spark-submit: the batch report export and the long-running ticket and sensor streams.
+"""Launchers for spark-submit: the batch report export, the nightly order loads, and the ticket and sensor streams.
 
     spark-submit --py-files tideline.zip tideline/jobs.py export --log /lake/ticket_log --out /reports
     spark-submit --py-files tideline.zip tideline/jobs.py stream-tickets --log /lake/ticket_log \
         --out /urgent --checkpoint /chk/urgent
 
+    spark-submit --py-files tideline.zip tideline/jobs.py load-sales --headers /extracts/tonight --lines /lake/order_lines \
+        --products /lake/products --order-table /warehouse/orders --out /warehouse/fact_sales
+
 The log is a file-backed log folder, or a Kafka topic with ``--kafka host:port``. Sensor
 streams read arriving reading files from ``--readings``; the alert streams also take the
-``--devices`` registry. ``--once`` processes what is there and stops.
+``--devices`` registry. ``--once`` processes what is there and stops. ``merge-orders`` only merges a night's
+order versions into the order table; ``load-sales`` then also refreshes the sales fact for the dates they touch.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from tideline.session import build_session
 from tideline.sources.log import read_kafka_log, read_kafka_stream, read_log_files, read_log_stream
@@ -51,15 +56,33 @@ def _start_sensor_stream(spark, args, parser):
                                         processing_time=trigger or "1 minute", available_now=args.once)
 
 
+def _run_order_job(spark, args) -> int:
+    from tideline.plans.sales_load import load_sales, merge_orders
+
+    delta = spark.read.parquet(args.headers)
+    if args.job == "merge-orders":
+        dates = merge_orders(spark, delta, args.out)
+    else:
+        loaded_at = dt.datetime.fromisoformat(args.loaded_at) if args.loaded_at else dt.datetime.now(dt.timezone.utc)
+        dates = load_sales(spark, delta, spark.read.parquet(args.lines), spark.read.parquet(args.products), args.order_table, args.out, loaded_at)
+    print(f"{len(dates)} dates refreshed")
+    return 0
+
+
 def main(argv=None) -> int:
     """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tideline.jobs")
     parser.add_argument("job", choices=["export", "stream-tickets", "stream-resume", "stream-reports",
                                         "stream-lake", "stream-sensor-metrics", "stream-fan-out", "stream-alerts",
-                                        "stream-silence"])
+                                        "stream-silence", "merge-orders", "load-sales"])
     parser.add_argument("--log", help="file-backed log folder")
     parser.add_argument("--readings", help="folder of arriving sensor reading files (sensor streams)")
     parser.add_argument("--devices", help="device registry table (alert streams)")
+    parser.add_argument("--headers", help="the night's order versions (order jobs)")
+    parser.add_argument("--lines", help="order lines (load-sales)")
+    parser.add_argument("--products", help="product catalogue (load-sales)")
+    parser.add_argument("--order-table", help="table of current order states (load-sales; merge-orders writes it to --out)")
+    parser.add_argument("--loaded-at", help="load time to stamp, ISO 8601 (load-sales; default now)")
     parser.add_argument("--kafka", help="Kafka bootstrap servers; read the topic instead of files")
     parser.add_argument("--topic", default="client_tickets")
     parser.add_argument("--out", required=True, help="output folder")
@@ -76,10 +99,15 @@ def main(argv=None) -> int:
     sensor_job = args.job in ("stream-lake", "stream-sensor-metrics", "stream-fan-out", "stream-alerts", "stream-silence")
     if sensor_job and not args.readings:
         parser.error("sensor streams need --readings")
-    if not sensor_job and not args.log and not args.kafka:
+    needed = {"merge-orders": ["headers"], "load-sales": ["headers", "lines", "products", "order_table"]}.get(args.job, [])
+    if missing := [f"--{name.replace('_', '-')}" for name in needed if not getattr(args, name)]:
+        parser.error(f"{args.job} needs {', '.join(missing)}")
+    if not sensor_job and not needed and not args.log and not args.kafka:
         parser.error("give --log or --kafka")
 
     spark = build_session(app_name=f"tideline-{args.job}")
+    if needed:
+        return _run_order_job(spark, args)
     if args.job == "export":
         from tideline.plans.reports import run_export
 

@@ -46,11 +46,6 @@ def merge_current_state(target: DataFrame, delta: DataFrame) -> DataFrame:
     return current_orders(target.select(*ORDER_COLUMNS).unionByName(delta.select(*ORDER_COLUMNS)))
 
 
-def order_bucket(buckets: int, col: str = "order_id") -> Column:
-    """Stable bucket of an order id, 0..buckets-1, used to lay out the current-state table."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def order_status_history(headers: DataFrame) -> DataFrame:
     """Type-2 history: each distinct version with its validity interval; the last one is current."""
     versions = headers.dropDuplicates(["order_id", "status", "updated_at"])
@@ -80,7 +75,7 @@ def net_line_revenue() -> Column:
 SALES_ORDER_COLUMNS = ("order_id", "client_id", "site_code", "ordered_at", "status")
 
 
-def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame,
+def sales_lines(headers: DataFrame | None, lines: DataFrame, products: DataFrame,
                 current: DataFrame | None = None) -> DataFrame:
     """Lines that count in sales, with sale date, site, client, product and net revenue.
 
@@ -88,7 +83,7 @@ def sales_lines(headers: DataFrame, lines: DataFrame, products: DataFrame,
     orders, or without a unit price are left out; unknown products are kept
     with a NULL category and ``known_product`` false. ``current`` may pass the
     current order states (with ``SALES_ORDER_COLUMNS``) when the caller needs
-    them too, so they are computed once.
+    them too, so they are computed once; ``headers`` isn't read then.
     """
     current = current_orders(headers, SALES_ORDER_COLUMNS) if current is None else current
     orders = current.where(F.col("status") != F.lit("cancelled")).drop("status")

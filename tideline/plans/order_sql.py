@@ -111,3 +111,17 @@ FROM _hist h JOIN _days d
 WHERE h.status = 'placed'
 GROUP BY h.site_code, d.day
 """
+
+# The sales fact after a load at 02:30 of 20 October and one of all later order versions on 15 November.
+NIGHTLY_SALES_LOAD_SQL = ORDER_CTE + """
+, _late AS (SELECT DISTINCT order_id FROM _h WHERE updated_at >= TIMESTAMP '2026-10-20 00:00:00'),
+_before AS (SELECT * FROM _h WHERE updated_at < TIMESTAMP '2026-10-20 00:00:00'
+            QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, _rank DESC) = 1),
+_touched AS (SELECT CAST(ordered_at AS DATE) AS d FROM _before WHERE order_id IN (SELECT order_id FROM _late)
+             UNION SELECT CAST(ordered_at AS DATE) FROM _cur WHERE order_id IN (SELECT order_id FROM _late)),
+_fresh AS (SELECT max(updated_at) AS all_rows, max(updated_at) FILTER (WHERE updated_at < TIMESTAMP '2026-10-20 00:00:00') AS early FROM _h)
+SELECT f.*, CASE WHEN d IS NULL THEN TIMESTAMP '2026-10-20 02:30:00' ELSE TIMESTAMP '2026-11-15 02:30:00' END AS data_loaded_at,
+       CASE WHEN d IS NULL THEN early ELSE all_rows END AS data_is_fresh_as_of
+FROM (SELECT sale_date, site_code, category, orders, lines, units, net_revenue FROM _fact) f
+LEFT JOIN _touched ON f.sale_date = d CROSS JOIN _fresh
+"""

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from tideline.operators import orders as ops
 from tideline.operators import sensors
 from tideline.operators.tickets import decode_tickets
-from tideline.session import checkpoint_root, table_path, work_dir
+from tideline.plans.sales_load import load_sales, merge_orders, read_order_table, read_sales
+from tideline.session import table_path, work_dir
 from tideline.sources.log import read_log_files
 from tideline.sources.sinks import overwrite_partitions
 from tideline.sources.tables import read_table
 
 # Default cut-off between the loaded target and the nightly delta.
 MERGE_CUTOFF = "2026-10-20T00:00:00Z"
+# Default times of the two loads around it.
+SALES_LOADS = ("2026-10-20T02:30:00Z", "2026-11-15T02:30:00Z")
 
 FACT_SALES_COLUMNS = ("sale_date", "site_code", "category", "orders", "lines", "units", "net_revenue")
 
@@ -76,66 +79,31 @@ def same_date_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.same_date_join(fact_sales_rows(spark, tables_dir), usable)
 
 
-# Buckets of the current-state table; a merge rewrites only the buckets its delta touches.
-CURRENT_STATE_BUCKETS = 16
-
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.select(*ops.ORDER_COLUMNS, ops.order_bucket(buckets).alias("bucket"))
-
-
-def load_current_state(spark: SparkSession, headers: DataFrame, target_path: str,
-                       buckets: int = CURRENT_STATE_BUCKETS) -> None:
-    """Write the current state of ``headers`` as a table partitioned by order-id bucket."""
-    (_bucketed(ops.current_orders(headers), buckets).repartition(buckets, "bucket").write.mode("overwrite")
-     .partitionBy("bucket").parquet(target_path))
-
-
-def read_current_state(spark: SparkSession, target_path: str) -> DataFrame:
-    """The current-state table's rows, without its bucket column."""
-    return spark.read.schema(_current_schema()).parquet(target_path).select(*ops.ORDER_COLUMNS)
-
-
-def _current_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType([
-        T.StructField("order_id", T.LongType()), T.StructField("client_id", T.StringType()),
-        T.StructField("site_code", T.StringType()), T.StructField("ordered_at", T.TimestampType()),
-        T.StructField("status", T.StringType()), T.StructField("updated_at", T.TimestampType()),
-        T.StructField("bucket", T.IntegerType())])
-
-
-def merge_into_current_state(spark: SparkSession, target_path: str, delta: DataFrame,
-                             buckets: int = CURRENT_STATE_BUCKETS) -> None:
-    """Upsert order versions into the bucketed current-state table at ``target_path``.
-
-    Only the buckets holding the delta's orders are read and rewritten: their
-    rows and the delta are reduced to one current row per order, that result is
-    checkpointed (so the table can be overwritten while it is the input), and
-    the touched buckets are replaced in one write. Merging the same delta again
-    leaves the table unchanged.
-    """
-    checkpoint_root(spark)
-    incoming = _bucketed(ops.current_orders(delta), buckets)
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.schema(_current_schema()).parquet(target_path).where(F.col("bucket").isin(touched))
-    merged = _bucketed(ops.merge_current_state(existing, incoming), buckets).repartition(buckets, "bucket").checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_path))
-
-
 def merge_order_delta(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF,
                       target_path: str | None = None) -> DataFrame:
     """Load the current state as of ``cutoff``, merge the later versions into it, return the table."""
     path = target_path or work_dir(spark, "orders_current")
     headers = _headers(spark, tables_dir)
     cut = F.to_timestamp(F.lit(cutoff))
-    load_current_state(spark, headers.where(F.col("updated_at") < cut), path)
-    merge_into_current_state(spark, path, headers.where(F.col("updated_at") >= cut))
-    return read_current_state(spark, path)
+    merge_orders(spark, headers.where(F.col("updated_at") < cut), path)
+    merge_orders(spark, headers.where(F.col("updated_at") >= cut), path)
+    return read_order_table(spark, path)
+
+
+def nightly_sales_load(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_CUTOFF, loads: tuple[str, str] = SALES_LOADS,
+                       base: str | None = None) -> DataFrame:
+    """Two nightly loads of the sales fact: the orders as of ``cutoff``, then what changed since.
+
+    ``loads`` are the times of the loads. The second one refreshes only the sale dates that a changed order belongs to.
+    Returns the fact with the load and the freshness of each date.
+    """
+    base = base or work_dir(spark, "nightly_sales")
+    headers = _headers(spark, tables_dir)
+    late = F.col("updated_at") >= F.to_timestamp(F.lit(cutoff))
+    for delta, loaded_at in zip((headers.where(~late), headers.where(late)), loads):
+        load_sales(spark, delta, read_table(spark, tables_dir, "order_lines"), read_table(spark, tables_dir, "products"),
+                   f"{base}/orders", f"{base}/fact_sales", dt.datetime.fromisoformat(loaded_at))
+    return read_sales(spark, f"{base}/fact_sales")
 
 
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
