@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ticket_log", "sensor_readings", "devices", "products", "order_headers", "order_lines")
+TABLES = ("ticket_log", "ticket_changes", "sensor_readings", "devices", "products", "order_headers", "order_lines")
 
 
 def data_dir(scale: str) -> str:

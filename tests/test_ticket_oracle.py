@@ -35,6 +35,8 @@ CASES = [
     (plans.scan_log, sql.LOG_RECORDS_SQL),
     (plans.ticket_count, sql.TICKET_COUNT_SQL),
     (plans.assign_team, sql.ROUTED_TICKETS_SQL),
+    (plans.ticket_backlog_daily, sql.TICKET_BACKLOG_DAILY_SQL),
+    (plans.team_resolution_times, sql.TEAM_RESOLUTION_TIMES_SQL),
     (plans.ticket_type_trend, sql.TICKET_TYPE_TREND_SQL),
 ]
 

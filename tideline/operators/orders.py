@@ -157,6 +157,33 @@ def same_date_join(fact: DataFrame, usable_readings: DataFrame) -> DataFrame:
         "day", "site_code", "orders", "net_revenue", "readings", "devices_reporting")
 
 
+def sales_factory_correlation(fact: DataFrame, site_metrics: DataFrame) -> DataFrame:
+    """Per site and metric, how daily net revenue moves with the mean reading of the same day.
+
+    ``correlation`` (Pearson) covers the days that both sides have; it is NULL for a single day, and where one side
+    never changes.
+    """
+    sales = fact.groupBy(F.col("sale_date").alias("event_date"), "site_code").agg(F.sum("net_revenue").alias("revenue"))
+    days = sales.join(site_metrics.select("event_date", "site_code", "metric", "avg_reading"), ["event_date", "site_code"])
+    varies = [F.min(c) < F.max(c) for c in ("revenue", "avg_reading")]
+    moves = F.corr(F.col("revenue").cast("double"), "avg_reading")
+    return days.groupBy("site_code", "metric").agg(
+        F.count(F.lit(1)).alias("days"), F.when(varies[0] & varies[1], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), moves))).alias("correlation"))
+
+
+def reconcile_sales_lines(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Every distinct order line accounted for, per sale date: counted in the sales fact, or the first reason why not.
+
+    ``current`` holds the current order states. Lines of unknown orders have no sale date; lines without a price add no revenue.
+    """
+    orders = current.select("order_id", "status", utc_date("ordered_at").alias("sale_date"))
+    outcome = (F.when(F.col("status").isNull(), F.lit("unknown_order")).when(F.col("status") == F.lit("cancelled"), F.lit("cancelled"))
+               .when(F.col("unit_price").isNull(), F.lit("no_price")).otherwise(F.lit("counted")))
+    return (distinct_lines(lines).join(orders, "order_id", "left").groupBy("sale_date", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+                 money(F.coalesce(F.sum(net_line_revenue()), F.lit(0))).alias("net_revenue")))
+
+
 def client_support_value(tickets: DataFrame, current: DataFrame, sales: DataFrame) -> DataFrame:
     """Per client: tickets, urgent tickets, orders and their net revenue; 0 where a side is absent.
 

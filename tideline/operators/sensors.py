@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.time import seconds_between, utc_date, utc_hour
+from tideline.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
 from tideline.operators.joins import join_dimension
 from tideline.operators.sessions import sessionize
 from tideline.schema import READING_COLUMNS
@@ -211,3 +211,36 @@ def device_uptime_daily(readings: DataFrame, slot_minutes: int = 5) -> DataFrame
              .select("device_id", utc_date("event_time").alias("event_date"), slot.alias("_slot")).distinct()
              .groupBy("device_id", "event_date").agg(F.count(F.lit(1)).alias("slots_reporting")))
     return slots.withColumn("coverage", F.col("slots_reporting") / F.lit(float(24 * 60 // slot_minutes)))
+
+
+def site_energy_daily(usable: DataFrame) -> DataFrame:
+    """Energy used per site and UTC day, from power readings in kW.
+
+    A value holds until the device's next reading, but for a day at most; its last one holds for no time. Of
+    several readings at one time the one with the highest id counts. Values are held within each device's hours
+    first, so that a busy device is spread over many tasks; then from the last reading of an hour to the next hour
+    that has one, cut at midnight.
+    """
+    power = (usable.where(normalized_metric() == F.lit("power")).groupBy("site_code", "device_id", "event_time")
+             .agg(F.max_by("reading", "reading_id").alias("kw")))
+    power = power.select("*", F.unix_micros("event_time").alias("at"), utc_hour("event_time").alias("hour"))
+    held = (F.lead("at").over(Window.partitionBy("device_id", "hour").orderBy("at")) - F.col("at")) / F.lit(float(MICROS_PER_HOUR))
+    hourly = (power.withColumn("held", held).groupBy("site_code", "device_id", "hour")
+              .agg(F.sum("held").alias("held"), F.sum(F.col("held") * F.col("kw")).alias("kwh"), F.min("at").alias("first"),
+                   F.max("at").alias("last"), F.max_by("kw", "at").alias("kw")))
+    following = F.lead("first").over(Window.partitionBy("device_id").orderBy("hour"))
+    hourly = hourly.withColumn("until", F.least(following, F.when(following.isNotNull(), F.col("last") + F.lit(MICROS_PER_DAY))))
+    midnight = (F.floor(F.col("last") / F.lit(MICROS_PER_DAY)) + 1) * F.lit(MICROS_PER_DAY)
+
+    def piece(day: Column, start: Column, end: Column) -> Column:
+        hours = F.greatest(end - start, F.lit(0)) / F.lit(float(MICROS_PER_HOUR))
+        return F.struct(utc_date(day).alias("day"), hours.alias("held"), (hours * F.col("kw")).alias("kwh"))
+
+    within = F.struct(utc_date("hour").alias("day"), F.col("held").alias("held"), F.col("kwh").alias("kwh"))
+    pieces = F.array(within, piece(F.col("hour"), F.col("last"), F.least("until", midnight)), piece(F.timestamp_micros(midnight), midnight, F.col("until")))
+    # without a next reading "until" is NULL, and so are the hours held
+    pieces = F.when(F.col("until").isNull(), F.array(within)).otherwise(pieces)
+    daily = hourly.select("site_code", "device_id", F.inline(pieces)).groupBy("site_code", "device_id", "day").agg(
+        F.sum("held").alias("held"), F.sum("kwh").alias("kwh"))
+    return (daily.where(F.col("held") > 0).groupBy("site_code", "day")
+            .agg(F.count(F.lit(1)).alias("devices"), F.sum("held").alias("covered_hours"), F.sum("kwh").alias("energy_kwh")))

@@ -125,3 +125,20 @@ SELECT f.*, CASE WHEN d IS NULL THEN TIMESTAMP '2026-10-20 02:30:00' ELSE TIMEST
 FROM (SELECT sale_date, site_code, category, orders, lines, units, net_revenue FROM _fact) f
 LEFT JOIN _touched ON f.sale_date = d CROSS JOIN _fresh
 """
+
+SALES_FACTORY_CORRELATION_SQL = ORDER_CTE + ", " + SENSOR_CTES + """
+, _sales AS (SELECT sale_date, site_code, CAST(sum(net_revenue) AS DOUBLE) AS revenue FROM _fact GROUP BY ALL),
+_factory AS (SELECT CAST(event_time AS DATE) AS day, site_code, lower(trim(metric)) AS metric, avg(reading) AS reading FROM _u GROUP BY ALL)
+SELECT s.site_code, metric, count(*) AS days,
+       CASE WHEN min(revenue) < max(revenue) AND min(reading) < max(reading) THEN corr(revenue, reading) END AS correlation
+FROM _sales s JOIN _factory f ON s.sale_date = f.day AND s.site_code = f.site_code GROUP BY ALL
+"""
+
+RECONCILE_SALES_LINES_SQL = ORDER_CTE + """
+SELECT CAST(c.ordered_at AS DATE) AS sale_date,
+       CASE WHEN c.order_id IS NULL THEN 'unknown_order' WHEN c.status = 'cancelled' THEN 'cancelled'
+            WHEN l.unit_price IS NULL THEN 'no_price' ELSE 'counted' END AS outcome,
+       count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(round(coalesce(sum(l.quantity * l.unit_price * (100 - l.discount_pct) * CAST(0.01 AS DECIMAL(3, 2))), 0), 2) AS DECIMAL(38, 2)) AS net_revenue
+FROM _l l LEFT JOIN _cur c ON l.order_id = c.order_id GROUP BY ALL
+"""

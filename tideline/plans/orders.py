@@ -106,6 +106,19 @@ def nightly_sales_load(spark: SparkSession, tables_dir: str, cutoff: str = MERGE
     return read_sales(spark, f"{base}/fact_sales")
 
 
+def sales_factory_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each site's daily revenue moves with its factory readings of the same day."""
+    usable = sensors.usable_readings(sensors.dedupe_readings(read_table(spark, tables_dir, "sensor_readings")),
+                                     read_table(spark, tables_dir, "devices"))
+    return ops.sales_factory_correlation(fact_sales_rows(spark, tables_dir), sensors.site_daily_metrics(usable))
+
+
+def reconcile_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines per sale date by what became of them in the sales fact."""
+    return ops.reconcile_sales_lines(read_table(spark, tables_dir, "order_lines"),
+                                     ops.current_orders(_headers(spark, tables_dir), ("order_id", "ordered_at", "status")))
+
+
 def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 status history of every order."""
     return ops.order_status_history(_headers(spark, tables_dir))

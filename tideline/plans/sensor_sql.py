@@ -149,3 +149,17 @@ SELECT device_id, site_code, active_since, last_event_time, silent_at, readings
 FROM _s, _wm
 WHERE silent_at <= _wm.wm AND (retired_at IS NULL OR retired_at > silent_at)
 """
+
+# Each value is held for up to a day and split at midnight by a join with the days it reaches.
+SITE_ENERGY_DAILY_SQL = SENSOR_CTE + """
+, _p AS (SELECT * FROM _u WHERE lower(trim(metric)) = 'power'
+         QUALIFY row_number() OVER (PARTITION BY device_id, event_time ORDER BY reading_id DESC) = 1),
+_held AS (SELECT site_code, device_id, reading, event_time AS a,
+                 least(lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time), event_time + INTERVAL 1 DAY) AS b,
+                 lead(event_time) OVER (PARTITION BY device_id ORDER BY event_time) IS NULL AS is_last FROM _p),
+_cut AS (SELECT site_code, device_id, CAST(a AS DATE) + k AS day, reading,
+                epoch_us(least(b, CAST(CAST(a AS DATE) + k + 1 AS TIMESTAMP))) - epoch_us(greatest(a, CAST(CAST(a AS DATE) + k AS TIMESTAMP))) AS us
+         FROM _held, unnest([0, 1]) AS t(k) WHERE NOT is_last)
+SELECT site_code, day, count(DISTINCT device_id) AS devices, sum(us) / 3.6e9 AS covered_hours, sum(us * reading) / 3.6e9 AS energy_kwh
+FROM _cut WHERE us > 0 GROUP BY site_code, day
+"""

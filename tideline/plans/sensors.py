@@ -39,6 +39,11 @@ def site_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.site_daily_metrics(_usable(spark, tables_dir))
 
 
+def site_energy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electrical energy used per site and day, with the devices and hours it was measured for."""
+    return ops.site_energy_daily(_usable(spark, tables_dir))
+
+
 def sensor_sliding_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of usable readings per device over 15-minute windows sliding every 5 minutes."""
     return ops.sensor_sliding_avg(_usable(spark, tables_dir))

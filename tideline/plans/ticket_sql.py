@@ -263,3 +263,41 @@ FROM ticket_log
 TICKET_COUNT_SQL = """
 SELECT count(*) AS tickets FROM ticket_log
 """
+
+# Tickets with a valid creation time, and the changes that resolve or reopen them, in order.
+TICKET_HISTORY_CTE = DECODED_TICKETS_CTE + """
+, _first AS (SELECT * FROM _dec WHERE ticket_id IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY "timestamp", "partition", "offset") = 1),
+_t AS (SELECT ticket_id, assigned_team, priority, event_time FROM _first WHERE event_time IS NOT NULL),
+_c AS (SELECT DISTINCT ticket_id, lower(trim(status)) AS status, timezone('UTC', changed_at) AS changed_at, change_id
+       FROM ticket_changes WHERE ticket_id IS NOT NULL AND lower(trim(status)) IN ('resolved', 'reopened'))
+"""
+
+# A replay: every ticket against every day, with its last change before the day's end.
+TICKET_BACKLOG_DAILY_SQL = TICKET_HISTORY_CTE + """
+, _days AS (SELECT DISTINCT CAST(event_time AS DATE) AS day FROM _t),
+_change_ends AS (SELECT *, lead(changed_at) OVER (PARTITION BY ticket_id ORDER BY changed_at, change_id) AS next_at FROM _c),
+_at_end AS (SELECT d.day, t.ticket_id, t.assigned_team, t.event_time,
+                   coalesce(max(c.status) FILTER (WHERE c.changed_at < d.day + INTERVAL 1 DAY
+                                                  AND (c.next_at IS NULL OR c.next_at >= d.day + INTERVAL 1 DAY)), 'open') AS status
+            FROM _days d JOIN _t t ON t.event_time < d.day + INTERVAL 1 DAY LEFT JOIN _change_ends c ON c.ticket_id = t.ticket_id GROUP BY ALL),
+_open AS (SELECT day, assigned_team, count(*) AS n, min(event_time) AS oldest FROM _at_end WHERE status <> 'resolved' GROUP BY ALL),
+_new AS (SELECT CAST(event_time AS DATE) AS day, assigned_team, count(*) AS n,
+                avg(CASE WHEN priority IN ('high', 'critical') THEN 1.0 ELSE 0.0 END) AS share FROM _t GROUP BY ALL)
+SELECT coalesce(n.day, o.day) AS day, coalesce(n.assigned_team, o.assigned_team) AS assigned_team, coalesce(n.n, 0) AS opened,
+       n.share AS urgent_share, coalesce(o.n, 0) AS open_tickets, o.oldest AS oldest_open
+FROM _new n FULL OUTER JOIN _open o ON n.day = o.day AND n.assigned_team = o.assigned_team
+"""
+
+# Exact quantiles (the lower of two middle values); the job's own may be off by a bounded number of ranks.
+TEAM_RESOLUTION_TIMES_SQL = TICKET_HISTORY_CTE + """
+, _solved AS (SELECT t.ticket_id, min((c.changed_at, c.change_id)) AS at FROM _t t JOIN _c c USING (ticket_id)
+              WHERE c.status = 'resolved' AND c.changed_at >= t.event_time GROUP BY ALL),
+_back AS (SELECT DISTINCT s.ticket_id FROM _solved s JOIN _c c USING (ticket_id)
+          WHERE c.status = 'reopened' AND (c.changed_at, c.change_id) > s.at),
+_e AS (SELECT t.*, (epoch_us(s.at[1]) - epoch_us(t.event_time)) / 3.6e9 AS hours, b.ticket_id IS NOT NULL AS back
+       FROM _t t LEFT JOIN _solved s USING (ticket_id) LEFT JOIN _back b USING (ticket_id))
+SELECT assigned_team, priority, count(*) AS tickets, count(hours) AS resolved, count(*) FILTER (WHERE back) AS reopened,
+       avg(hours) AS avg_hours, quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM _e GROUP BY ALL
+"""

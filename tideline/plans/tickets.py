@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators import quality
+from tideline.operators import quality, ticket_history
 from tideline.operators import tickets as ops
 from tideline.session import table_path, work_dir
-from tideline.sources.sinks import read_output, read_split, write_output, write_split
 from tideline.sources.log import read_log_files
+from tideline.sources.sinks import read_output, read_split, staged, write_output, write_split
+from tideline.sources.tables import read_table
 
 # Creation time used for payloads without created_at when no time is given.
 DEFAULT_AS_OF = "1970-01-01T00:00:00"
@@ -195,6 +196,18 @@ def priority_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.priority_escalations(_decoded_with_position(spark, tables_dir))
 
 
+def ticket_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets opened and still open per day and team, for staffing. The log is decoded once, to a table."""
+    tickets = staged(ticket_history.opened_tickets(ticket_log(spark, tables_dir)), "opened_tickets")
+    return ticket_history.ticket_backlog_daily(tickets, read_table(spark, tables_dir, "ticket_changes"))
+
+
+def team_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each team takes to resolve tickets of each priority, and how many come back."""
+    return ticket_history.team_resolution_times(ticket_history.opened_tickets(ticket_log(spark, tables_dir)),
+                                                read_table(spark, tables_dir, "ticket_changes"))
+
+
 def ticket_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per creation day and type with the trailing 7-day average."""
     return ops.ticket_type_trend(decoded_tickets(spark, tables_dir))
