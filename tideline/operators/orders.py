@@ -166,7 +166,8 @@ def sales_factory_correlation(fact: DataFrame, site_metrics: DataFrame) -> DataF
     sales = fact.groupBy(F.col("sale_date").alias("event_date"), "site_code").agg(F.sum("net_revenue").alias("revenue"))
     days = sales.join(site_metrics.select("event_date", "site_code", "metric", "avg_reading"), ["event_date", "site_code"])
     varies = [F.min(c) < F.max(c) for c in ("revenue", "avg_reading")]
-    moves = F.corr(F.col("revenue").cast("double"), "avg_reading")
+    revenue = F.col("revenue").cast("double")
+    moves = F.try_divide(F.covar_pop(revenue, "avg_reading"), F.stddev_pop(revenue) * F.stddev_pop("avg_reading"))
     return days.groupBy("site_code", "metric").agg(
         F.count(F.lit(1)).alias("days"), F.when(varies[0] & varies[1], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), moves))).alias("correlation"))
 

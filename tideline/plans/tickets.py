@@ -8,9 +8,11 @@ once per plan and leave the physical plan to Catalyst and adaptive execution.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline.operators import quality, ticket_history
 from tideline.operators import tickets as ops
+from tideline.operators.ticket_types import fit_ticket_types, suggest_ticket_types
 from tideline.session import table_path, work_dir
 from tideline.sources.log import read_log_files
 from tideline.sources.sinks import read_output, read_split, staged, write_output, write_split
@@ -208,6 +210,19 @@ def team_resolution_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                 read_table(spark, tables_dir, "ticket_changes"))
 
 
+def suggest_ticket_type(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A request type and team, learned from the texts of other tickets, for those without a known type.
+
+    The accuracy on tickets kept out of the learning is written to ``type_accuracy``.
+    """
+    decoded = ops.decode_tickets(ticket_log(spark, tables_dir), keep=("partition", "offset"))
+    tickets = staged(decoded.select("partition", "offset", "ticket_id", "request_type", "request"), "ticket_texts")
+    model = fit_ticket_types(tickets)
+    accuracy = spark.range(1).select(F.lit(model.accuracy).cast("double").alias("accuracy"))
+    write_output(accuracy, f"{out_dir or work_dir(spark, 'suggested_types')}/type_accuracy", single_file=True)
+    return suggest_ticket_types(tickets, model)
+
+
 def ticket_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets per creation day and type with the trailing 7-day average."""
     return ops.ticket_type_trend(decoded_tickets(spark, tables_dir))
@@ -220,8 +235,6 @@ def scan_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticket_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of records in the log: the guard the export job checks before writing."""
-    from pyspark.sql import functions as F
-
     return ticket_log(spark, tables_dir).agg(F.count(F.lit(1)).alias("tickets"))
 
 
