@@ -1,6 +1,7 @@
 """Streaming jobs over several micro-batches and across restarts equal their batch counterparts."""
 
 import os
+import random
 import tempfile
 import time
 
@@ -8,16 +9,18 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tests.rowcompare import compare_rows
+from tests.rowcompare import assert_same_rows, compare_rows
 from tideline.operators import sensors as sensor_ops
 from tideline.operators import tickets as ops
+from tideline.plans.ticket_sql import OPEN_TICKETS_SQL
 from tideline.plans.tickets import ticket_log
 from tideline.sources.log import read_log_files, read_log_stream
-from tideline.sources.tables import read_readings_stream
+from tideline.sources.tables import read_changes_stream, read_readings_stream
 from tideline.streaming import sensors as sensor_streams
 from tideline.streaming import tickets as ticket_streams
-from tideline.streaming.common import run_to_end
+from tideline.streaming.common import UpdateLog, run_to_end
 
 
 def split_table(src: str, dest_dir: str, order_column: str, parts: int, take=None):
@@ -73,20 +76,19 @@ def test_urgent_stream_equals_batch(spark, sf001, tmp):
 def test_live_reports_equal_batch_reports_across_restart(spark, sf001, tmp):
     src = os.path.join(sf001, "ticket_log.parquet")
     log_dir = f"{tmp}/log"
-    empty = read_log_files(spark, src).limit(0)
-    before = ticket_streams.read_reports(spark, f"{tmp}/reports", empty)["metrics"].first()
+    before = ticket_streams.read_reports(spark, f"{tmp}/reports")["metrics"].first()
     assert all(v == 0 for v in before)
     split_table(src, log_dir, "timestamp", 3, take=[0, 1])
     run_to_end(ticket_streams.start_reports(read_log_stream(spark, log_dir, 1), f"{tmp}/reports", f"{tmp}/cp",
                                             available_now=True))
     partial = read_log_files(spark, log_dir)
-    got = ticket_streams.read_reports(spark, f"{tmp}/reports", empty)
+    got = ticket_streams.read_reports(spark, f"{tmp}/reports")
     assert tuple(got["metrics"].first()) == tuple(ops.ticket_metrics(ops.decode_tickets(partial)).first())
     split_table(src, log_dir, "timestamp", 3, take=[2])
     run_to_end(ticket_streams.start_reports(read_log_stream(spark, log_dir, 1), f"{tmp}/reports", f"{tmp}/cp",
                                             available_now=True))
     full = ops.decode_tickets(read_log_files(spark, src))
-    got = ticket_streams.read_reports(spark, f"{tmp}/reports", empty)
+    got = ticket_streams.read_reports(spark, f"{tmp}/reports")
     assert tuple(got["metrics"].first()) == tuple(ops.ticket_metrics(full).first())
     assert [tuple(r) for r in got["tickets_by_type"].collect()] == [tuple(r) for r in ops.tickets_by_type(full).collect()]
     assert [tuple(r) for r in got["tickets_by_priority"].collect()] == [
@@ -109,11 +111,54 @@ def test_hourly_volume_stays_within_watermark_bounds(spark, sf001, tmp):
     assert set(got) <= set(exact)
     for key, n in exact.items():
         assert lower.get(key, 0) <= got.get(key, 0) <= n
-    from tideline.streaming.common import snapshot_latest
 
-    snap = snapshot_latest(spark, f"{tmp}/out", ["hour_start", "request_type"], ticket_streams.HOURLY_VOLUME_SCHEMA,
-                           f"{tmp}/snapshot")
-    assert {(r.hour_start, r.request_type): r.tickets for r in snap.collect()} == got
+
+def test_update_log_folds_and_replays(spark, tmp):
+    """Random changes to ten keys, some of which delete them; every batch is written twice, as after a crash."""
+    rng = random.Random(2)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = UpdateLog(spark, f"{tmp}/t", ["k"], schema, F.col("v") >= 0, fold_every=3)
+    assert log.read().count() == 0
+    state = {}
+    for batch in range(8):
+        changed = {rng.choice([*"abcdefghi", None]): rng.randint(-3, 9) for _ in range(4)}
+        for _ in range(2):
+            log.write(spark.createDataFrame(list(changed.items()), schema), batch)
+        before = dict(state)
+        state |= changed
+        assert {tuple(r) for r in log.read().collect()} == {(k, v) for k, v in state.items() if v >= 0}
+        assert {tuple(r) for r in log.read(batch - 1).collect()} == {(k, v) for k, v in before.items() if v >= 0}
+    assert sorted(d for d in os.listdir(f"{tmp}/t/whole") if "=" in d) == ["batch_id=3", "batch_id=6"]
+    plan = log.read()._jdf.queryExecution().toString()
+    assert "batch_id#" in plan and "> 6" in plan  # older changes aren't read
+
+
+@pytest.mark.parametrize("first", ["log", "changes"])
+def test_open_tickets_do_not_depend_on_what_comes_first(spark, sf001, tmp, first):
+    """One stream delivers everything before the other begins, with a restart in between."""
+    names = {"log": ("ticket_log", "timestamp"), "changes": ("ticket_changes", "changed_at")}
+    for name, (table, order) in names.items():
+        split_table(os.path.join(sf001, f"{table}.parquet"), f"{tmp}/{name}", order, 2, take=[0, 1] if name == first else [])
+    for later in ([], [0], [1]):
+        (other,) = names.keys() - {first}
+        table, order = names[other]
+        split_table(os.path.join(sf001, f"{table}.parquet"), f"{tmp}/{other}", order, 2, take=later)
+        run_to_end(ticket_streams.start_open_tickets(read_log_stream(spark, f"{tmp}/log", 1), read_changes_stream(spark, f"{tmp}/changes", 1),
+                                                     f"{tmp}/queue", f"{tmp}/cp", available_now=True))
+    assert_same_rows(ticket_streams.read_open_tickets(spark, f"{tmp}/queue"), OPEN_TICKETS_SQL, sf001)
+
+
+def test_a_batch_writes_only_counts_it_changed(spark, tmp):
+    from tests.test_tickets_edge import make_log
+
+    # Made-up log: the second file has one more billing ticket of a known client, and one of a new client.
+    for i, messages in enumerate((['{"client_id":"a","request_type":"billing"}', '{"client_id":"b","request_type":"account"}', "not json"],
+                                  ['{"client_id":"a","request_type":"billing","priority":"critical"}', '{"client_id":"c","request_type":"billing","priority":"critical"}'])):
+        make_log(spark, messages).coalesce(1).write.mode("append").parquet(f"{tmp}/log")
+        run_to_end(ticket_streams.start_reports(read_log_stream(spark, f"{tmp}/log"), f"{tmp}/out", f"{tmp}/cp", available_now=True))
+    written = spark.read.parquet(f"{tmp}/out/tickets_by_type/changes").where("batch_id = 1")
+    assert [(r["request_type"], r["count"]) for r in written.collect()] == [("billing", 3)]
+    assert tuple(ticket_streams.read_reports(spark, f"{tmp}/out")["metrics"].first()) == (5, 3, 0, 1, 0, 2, 3)
 
 
 def test_sensor_metrics_miss_late_readings_only(spark, sf001, tmp):

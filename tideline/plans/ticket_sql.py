@@ -301,3 +301,12 @@ SELECT assigned_team, priority, count(*) AS tickets, count(hours) AS resolved, c
        avg(hours) AS avg_hours, quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
 FROM _e GROUP BY ALL
 """
+
+# Each ticket's last record, unless its last change resolved it.
+OPEN_TICKETS_SQL = TICKET_HISTORY_CTE + """
+, _record AS (SELECT * FROM _dec WHERE ticket_id IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1),
+_change AS (SELECT * FROM _c QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT r.ticket_id, r.client_id, r.created_at, r.request, r.request_type, r.priority, r.assigned_team, c.changed_at AS reopened_at
+FROM _record r LEFT JOIN _change c ON r.ticket_id = c.ticket_id WHERE c.status IS DISTINCT FROM 'resolved'
+"""

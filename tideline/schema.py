@@ -57,6 +57,16 @@ REPORT_FORMATS = ("parquet", "json")
 # Order lifecycle; a later status wins a tie on updated_at.
 ORDER_STATUS_RANK = ("placed", "shipped", "delivered", "cancelled")
 
+# Status changes of tickets, as the help desk exports them.
+TICKET_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), True),
+        T.StructField("ticket_id", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("changed_at", T.TimestampType(), True),
+    ]
+)
+
 SENSOR_READING_SCHEMA = T.StructType(
     [
         T.StructField("reading_id", T.LongType(), True),
