@@ -16,14 +16,42 @@ from tideline.llm.common import append_columns, column, map_texts, materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
-# Common English insults, as voters that need no labels.
-INSULTS = frozenset("idiot stupid moron loser scum trash worthless pathetic disgusting clown dumb fool".split())
-# Ways of writing that may go with abuse; the labels decide whether they do.
+# Words of abuse by language, as voters that need no labels: insults, contempt, threats and coarse words.
+ABUSE = {
+    "en": "idiot idiots stupid moron morons loser losers scum trash garbage worthless pathetic disgusting clown dumb dumbass fool imbecile cretin "
+          "retard retarded vermin filth filthy pig pigs bastard bastards bitch slut whore freak creep lowlife degenerate parasite coward liar ugly "
+          "asshole crap bullshit shit fuck fucking damn hate kill",
+    "es": "idiota idiotas estúpido estúpida imbécil tonto tonta basura escoria inútil patético asqueroso cerdo cabrón puta mierda maldito payaso cobarde odio",
+    "fr": "idiote imbécile crétin débile connard connasse salaud salope ordure merde pute minable dégoûtant raclure bouffon abruti haine",
+    "de": "idioten dumm dummkopf trottel abschaum müll wertlos erbärmlich widerlich arschloch schwein hure scheiße scheiss missgeburt versager feigling hass",
+}
+INSULTS = frozenset(word for words in ABUSE.values() for word in words.split())
+# Turns of abuse, each looked for only in texts that hold one of its words (in front).
+TURNS = (
+    ("!threat", "will gonna going", re.compile(r"\b(?:i|we)(?:'ll| will| am going to|'m going to|'m gonna| gonna) (?:kill|hurt|find|beat|destroy|end) you\b")),
+    ("!silencing", "shut gueule klappe maul cállate", re.compile(r"\b(?:shut (?:the \w+ )?up|ta gueule|halt die klappe|halt's maul|cállate)\b")),
+    ("!sending away", "hell lost diablo enfer hölle", re.compile(r"\b(?:go to hell|get lost|vete al diablo|va en enfer|fahr zur hölle)\b")),
+    ("!addressed", "you your you're du tu eres vous", re.compile(
+        r"\b(?:you|you're|your|du|tu|eres|vous)\b(?: \w+){0,3} (?:" + "|".join(sorted(INSULTS)) + r")\b")),
+)
+TURNS = tuple((name, frozenset(words.split()), pattern) for name, words, pattern in TURNS)
+
+
+def capitals(text: str, lower: str) -> int:
+    """Capital letters in ``text``: the characters that lower-casing (``lower``) changes."""
+    if len(text) != len(lower):
+        return sum(map(str.isupper, text))
+    codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), "<u4") for t in (text, lower)]
+    return int(np.count_nonzero(codes[0] != codes[1]))
+
+
+# Ways of writing that may go with abuse, from the text, its lower-cased form and its number of letters.
 PATTERNS = (
-    ("!shouting", lambda text: len(text) > 20 and sum(map(str.isupper, text[::7])) > 0.5 * len(text[::7])),
-    ("!exclaiming", lambda text: text.count("!!") > 2),
-    ("!symbols", lambda text: text.count("***") > 2),
+    ("!shouting", lambda text, lower, letters: letters > 20 and 2 * capitals(text, lower) > letters),
+    ("!exclaiming", lambda text, lower, letters: text.count("!!") > 2),
+    ("!masking", lambda text, lower, letters: text.count("***") > 2),
 )
+WITHOUT_LABELS = INSULTS | {name for name, *_ in TURNS + PATTERNS}
 
 
 def entries(text: str) -> set[str]:
@@ -33,13 +61,17 @@ def entries(text: str) -> set[str]:
 
 
 def votes(text: str, stems: dict[int, frozenset], words: frozenset) -> set[str]:
-    """The voters that find ``text`` toxic: entries of the lexicon, given by length of stem, and patterns."""
-    own = set(WORD.findall(text.lower()))
+    """The voters that find ``text`` toxic: entries of the lexicon, given by length of stem, turns and patterns."""
+    lower = text.lower()
+    every = WORD.findall(lower)
+    own = set(every)
     found = own & words
     for n, lexicon in stems.items():
         if lexicon:
             found |= {s + "-" for s in {w[:n] for w in own if len(w) > n} & lexicon}
-    return found | {name for name, holds in PATTERNS if holds(text)}
+    found |= {name for name, hints, pattern in TURNS if not hints.isdisjoint(own) and pattern.search(lower)}
+    letters = sum(map(len, every))
+    return found | {name for name, holds in PATTERNS if holds(text, lower, letters)}
 
 
 @dataclass(frozen=True)
@@ -57,24 +89,25 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights.get(v, 0.0) for v in found), -30, 30))))
 
 
-def label_model(cast: np.ndarray, marked: np.ndarray, rounds: int = 10, trust: float = 0.95) -> np.ndarray:
+def label_model(cast: np.ndarray, marked: np.ndarray, rounds: int = 10, start: float = 0.95) -> np.ndarray:
     """How likely each row is toxic, from the votes of ``cast`` (rows x voters) and its label.
 
-    A generative model: a row's hidden class decides how often each voter votes. Its accuracies come from
-    expectation maximisation, which starts from the labels; the labels then count as one more voter that
-    is right with probability ``trust``. Voters that agree within a class aren't independent: each
-    counts by the inverse of its correlations with all, so that many stems of one word weigh as one.
+    A generative model: a row's hidden class decides how often each voter votes. A voter that is silent says nothing, as a
+    word of one language can't speak for texts in another; only the label always votes. How often each is right comes
+    from their agreement, by expectation maximisation, which starts from labels that are right with probability
+    ``start``. Voters that agree within a class aren't independent: each counts by the inverse of its correlations with
+    all, so that many stems of one word weigh as one.
     """
-    likely = np.where(marked, trust, 1 - trust)
+    likely = np.where(marked, start, 1 - start)
     for _ in range(rounds):
         toxic, clean = likely.sum() + 1, (1 - likely).sum() + 1
-        hit, slip = (likely @ cast + 0.1) / toxic, ((1 - likely) @ cast + 0.1) / clean
-        hit, slip = np.clip(hit, 1e-6, 1 - 1e-6), np.clip(slip, 1e-6, 1 - 1e-6)
+        hit, slip = ((p @ cast + 0.1) / n for p, n in ((likely, toxic), (1 - likely, clean)))
         rest = cast - np.outer(likely, hit) - np.outer(1 - likely, slip)
         rest /= np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
         alike = 1 / np.maximum(1, np.clip(rest.T @ rest, 0, 1).sum(axis=1))
-        odds = np.log(toxic / clean) + np.where(marked, 1, -1) * np.log(trust / (1 - trust))
-        odds = odds + cast @ (alike * np.log(hit / slip)) + (1 - cast) @ (alike * np.log((1 - hit) / (1 - slip)))
+        right, wrong = (likely @ marked + start) / toxic, ((1 - likely) @ marked + 1 - start) / clean
+        label = np.where(marked, np.log(right / wrong), np.log((1 - right) / (1 - wrong)))
+        odds = np.log(toxic / clean) + cast @ (alike * np.log(hit / slip)) + label
         likely = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return likely
 
@@ -128,7 +161,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max
     ratio = 2 * (part(F.col("a"), expected) + part(F.col("b"), F.col("a") + F.col("b") - expected))
     telling = counted.where((F.col("a") > 2) & (F.col("a") > 2 * expected)).withColumn("ratio", ratio).where(F.col("ratio") >= evidence)
     mined = {r["entry"] for r in telling.orderBy(F.desc("ratio"), "entry").limit(max_voters).collect()}
-    voters = sorted(mined | INSULTS | {name for name, _ in PATTERNS})
+    voters = sorted(mined | WITHOUT_LABELS)
     stems, words = Model(weights=dict.fromkeys(voters, 0.0)).lexicon()
 
     def vote(table: pa.StructArray) -> list:
