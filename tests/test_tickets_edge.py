@@ -58,6 +58,14 @@ def test_urgent_and_fallback_team(edge_log):
     assert routed.where(F.col("assigned_team").isNull()).count() == 0
 
 
+def test_decimal_numbers_stay_as_written(spark):
+    # Made-up payloads; the numbers inside texts must stay as they are too, and a malformed number is no JSON.
+    log = make_log(spark, ['{"client_id":1.50,"priority":"1.50"}', '{"client_id": 1e3 ,"request":"\\"client_id\\": 7.0, }"}', '{"client_id":2.0,"client_id":-2.00}',
+                           '{"client_id":1234567890123456789.125}', '{"client_id":01.5}', '{"client_id":12,"x":1.5}'])
+    rows = [(r["client_id"], r["request"], r["priority"]) for r in ops.decode_tickets(log).collect()]
+    assert rows == [("1.50", None, "1.50"), ("1e3", '"client_id": 7.0, }', None), ("-2.00", None, None), ("1234567890123456789.125", None, None), (None,) * 3, ("12", None, None)]
+
+
 def test_decoder_keeps_text_of_numbers_and_bad_rows(spark):
     # Made-up payloads: nested value, repeated key, array, truncated text, empty and NULL.
     log = make_log(spark, ['{"ticket_id":"a","client_id":{"x":[1,2]},"priority":"low","priority":"high"}',

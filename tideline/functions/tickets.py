@@ -29,6 +29,11 @@ JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowN
 END_MARK = "_end_of_payload"
 MARKED_TICKETS_SCHEMA = T.ArrayType(T.StructType(TICKET_SCHEMA.fields + [T.StructField(END_MARK, T.StringType(), True)]))
 
+# The beginning of a value that is a number with a fraction or an exponent, and a ticket field with such a value.
+BARE_DECIMAL = r'"\s*:\s*-?[0-9]+[.eE]'
+FIELD_DECIMAL = (r'(?<!\\)"(' + "|".join(TICKET_FIELDS)
+                 + r')"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+))(?=\s*[,}])')
+
 # created_at as documented: date, 'T', time, optional 1-6 fraction digits,
 # optional UTC designator. "\z" anchors at the true end of the text.
 ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?\z"
@@ -45,36 +50,39 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
-def _parsed(value: Column | str) -> tuple[Column, Column]:
-    """The ticket of a payload, and whether the payload is exactly one JSON object (NULL counts as no).
+def _decimals_as_text(payload: Column) -> Column:
+    """``payload`` with quotes round the decimal numbers of ticket fields, as the JSON reader would print them anew (1.50 as 1.5)."""
+    return F.when(payload.rlike(BARE_DECIMAL), F.regexp_replace(payload, FIELD_DECIMAL, r'"$1":"$2"')).otherwise(payload)
+
+
+def parse_payload(value: Column | str = "value") -> Column:
+    """A payload parsed with the fixed ticket schema, for :func:`ticket_of` and :func:`is_ticket`.
 
     The JSON reader stops at the end of the first value, so trailing text and joined objects would go
-    unseen. Between an opening bracket and an end mark they break the list or change its length.
+    unseen. Between an opening bracket and an end mark they break the list or change its length. Keep the result in a
+    column of its own: parsing is what costs, and both functions look at it more than once.
     """
-    listed = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{END_MARK}":1}}]'))
-    found = F.from_json(listed, MARKED_TICKETS_SCHEMA, JSON_READ_OPTIONS)
-    whole = (F.size(found) == 2) & F.get(found, F.lit(1)).getField(END_MARK).isNotNull()
-    ticket = F.get(found, F.lit(0))
-    return ticket, whole & ticket.isNotNull()
+    listed = F.concat(F.lit("["), _decimals_as_text(payload_text(value)), F.lit(f',{{"{END_MARK}":1}}]'))
+    return F.from_json(listed, MARKED_TICKETS_SCHEMA, JSON_READ_OPTIONS)
 
 
-def parse_ticket(value: Column | str = "value") -> Column:
-    """Parse a payload into a ticket struct with the six fields of the fixed schema.
+def is_ticket(parsed: Column | str) -> Column:
+    """True when a parsed payload was exactly one JSON object, else false (never NULL).
 
-    Absent keys and JSON nulls give NULL, numbers and nested values keep their
-    JSON text, the last of repeated keys wins, and anything that is not exactly one
-    JSON object gives NULL: truncated or trailing text, several objects, NaN.
+    NULL, empty, malformed and truncated text, trailing text, NaN, arrays and scalars are not objects.
     """
-    ticket, whole = _parsed(value)
-    return F.when(whole, ticket)
+    found = F.col(parsed) if isinstance(parsed, str) else parsed
+    whole = (F.size(found) == 2) & F.get(found, F.lit(1)).getField(END_MARK).isNotNull() & F.get(found, F.lit(0)).isNotNull()
+    return F.coalesce(whole, F.lit(False))
 
 
-def is_json_object(value: Column | str = "value") -> Column:
-    """True when the payload is exactly one JSON object, else false (never NULL).
+def ticket_of(parsed: Column | str) -> Column:
+    """The ticket struct of a parsed payload, with the six fields of the fixed schema; NULL unless it was one JSON object.
 
-    NULL, empty, malformed and truncated text, arrays and scalars are not objects.
+    Absent keys and JSON nulls give NULL, numbers and nested values keep their JSON text, and the last of repeated keys wins.
     """
-    return F.coalesce(_parsed(value)[1], F.lit(False))
+    found = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.when(is_ticket(found), F.get(found, F.lit(0)))
 
 
 def missing_keys(value: Column | str, required: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.tickets import event_time, is_urgent, parse_ticket, team_for
+from tideline.functions.tickets import event_time, is_urgent, parse_payload, team_for, ticket_of
 from tideline.functions.time import seconds_between, utc_date, utc_hour
 from tideline.operators.sessions import sessionize
 from tideline.operators.topn import top_n
@@ -22,9 +22,11 @@ def decode_tickets(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat ticket row per log record, bad messages as all-NULL rows.
 
     ``keep`` names log columns (e.g. ``partition``, ``offset``, ``timestamp``)
-    to carry in front of the six ticket fields; the rest of the log is dropped.
+    to carry in front of the six ticket fields; the rest of the log is dropped. The
+    one-element list keeps filters on ticket fields behind the parsing, which they would otherwise repeat.
     """
-    return log.select(*keep, parse_ticket("value").alias("_t")).select(*keep, *[F.col(f"_t.{c}").alias(c) for c in TICKET_FIELDS])
+    parsed = log.select(*keep, parse_payload("value").alias("_parsed")).select(*keep, F.explode(F.array(ticket_of("_parsed"))).alias("_t"))
+    return parsed.select(*keep, *[F.col(f"_t.{c}").alias(c) for c in TICKET_FIELDS])
 
 
 def with_event_time(tickets: DataFrame, name: str = "event_time") -> DataFrame:
