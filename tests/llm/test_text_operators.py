@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, fingerprints, license_scan, line_dedup, packing, piece_counts, similar_texts, topk, toxicity, warc
+from tideline.llm.common import split_by_ids
 from tideline.llm.components import connected_components
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -47,6 +48,16 @@ def test_repeated_lines_stay_in_the_first_document(docs, empty):
     assert line_dedup.drop_repeated_lines(empty, filter_bits=1 << 19).count() == 0
 
 
+def test_rows_split_by_ids(spark):
+    rows = spark.range(2000).withColumn("id", F.when(F.col("id") < 1999, F.col("id")))
+    ids = spark.createDataFrame([(3,), (1500,), (None,)], "doc long")
+    for bits, most in ((1 << 27, 3), (64, 2000)):
+        may, others = (sorted(str(r[0]) for r in part.collect()) for part in split_by_ids(rows, F.col("id"), ids, bits))
+        assert len(may) + len(others) == 2000 and {"3", "1500", "None"} <= set(may) and len(may) <= most
+    may, others = split_by_ids(rows, F.col("id"), ids.limit(0))
+    assert may.count() == 0 and others.count() == 2000
+
+
 def test_full_filters_change_nothing(docs):
     """With far too few bits every line is a suspect, and the result is the same."""
     wide, narrow = (line_dedup.drop_repeated_lines(docs, filter_bits=b).select("doc_id", "text") for b in (1 << 19, 8))

@@ -61,6 +61,23 @@ def append_columns(df: DataFrame, make: Callable[[pa.StructArray], list], withou
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], *outputs)
 
 
+def split_by_ids(rows: DataFrame, key: Column, ids: DataFrame, bits: int = 1 << 27) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be in the one column of ``ids``, and those for which it surely isn't, without a shuffle of ``rows``.
+
+    The ids are kept as ``bits`` bits, one for the hash of each, which is the most that is broadcast.
+    """
+    def spot(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(bits)) + 1
+
+    held = ids.select(spot(F.col(ids.columns[0])).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("_held"))
+    place = F.bitmap_bit_position(spot(key))
+    byte = F.conv(F.hex(F.substring("_held", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number(spot(key))).join(F.broadcast(held), "_bucket", "left")
+    may = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return marked.where(may).select(rows.columns), marked.where(~may).select(rows.columns)
+
+
 def grouped_batches(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of the rows of one ``key`` each, from batches that are sorted by an integer key.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.common import append_columns, column, map_texts, materialize
+from tideline.llm.common import append_columns, column, map_texts, materialize, split_by_ids
 
 BLANKS = b" \t\n\x0b\x0c\r"
 SLICE = 1 << 16  # bytes of a filter that travel as one row
@@ -115,7 +115,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
 
     Two Bloom filters of ``filter_bits`` bits find the lines that may repeat, and only their hashes are
     shuffled to confirm it. About 16 bits for each different line keep others out; with fewer the result
-    is the same, and more hashes are shuffled.
+    is the same, and more hashes are shuffled. Only texts that lose lines are shuffled themselves.
     """
     source = docs.select(column(id_column).alias("doc"), column(text_column).alias("text"))
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_filter(source, min_chars, filter_bits))
@@ -153,7 +153,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int =
         return [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64())]
 
     rows = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"))
-    joined = rows.join(drops, F.col("row").getField(id_column).eqNullSafe(F.col("doc")), "left").select("row", "keys")
+    drops = materialize(drops, "dropped-lines")
+    own_id = F.col("row").getField(id_column)
+    loses, whole = split_by_ids(rows, own_id, drops.select("doc"))
+    joined = loses.join(drops, own_id.eqNullSafe(F.col("doc")), "left").select("row", "keys").unionByName(whole, allowMissingColumns=True)
     cleaned = append_columns(joined, clean, kept="string", n_lines="long", n_dropped="long")
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return cleaned.select(*[F.col("kept").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in others],
