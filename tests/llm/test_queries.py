@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tideline.llm import bpe, queries, toxicity
@@ -151,7 +152,7 @@ def test_license_notices(spark, odd_dir, texts):
 
 @needs_ranks
 def test_pipeline_stages(spark, odd_dir, texts):
-    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumns({c: F.lit(c) for c in ("score", "n_lines", "n_dropped", "class_id")})
     scores = by_id(queries.toxicity_scores(spark, odd_dir))
     clean = corpus_pipeline.without_toxic(spark, docs, odd_dir)
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.select("doc_id").collect()} == {i for i, r in scores.items() if not r["predicted"]}
@@ -159,6 +160,7 @@ def test_pipeline_stages(spark, odd_dir, texts):
     assert lines.columns == docs.columns
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in lines.collect()} == {i: (t, len(t)) for i, (_, _, t) in without_repeats(texts).items()}
     groups = by_id(queries.similar_documents(spark, odd_dir))
+    assert clean.where("score <> 'score'").count() == lines.where("n_lines <> 'n_lines' or n_dropped <> 'n_dropped'").count() == 0
     single = corpus_pipeline.one_of_each_group(spark, docs, odd_dir)
     assert single.columns == docs.columns and {r["doc_id"] for r in single.select("doc_id").collect()} == {i for i, r in groups.items() if r["class_id"] == i}
     packed = corpus_pipeline.packed_sequences(spark, docs.limit(50), odd_dir)
