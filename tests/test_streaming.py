@@ -276,6 +276,28 @@ def test_lake_archive_and_compaction_keep_every_row(spark, sf001, tmp):
     assert after < before
 
 
+def test_compaction_writes_only_dates_that_grew(spark, sf001, tmp):
+    from tideline.plans.lake import compact_lake
+
+    def files():
+        return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(f"{tmp}/compacted") for f in fs if f.endswith(".parquet")}
+
+    raw = sensor_streams.lake_rows(spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")))
+    raw.repartition(8).write.partitionBy("event_date").parquet(f"{tmp}/lake")
+    target = 16 * 1024
+    compact_lake(spark, f"{tmp}/lake", f"{tmp}/compacted", target)
+    first = files()
+    sizes = sorted(first.values())
+    assert len(sizes) > 40 and sizes[-1] < 1.5 * target
+    compact_lake(spark, f"{tmp}/lake", f"{tmp}/compacted", target)
+    assert files() == first
+    late = raw.where("event_date = '2026-10-05'").limit(3)
+    late.write.mode("append").partitionBy("event_date").parquet(f"{tmp}/lake")
+    compacted = compact_lake(spark, f"{tmp}/lake", f"{tmp}/compacted", target)
+    assert {f.split("event_date=")[1][:10] for f in files().keys() ^ first.keys()} == {"2026-10-05"}
+    assert compacted.count() == raw.count() + 3
+
+
 def test_stream_dedupe_drops_resends_within_delay(spark, tmp):
     from tests.test_tickets_edge import make_log
 

@@ -5,58 +5,55 @@ from __future__ import annotations
 import math
 import os
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.schema import READING_COLUMNS
-from tideline.streaming.sensors import read_lake
+from tideline.sources.tables import read_or_empty
+from tideline.streaming.sensors import LAKE_SCHEMA, read_lake
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
-# Compressed bytes per reading assumed when the lake's size cannot be read.
-ASSUMED_ROW_BYTES = 40
 
-
-def total_bytes(spark: SparkSession, lake: DataFrame, path: str) -> int | None:
+def total_bytes(spark: SparkSession, lake: DataFrame, path: str) -> int:
     """Bytes stored under ``path``, from the file system's own summary (no data is read).
 
-    Falls back to the sizes of the lake's local files when the session gives
-    no file-system access; None when neither is available.
+    A session without file-system access (Spark Connect) adds up the lake's files, which must then be local.
     """
     try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hadoop_path).getLength())
-    except Exception:  # a remote (Spark Connect) session has no SparkContext
-        files = [f[len("file:"):] if f.startswith("file:") else f for f in lake.inputFiles()]
-        local = [f for f in files if os.path.exists(f)]
-        return sum(os.path.getsize(f) for f in local) if local and len(local) == len(files) else None
+        context = spark.sparkContext
+    except PySparkAttributeError:
+        return sum(os.path.getsize(f.removeprefix("file:")) for f in lake.inputFiles())
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return int(hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).getContentSummary(hadoop_path).getLength())
 
 
 def compact_lake(spark: SparkSession, lake_path: str, out_path: str,
                  target_file_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Rewrite the lake at ``lake_path`` into ``out_path`` with files near ``target_file_bytes``.
-
-    Each date gets ceil(date bytes / target) files: its rows are hashed into
-    that many groups and the rows are shuffled by (date, group), so one task
-    writes one group's file. The plan needs one row count per date partition
-    (read from file footers); that list, one entry per date, is the only
-    thing brought to the driver and broadcast back. The new lake is published by the job commit as a
-    whole, so a reader sees either the old lake or the complete new one, never
-    a half-replaced partition. Rows, duplicates included, and partitions are
-    unchanged.
+    """Keep ``out_path`` a copy of the lake at ``lake_path`` with files near ``target_file_bytes``; returns its rows.
+
+    Only dates whose number of rows differs from the copy are written, as the raw lake only ever grows: a second run
+    rewrites nothing, and while the lake is being fed, a run costs what came in. Each date gets ceil(date bytes /
+    target) files, each written by a task of its own. A date is published by one rename of its
+    folder, so readers never see half of it. Rows, duplicates included, and partitions are unchanged.
+
+    The row counts come from file footers; that list, one entry per date, is all that is brought to the driver
+    and broadcast back.
     """
     lake = read_lake(spark, lake_path)
-    per_date = lake.groupBy("event_date").agg(F.count(F.lit(1)).alias("_rows")).collect()
-    rows = sum(r["_rows"] for r in per_date)
-    size = total_bytes(spark, lake, lake_path)
-    bytes_per_row = (size / max(rows, 1)) if size else ASSUMED_ROW_BYTES
-    plan = [(r["event_date"], max(1, math.ceil(r["_rows"] * bytes_per_row / target_file_bytes))) for r in per_date]
-    files = spark.createDataFrame(plan, "event_date date, _files long")
-    tasks = max(1, sum(n for _, n in plan))
-    grouped = lake.join(F.broadcast(files), "event_date", "inner").withColumn(
-        "_group", F.pmod(F.xxhash64(*READING_COLUMNS), F.col("_files")))
-    (grouped.repartition(tasks, "event_date", "_group").drop("_files", "_group")
-     .write.mode("errorifexists").partitionBy("event_date").parquet(out_path))
-    return read_lake(spark, out_path)
+    counts = [{r["event_date"]: r["n"] for r in table.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+              for table in (lake, read_or_empty(spark, out_path, LAKE_SCHEMA))]
+    grown = {date: n for date, n in counts[0].items() if counts[1].get(date) != n}
+    if grown:
+        row_bytes = total_bytes(spark, lake, lake_path) / sum(counts[0].values())
+        plan, first = [], 0
+        for date, n in grown.items():
+            files = max(1, math.ceil(n * row_bytes / target_file_bytes))
+            plan.append((date, first, files))
+            first += files
+        dealt = lake.join(F.broadcast(spark.createDataFrame(plan, "date date, first int, files int")), F.col("event_date").eqNullSafe(F.col("date")))
+        file = F.col("first") + F.pmod(F.xxhash64(*READING_COLUMNS), F.col("files")).cast("int")
+        (dealt.withColumn("file", file).repartitionById(first, "file").select(*LAKE_SCHEMA.names)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out_path))
+    return read_or_empty(spark, out_path, LAKE_SCHEMA)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 from tideline.functions.time import utc_date
 from tideline.operators import orders as ops
 from tideline.sources.sinks import overwrite_dates, staged
+from tideline.sources.tables import read_or_empty
 
 ORDER_TABLE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("client_id", T.StringType()), T.StructField("site_code", T.StringType()),
@@ -29,24 +29,14 @@ FACT_SCHEMA = T.StructType([
     T.StructField("data_is_fresh_as_of", T.TimestampType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``; an empty one before the first load."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
     """The current state of every order loaded so far."""
-    return _read(spark, path, ORDER_TABLE_SCHEMA).select(*ops.ORDER_COLUMNS)
+    return read_or_empty(spark, path, ORDER_TABLE_SCHEMA).select(*ops.ORDER_COLUMNS)
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales fact with the load that wrote each date and how fresh its source was."""
-    return _read(spark, path, FACT_SCHEMA)
+    return read_or_empty(spark, path, FACT_SCHEMA)
 
 
 def _is_one_of(column: str, dates: list[dt.date | None]) -> Column:
@@ -73,7 +63,7 @@ class OrderMerge:
 
     def __init__(self, spark: SparkSession, path: str, delta: DataFrame):
         self.path = path
-        self.stored = _read(spark, path, ORDER_TABLE_SCHEMA)
+        self.stored = read_or_empty(spark, path, ORDER_TABLE_SCHEMA)
         changed = staged(superseding_orders(self.stored, delta), "changed_orders")
         both = F.when(F.col("known"), F.array("order_date", "former_date")).otherwise(F.array("order_date"))
         self.dates = [r[0] for r in changed.select(F.explode(both)).distinct().collect()]  # one entry a date
