@@ -243,7 +243,7 @@ def test_validation_jobs_write_accepted_and_rejected_apart(spark, sf001, tmp):
     assert readings.count() == spark.read.parquet(os.path.join(sf001, "sensor_readings.parquet")).count()
     assert {"is_valid=true", "is_valid=false"} <= set(os.listdir(f"{tmp}/readings"))
     quarantined = tickets.quarantine_tickets(spark, sf001, f"{tmp}/q")
-    accepted = spark.read.parquet(f"{tmp}/q/accepted")
+    accepted = spark.read.parquet(f"{tmp}/q/is_ticket=true")
     assert quarantined.count() + accepted.count() == tickets.ticket_log(spark, sf001).count()
 
 

@@ -121,7 +121,7 @@ def test_field_rules_order(spark):
         '{"ticket_id":"TCK-1","client_id":"CLIENT_12345","created_at":"2026-10-01T00:00:00Z"}',
         '{"client_id":"CLIENT_1234","created_at":"2026-10-01T00:00:00"}',
     ]
-    rows = {r.offset: list(r.violations) for r in quality.check_field_rules(make_log(spark, payloads)).collect()}
+    rows = {r.offset: list(r.violations) for r in quality.check_field_rules(ops.decode_tickets(make_log(spark, payloads), keep=("partition", "offset"))).collect()}
     assert 0 not in rows
     assert rows[1] == ["ticket_id_not_uuid", "ticket_id_repeated", "client_id_format", "created_at_format",
                        "request_too_long"]

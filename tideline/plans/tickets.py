@@ -167,15 +167,16 @@ def validate_tickets(spark: SparkSession, tables_dir: str, out_path: str | None
     return read_split(spark, path, validated.schema)
 
 
-def quarantine_tickets(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+def quarantine_tickets(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Set aside records that are not tickets, apart from the conformed ones; returns the quarantine."""
-    base = out_dir or work_dir(spark, "quarantine")
-    log = ticket_log(spark, tables_dir)
-    quarantined = quality.quarantine_tickets(log)
-    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
-    quality.conform_tickets(log, as_of).write.mode("overwrite").parquet(f"{base}/accepted")
-    return spark.read.schema(quarantined.schema).parquet(f"{base}/quarantine")
+    """Set aside records that are not tickets, apart from the conformed ones; returns the quarantine.
+
+    Both kinds are written in one pass over the log, to ``is_ticket=true`` and ``is_ticket=false``.
+    """
+    path = out_path or work_dir(spark, "quarantine")
+    sorted_out = quality.sort_out_tickets(ticket_log(spark, tables_dir), as_of)
+    write_split(sorted_out, path, "is_ticket")
+    return read_split(spark, path, sorted_out.schema, accepted=False).select(*quality.QUARANTINE_COLUMNS)
 
 
 def conform_tickets(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -184,8 +185,9 @@ def conform_tickets(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
 
 
 def check_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records breaking a documented field rule, with the rules they break."""
-    return quality.check_field_rules(ticket_log(spark, tables_dir))
+    """Records breaking a documented field rule, with the rules they break. The log is decoded once, to a table."""
+    decoded = ops.decode_tickets(ticket_log(spark, tables_dir), keep=("partition", "offset"))
+    return quality.check_field_rules(staged(decoded, "decoded_tickets"))
 
 
 def dedupe_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
