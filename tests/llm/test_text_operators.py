@@ -209,14 +209,14 @@ def test_toxicity_learns_stems_from_labels(spark, empty):
     assert none.score({"idiot", "moron"}) > 0.9 > 0.1 > none.score(set())
 
 
-@pytest.mark.parametrize("stretch", [1.0, 9.0])
-def test_top_products_equal_all_products(spark, stretch):
+@pytest.mark.parametrize("stretch,at_once", [(1.0, 2048), (9.0, 2048), (1.0, 4)])
+def test_top_products_equal_all_products(spark, stretch, at_once):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)) * np.exp(stretch * rng.random((300, 1)) / 3)
     vectors[20:40] = vectors[20]
     rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)] + [(500, None, 1), (510, [float("nan")] * 8, 1), (520, [], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, bucket int")
-    got = {tuple(r) for r in topk.top_products(table, F.col("vec_id") % 10 == 0, 5, bucket_size=50).collect()}
+    got = {tuple(r) for r in topk.top_products(table, F.col("vec_id") % 10 == 0, 5, bucket_size=50, queries_at_once=at_once).collect()}
     whole = np.floor(256 * np.vstack([vectors, np.zeros((1, 8))])).astype(int)
     ids = np.array([*range(300), 520])
     want = set()

@@ -97,22 +97,25 @@ class Bucket:
         return [(query_id, int(ids[i]), int(scores[i])) for i in best]
 
 
-def search_buckets(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def search_buckets(candidates: DataFrame, queries: DataFrame, k: int, queries_at_once: int) -> DataFrame:
     """The ``k`` best of each bucket for each query dealt to it: ``query_id, vec_id, score``.
 
     ``candidates`` has ``bucket, vec_id, vector, norm``; ``queries`` also ``least``. A task holds one bucket
-    at a time and lets the queries stream past.
+    at a time and lets about ``queries_at_once`` queries stream past; a bucket that more of them search goes to several tasks.
     """
-    both = candidates.select("bucket", F.lit(0).alias("kind"), "vec_id", "vector", "norm", F.lit(None).cast("long").alias("least")).unionByName(
-        queries.select("bucket", F.lit(1).alias("kind"), "vec_id", "vector", "norm", "least"))
+    blocks = queries.groupBy("bucket").agg(F.ceil(F.count("*") / queries_at_once).cast("int").alias("blocks"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    both = candidates.join(blocks, "bucket").select("bucket", each, F.lit(0).alias("kind"), "vec_id", "vector", "norm", F.lit(None).cast("long").alias("least"))
+    both = both.unionByName(queries.join(blocks, "bucket").select(
+        "bucket", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int").alias("block"), F.lit(1).alias("kind"), "vec_id", "vector", "norm", "least"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, bucket = None, [], None
         for batch in batches:
             hits = []
-            for at, kind, vec_id, vector, norm, least in zip(*[c.to_pylist() for c in batch.columns]):
-                if at != current:
-                    current, held, bucket = at, [], None
+            for at, block, kind, vec_id, vector, norm, least in zip(*[c.to_pylist() for c in batch.columns]):
+                if (at, block) != current:
+                    current, held, bucket = (at, block), [], None
                 if kind == 0:
                     held.append((vec_id, vector, norm))
                 elif held or bucket:
@@ -122,10 +125,10 @@ def search_buckets(candidates: DataFrame, queries: DataFrame, k: int) -> DataFra
             columns = zip(*hits) if hits else [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
-    return both.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(search, HITS)
+    return both.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "kind").mapInArrow(search, HITS)
 
 
-def top_products(vectors: DataFrame, is_query, k: int, scale: int = 256, bucket_size: int = 8192,
+def top_products(vectors: DataFrame, is_query, k: int, scale: int = 256, bucket_size: int = 8192, queries_at_once: int = 2048,
                  id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """For each vector with ``is_query`` (a condition on ``vec_id``), the ``k`` others with the largest inner products.
 
@@ -153,7 +156,7 @@ def top_products(vectors: DataFrame, is_query, k: int, scale: int = 256, bucket_
     candidates = every.join(F.broadcast(bounds), "band").withColumn("bucket", F.col("first_bucket") + salt)
     queries = every.where(is_query).groupBy("vec_id").agg(F.min(F.struct("vector", "norm")).alias("own")).select("vec_id", "own.*")
     none = F.lit(None).cast("long")
-    start = search_buckets(candidates.where("bucket = 0"), queries.select("*", F.lit(0).alias("bucket"), none.alias("least")), k)
+    start = search_buckets(candidates.where("bucket = 0"), queries.select("*", F.lit(0).alias("bucket"), none.alias("least")), k, queries_at_once)
     start = materialize(start, "first-bucket")
     least = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     # buckets lie in the order of length, so those that can hold a better one come first
@@ -162,6 +165,6 @@ def top_products(vectors: DataFrame, is_query, k: int, scale: int = 256, bucket_
              for _, begin, wide, longest in table]
     last = F.greatest(*reach, F.lit(0)) if reach else F.lit(0)
     visits = visits.withColumn("last", last).where("last > 1").withColumn("bucket", F.explode(F.sequence(F.lit(1), F.col("last") - 1)))
-    hits = start.unionByName(search_buckets(candidates.where("bucket > 0"), visits, k))
+    hits = start.unionByName(search_buckets(candidates.where("bucket > 0"), visits, k, queries_at_once))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
