@@ -155,12 +155,13 @@ def top_products(vectors: DataFrame, is_query, k: int, scale: int = 256, bucket_
     salt = F.pmod(F.xxhash64("vec_id"), F.col("wide")).cast("int")
     candidates = every.join(F.broadcast(bounds), "band").withColumn("bucket", F.col("first_bucket") + salt)
     queries = every.where(is_query).groupBy("vec_id").agg(F.min(F.struct("vector", "norm")).alias("own")).select("vec_id", "own.*")
+    queries = materialize(queries.withColumn("bucket", F.lit(0)), "queries")
     none = F.lit(None).cast("long")
-    start = search_buckets(candidates.where("bucket = 0"), queries.select("*", F.lit(0).alias("bucket"), none.alias("least")), k, queries_at_once)
+    start = search_buckets(candidates.where("bucket = 0"), queries.select("*", none.alias("least")), k, queries_at_once)
     start = materialize(start, "first-bucket")
     least = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
     # buckets lie in the order of length, so those that can hold a better one come first
-    visits = queries.join(least, F.col("vec_id") == F.col("query_id"), "left").drop("query_id")
+    visits = queries.drop("bucket").join(least, F.col("vec_id") == F.col("query_id"), "left").drop("query_id")
     reach = [F.when(F.col("least").isNull() | (F.col("least") <= F.col("norm") * longest * (1 + 1e-9)), F.lit(begin + wide)).otherwise(F.lit(0))
              for _, begin, wide, longest in table]
     last = F.greatest(*reach, F.lit(0)) if reach else F.lit(0)
