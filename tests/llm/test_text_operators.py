@@ -250,12 +250,16 @@ def test_archives_round_trip(spark, split):
 def test_license_notices(spark, empty):
     notice = license_scan.NOTICES[2][1]
     edited = notice.replace("hereby granted", "granted").replace("person", "other person")
+    far = " ".join(["internationalisation"] * 3)
+    thinned = notice.replace("charge,", f"charge {far}").replace("copy", f"copy {far}")
     texts = [(1, "Released under the MIT License. Under the mit-license!"), (2, "CC BY-NC cc by nc 4.0"), (3, None), (4, "mit license"),
-             (5, "Notice: " + edited), (6, "Apache License, Version 2.0"), (6, "Apache License, Version 2.0"), (None, "under the MIT License"), (7, LONG)]
+             (5, "Notice: " + edited), (6, "Apache License, Version 2.0"), (6, "Apache License, Version 2.0"), (None, "under the MIT License"), (7, LONG),
+             (8, thinned), (9, "/* " + license_scan.NOTICES[-1][1].replace("Anyone is", "You are") + " */")]
     rows = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     found = {r["doc_id"]: [(s["start"], s["label"], s["exact"]) for s in r["spans"]] for r in rows}
     assert found == {1: [(1, "mit", True), (5, "mit", True)], 2: [(0, "cc-by-nc", True), (3, "cc-by-nc", True)], 3: [], 4: [],
-                     5: [(3, "mit", False)], 6: [(0, "apache-2", True)], None: [(0, "mit", True)], 7: []}
+                     5: [(3, "mit", False)], 6: [(0, "apache-2", True)], None: [(0, "mit", True)], 7: [],
+                     8: [], 9: [(0, "unlicense", False)]}
     assert len(rows) == len(texts) and license_scan.scan_licenses(empty).count() == 0
 
 
