@@ -28,6 +28,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``uri`` and the path there. Spark's names for S3, ``s3a`` and ``s3n``, are taken as ``s3``."""
+    scheme, mark, place = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{place}" if mark and scheme.lower() in ("s3a", "s3n") else uri)
+
+
 def _one_line(value: str) -> str:
     return " ".join(value.split())
 
@@ -93,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     rows = source.join(firsts, "digest", "left").select(F.col("id").cast("string").alias("id"), "uri", "payload", refers.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = file_system(folder)
         system.create_dir(base, recursive=True)
         name, size, out = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
@@ -168,7 +174,7 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 <
         kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         for batch in batches:
             for path, begin in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                system, name = fs.FileSystem.from_uri(path)
+                system, name = file_system(path)
                 rows, held = [], 0
                 with system.open_input_file(name) as stream:
                     for data in read_members(stream, begin, begin + split_bytes):
