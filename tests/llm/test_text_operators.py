@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,13 +73,27 @@ def test_fingerprints_locate_edits():
     assert 0.5 < fingerprints.likeness(one, other) < 1 == fingerprints.likeness(one, fingerprints.fingerprint(text))
     assert fingerprints.likeness(one, fingerprints.fingerprint("Quite another text.")) == 0
     assert len({fingerprints.fingerprint(t) for t in ("", "\n", "\n\n", "a", "a\n", "a\n\n", "a\n\n\n")}) == 7
+    # equal sections are passed over, also where one comes twice and a paragraph of it stands elsewhere
+    parts = ["One.\nTwo.\n\n", "Three.\n\n", "One.\nTwo.\n\n", "Two.\n"]
+    one, other = fingerprints.fingerprint("".join(parts)), fingerprints.fingerprint("".join([parts[0], *parts[2:]]))
+    assert fingerprints.differing_paragraphs(one, other) == [3, 4] and fingerprints.differing_paragraphs(other, one) == []
+
+
+def test_likeness_counts_common_sentences():
+    rng = random.Random(3)
+    for _ in range(200):
+        one, other = (rng.choices(["A.", "B.", "C.", "\n"], k=rng.randint(1, 12)) for _ in range(2))
+        expected = 1 if one == other else 2 * (Counter(one) & Counter(other)).total() / (len(one) + len(other))
+        assert fingerprints.likeness(*[fingerprints.fingerprint("".join(x)) for x in (one, other)]) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("slices", [1, 3, 8])
 def test_next_document_wraps_round(spark, slices, empty):
     ids = random.Random(1).sample(range(1000), 60)
     table = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(5)
-    got = {r["doc_id"]: r["next_text"] for r in fingerprints.with_next(table, slices=slices).collect()}
+    rows = fingerprints.with_next(table, slices=slices).collect()
+    assert all((r["fingerprint"], r["next_fingerprint"]) == tuple(map(fingerprints.fingerprint, (r["text"], r["next_text"]))) for r in rows)
+    got = {r["doc_id"]: r["next_text"] for r in rows}
     ids.sort()
     assert got == {i: f"text {n}" for i, n in zip(ids, ids[1:] + ids[:1])}
     assert fingerprints.with_next(empty).count() == 0
@@ -266,3 +281,9 @@ def test_license_notices(spark, empty):
 def test_plain_pattern_is_only_for_single_spaces():
     assert bpe.WIDE_SPACE.search("a \nb") and not bpe.WIDE_SPACE.search("a b\nc")
     assert "".join(bpe.safe_parts(LONG, 1000)) == LONG
+
+
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "S3A", "s3n"])
+def test_archives_on_s3(scheme):
+    system, path = warc.file_system(f"{scheme}://bucket/archives?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/archives")

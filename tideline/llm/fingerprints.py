@@ -28,10 +28,10 @@ def fingerprint(text: str) -> str:
     """The hash tree of ``text``, as text.
 
     A section ends at empty lines, a paragraph at a line's end, a leaf at a sentence's end or after
-    200 characters. Written as ``root/section,section/...``, where a section is its paragraphs
-    joined by ``;`` and a paragraph its leaves: 8 hexadecimal digits each. The root is a 128-bit hash
-    over the hashes of the sections, these over those of their paragraphs, and these over the exact
-    characters, so equal texts, and only these, have equal roots.
+    200 characters. Written as ``root/section,section...``, where a section is its hash, ``:`` and its
+    paragraphs joined by ``;``, and a paragraph its leaves: 8 hexadecimal digits each. The root is a 128-bit
+    hash over the hashes of the sections, these over those of their paragraphs, and these over the exact
+    characters, so equal texts, and only these, have equal roots. The first 64 bits of section hashes are kept.
     """
     roots, sections = [], []
     for section in SECTION.split(text):
@@ -42,41 +42,61 @@ def fingerprint(text: str) -> str:
             paragraphs.append("".join([f"{zlib.crc32(x.encode('utf-8', 'surrogatepass')):08x}"
                                        for x in SENTENCE.findall(paragraph)]))
         roots.append(_node(hashes))
-        sections.append(";".join(paragraphs))
+        sections.append(f"{roots[-1][:16]}:{';'.join(paragraphs)}")
     return f"{_node(roots)}/{','.join(sections)}"
 
 
-def _leaves(tree: str) -> list[str]:
-    return [p[i:i + LEAF] for p in re.split("[;,]", tree) for i in range(0, len(p), LEAF)]
+def _open(branches: Counter) -> Counter:
+    """The branches below, each as often as it occurs: paragraphs of sections, which have a ``:``, or leaves of paragraphs."""
+    below: Counter = Counter()
+    for branch, n in branches.items():
+        _, section, paragraphs = branch.partition(":")
+        for part in paragraphs.split(";") if section else [branch[i:i + LEAF] for i in range(0, len(branch), LEAF)]:
+            below[part] += n
+    return below
+
+
+def _n_leaves(branches: Counter) -> int:
+    return sum(n * sum(len(p) // LEAF for p in branch.rpartition(":")[2].split(";")) for branch, n in branches.items())
 
 
 def likeness(one: str, other: str) -> float:
     """Share of leaves that two fingerprints have in common, 0 to 1; 1 for equal roots.
 
-    Branches that both have are taken whole, so only those that differ are opened.
+    Sections that both have are taken whole, then paragraphs of the other sections, so only branches that differ are opened.
     """
     (root, tree), (other_root, other_tree) = one.split("/"), other.split("/")
     if root == other_root:
         return 1.0
-    a, b = Counter(re.split("[;,]", tree)), Counter(re.split("[;,]", other_tree))
-    same = a & b
-    common = sum(n * (len(p) // LEAF) for p, n in same.items())
-    total = (len(tree.replace(";", "").replace(",", "")) + len(other_tree.replace(";", "").replace(",", ""))) // LEAF
-    rest_a = Counter(x for p in (a - same).elements() for x in _leaves(p))
-    rest_b = Counter(x for p in (b - same).elements() for x in _leaves(p))
-    common += sum((rest_a & rest_b).values())
+    a, b = Counter(tree.split(",")), Counter(other_tree.split(","))
+    total, common = _n_leaves(a) + _n_leaves(b), 0
+    for _ in ("sections", "paragraphs", "leaves"):
+        same = a & b
+        common += _n_leaves(same)
+        a, b = _open(a - same), _open(b - same)
     return 2 * common / total if total else 0.0
 
 
 def differing_paragraphs(one: str, other: str) -> list[int]:
-    """Numbers of the paragraphs of ``one``, from 0, that ``other`` lacks: where the edits lie."""
-    kept = Counter(re.split("[;,]", other.split("/")[1]))
-    places = []
-    for place, paragraph in enumerate(re.split("[;,]", one.split("/")[1])):
-        if kept[paragraph]:
-            kept[paragraph] -= 1
+    """Numbers of the paragraphs of ``one``, from 0, that ``other`` lacks: where the edits lie.
+
+    Sections that both have are passed over whole.
+    """
+    sections, others = (x.split("/")[1].split(",") for x in (one, other))
+    same = Counter(sections) & Counter(others)
+    kept = _open(Counter(others) - same)
+    places, first = [], 0
+    for section in sections:
+        paragraphs = section.partition(":")[2].split(";")
+        if same[section]:
+            same[section] -= 1
         else:
-            places.append(place)
+            for place, paragraph in enumerate(paragraphs, first):
+                if kept[paragraph]:
+                    kept[paragraph] -= 1
+                else:
+                    places.append(place)
+        first += len(paragraphs)
     return places
 
 
@@ -104,12 +124,12 @@ def compare_fingerprints(docs: DataFrame, **columns: tuple[str, str]) -> DataFra
 
 
 def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", slices: int | None = None) -> DataFrame:
-    """Rows ``doc_id, text, next_text``: each document with the text of the one that follows it by id.
+    """Rows ``doc_id, text, next_text, fingerprint, next_fingerprint``: each document with the one that follows it by id.
 
     The first follows the last; a single row follows itself. NULL ids come first, NULL texts are
     empty, rows with one id follow each other by the hash of their text. Texts are shuffled once:
-    into ``slices`` ranges of ids (by default as many as there are shuffle partitions), where the
-    first row of a range also goes to the range before it.
+    into ``slices`` ranges of ids (by default as many as there are shuffle partitions), one for each task, where the
+    first row of a range also goes to the range before it. Each is fingerprinted as it passes, and handed on to the row before.
     """
     spark = docs.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -135,25 +155,23 @@ def with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
         places = F.when(F.col("order_id").isin(list(firsts.values())), F.array(home, guest)).otherwise(F.array(home))
     dealt = rows.withColumn("place", F.explode(places)).select(
         F.col("place.slice").alias("slice"), F.col("place.guest").alias("guest"), "order_id", "no_id", "text")
-    dealt = dealt.repartition(slices, "slice").sortWithinPartitions("slice", "guest", "order_id", F.xxhash64("text"))
+    dealt = dealt.repartitionById(slices, F.col("slice")).sortWithinPartitions("slice", "guest", "order_id", F.xxhash64("text"))
 
-    def pairs(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"doc_id": pa.int64(), "text": pa.string(), "next_text": pa.string()}
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], list(kinds))
+    kinds = {"doc_id": pa.int64()} | dict.fromkeys(("text", "next_text", "fingerprint", "next_fingerprint"), pa.string())
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        done = None
         for batch in batches:
             out = []
             for slice_, guest, order_id, no_id, text in zip(*[c.to_pylist() for c in batch.columns]):
-                if slice_ == done:
+                if held and held[0] != slice_:
+                    held = None  # behind the guests of the slice before
+                if held and held[1]:
                     continue
+                tree = fingerprint(text)
                 if held:
-                    out.append((None if held[1] else held[0], held[2], text))
-                held = (order_id, no_id, text)
-                if guest:
-                    held, done = None, slice_
-            yield pairs(out)
+                    out.append((*held[2:4], text, held[4], tree))
+                held = (slice_, guest, None if no_id else order_id, text, tree)
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds.values())], list(kinds))
 
-    return map_texts(dealt, follow, "doc_id long, text string, next_text string")
+    return map_texts(dealt, follow, "doc_id long, text string, next_text string, fingerprint string, next_fingerprint string")

@@ -58,7 +58,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
     docs = docs.withColumn("edited", edited).withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    prints = fingerprint_texts(docs, fingerprint="text", edited_fingerprint="edited", next_fingerprint="next_text")
+    prints = fingerprint_texts(docs.drop("text", "next_text"), edited_fingerprint="edited")
     return compare_fingerprints(prints, near_edited=("fingerprint", "edited_fingerprint"),
                                 near_next=("fingerprint", "next_fingerprint")).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
