@@ -287,3 +287,18 @@ def test_plain_pattern_is_only_for_single_spaces():
 def test_archives_on_s3(scheme):
     system, path = warc.file_system(f"{scheme}://bucket/archives?region=us-east-1")
     assert (system.type_name, path) == ("s3", "bucket/archives")
+
+
+def test_similar_sets_meet_as_often_as_promised(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for pair in range(400):
+        one = rng.integers(0, 1 << 31, similar_texts.COORDINATES)
+        other = np.where(rng.random(len(one)) < 0.8, one, one + 1)
+        rows += [(2 * pair, one.tolist()), (2 * pair + 1, other.tolist())]
+    sets = spark.createDataFrame(rows, "id long, sketch array<int>")
+    # buckets of one set only are never reached by a pair, so that every split is made
+    met = similar_texts.chosen_paths(sets, 0.8, similar_texts.runs_for(0.99, 0.8, 4), 1, 4)
+    pairs = met.groupBy("node", F.floor(F.col("id") / 2).alias("pair")).agg(F.count_distinct("id").alias("n")).where("n = 2")
+    assert pairs.select("pair").distinct().count() >= 0.975 * 400
+    assert similar_texts.runs_for(0.9, 0.8, 4) < similar_texts.runs_for(0.99, 0.8, 4) > similar_texts.runs_for(0.99, 0.8, 2)

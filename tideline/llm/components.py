@@ -19,15 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until only stars are left: each node links its larger neighbours, then its
     smaller ones, to its smallest neighbour. Links are rewritten, never added up, and a node with very many
-    neighbours is reduced to its smallest before rows meet. No links, no rows.
+    neighbours is reduced to its smallest before rows meet. These go through a table, so that Spark can split the join
+    at such a node. No links, no rows.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = materialize(links, "links")
     while not _unsettled(links).isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        least = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "smallest")
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = materialize(large, "links")
+        least = materialize(large.groupBy("a").agg(F.min("b").alias("root")), "smallest")
         small = large.join(least, "a").select("a", "b", "root")
         small = small.select("a", F.col("root").alias("b")).unionByName(small.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")))
         links = materialize(small.distinct(), "links")

@@ -135,6 +135,24 @@ def describe_texts(docs: DataFrame, width: int, id_column: str, text_column: str
     return map_texts(rows.where("doc_id is not null"), describe, SETS)
 
 
+def runs_for(recall: float, similarity: float, depth: int) -> int:
+    """How many runs bring two sets of just ``similarity`` together with a chance of ``recall``, if every run splits ``depth`` times.
+
+    The sets agree in some coordinates of their sketches, as many in every run. In each split both choose one of these with
+    the chance that ``chosen_paths`` gives it, and a run misses them once no choice is shared.
+    """
+    agree = np.arange(COORDINATES + 1)
+    likely = np.array([math.comb(COORDINATES, int(k)) * similarity ** k * (1 - similarity) ** (COORDINATES - k) for k in agree])
+    chance = min(1.0, 1 / (similarity * COORDINATES))
+    missed = np.zeros(COORDINATES + 1)
+    for _ in range(depth):
+        missed = (1 - chance + chance * missed) ** agree
+    runs = 1
+    while likely @ missed ** runs > 1 - recall:
+        runs += 1
+    return runs
+
+
 def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int, depth: int) -> DataFrame:
     """``node, id``: buckets in which similar sets meet.
 
@@ -258,7 +276,7 @@ def exact_links(texts: DataFrame, similarity: float, width: int) -> DataFrame:
     return in_pairs(sets, "component").mapInArrow(link, LINKS)
 
 
-def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs: int = 12, bucket_size: int = 256, depth: int = 4,
+def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.99, bucket_size: int = 256, depth: int = 4,
                   margin: float = 0.2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, class_id, n_links, n_copies`` for each document: whom it is similar to.
 
@@ -269,8 +287,8 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs
     wordless texts to none. Rows with one id are one document, with the text whose hash is smallest; rows
     without an id are left out.
 
-    Documents with equal sets are first reduced to one. Random splits bring similar ones together; a pair
-    at the threshold is missed by all ``runs`` in about one of 500 cases, a more similar one far less often.
+    Documents with equal sets are first reduced to one. Random splits bring similar ones together, repeated until a pair
+    at the threshold is found with a chance of ``recall`` (below 1), even if all splits are needed; a more similar one is missed far less often.
     Groups of candidates are then compared exactly, in blocks of bounded size, and only counts and one link for each text
     are kept, never all pairs of a group.
     """
@@ -281,7 +299,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, width: int = 5, runs
     first = materialize(first, "classes")
     same = [filled["doc_id"] == first["id"], filled["set_key"] == first["set_key"]]
     sets = materialize(filled.join(first, same).select("id", "copies", "sketch", "brief").dropDuplicates(["id"]), "class-sketches")
-    groups = candidate_groups(sets, similarity, runs, bucket_size, depth, margin)
+    groups = candidate_groups(sets, similarity, runs_for(recall, similarity, depth), bucket_size, depth, margin)
     texts = docs.select(column(id_column).cast("long").alias("id"), column(text_column).alias("text"))
     groups = materialize(groups.join(first, "id"), "candidates")
     groups = with_blocks(groups, "component", 1024, F.col("size"), 1 << 20)
