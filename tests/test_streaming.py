@@ -8,6 +8,7 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,6 +162,22 @@ def test_a_batch_writes_only_counts_it_changed(spark, tmp):
     assert tuple(ticket_streams.read_reports(spark, f"{tmp}/out")["metrics"].first()) == (5, 3, 0, 1, 0, 2, 3)
 
 
+def test_live_reports_update_their_state_in_parallel(spark, tmp, monkeypatch):
+    """Each count carries the task that computed it in place of its value: one task per state partition, not one for all."""
+    from tests.test_tickets_edge import make_log
+
+    task = F.udf(lambda: str(TaskContext.get().taskAttemptId())).asNondeterministic()
+    counts = ticket_streams.report_counts
+    monkeypatch.setattr(ticket_streams, "report_counts", lambda log: counts(log).select(
+        F.lit("request_type").alias("field"), task().alias("value"), "tickets", "is_new"))
+    make_log(spark, [f'{{"client_id":"client {i}"}}' for i in range(300)]).coalesce(1).write.parquet(f"{tmp}/log")  # made-up clients
+    run_to_end(ticket_streams.start_reports(read_log_stream(spark, f"{tmp}/log"), f"{tmp}/out", f"{tmp}/cp", available_now=True))
+    tasks = ticket_streams.read_reports(spark, f"{tmp}/out")["tickets_by_type"].count()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = [f for f in os.listdir(f"{tmp}/out/tickets_by_type/changes/batch_id=0") if f.endswith(".parquet")]
+    assert len(files) == 1
+
+
 def test_sensor_metrics_miss_late_readings_only(spark, sf001, tmp):
     src = os.path.join(sf001, "sensor_readings.parquet")
     files = split_table(src, f"{tmp}/in", "received_at", 4, take=[0, 1])
