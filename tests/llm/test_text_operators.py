@@ -302,3 +302,18 @@ def test_similar_sets_meet_as_often_as_promised(spark):
     pairs = met.groupBy("node", F.floor(F.col("id") / 2).alias("pair")).agg(F.count_distinct("id").alias("n")).where("n = 2")
     assert pairs.select("pair").distinct().count() >= 0.975 * 400
     assert similar_texts.runs_for(0.9, 0.8, 4) < similar_texts.runs_for(0.99, 0.8, 4) > similar_texts.runs_for(0.99, 0.8, 2)
+
+
+def test_only_sets_in_large_buckets_are_dealt_out_again(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    shared, written, write = rng.integers(0, 1 << 31, similar_texts.COORDINATES).tolist(), [], similar_texts.materialize
+    sets = spark.createDataFrame([(i, shared if i < 10 else rng.integers(0, 1 << 31, similar_texts.COORDINATES).tolist()) for i in range(200)],
+                                 "id long, sketch array<int>")
+    monkeypatch.setattr(similar_texts, "materialize", lambda df, name: written.append((name, df)) or write(df, name))
+    met = similar_texts.chosen_paths(sets, 0.8, 8, 4, 3)
+    assert {r["id"] for r in met.collect()} == set(range(10))
+    assert met.groupBy("node").count().where("count <> 10").isEmpty()
+    first, *later = [df._jdf.queryExecution().optimizedPlan().toString() for name, df in written if name in ("paths", "shared-paths")]
+    assert "getbit" not in first and len(later) == 5
+    # rows that can't meet another are left out by a look-up of bits, below the join
+    assert all("getbit" in plan[plan.index("Join Inner"):] for plan in later)

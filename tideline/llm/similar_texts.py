@@ -95,12 +95,12 @@ def in_pairs(rows: DataFrame, group: str) -> DataFrame:
     return dealt.drop(group, "blocks", "own", "other").repartition("pair").sortWithinPartitions("pair", "id")
 
 
-def held_by(rows: DataFrame, ids: DataFrame, bits: int = 1 << 27) -> DataFrame:
-    """``rows`` without most of those whose ``id`` isn't in ``ids``, found before anything is shuffled.
+def held_by(rows: DataFrame, ids: DataFrame, bits: int = 1 << 27, key: str = "id") -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``ids``, found before anything is shuffled.
 
     The ids are kept as ``bits`` bits, one for the hash of each, which is the most that is broadcast; a few other rows may pass.
     """
-    spot = F.pmod(F.xxhash64("id"), F.lit(bits)) + 1
+    spot = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
     held = ids.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("held"))
     place = F.bitmap_bit_position(spot)
@@ -160,6 +160,9 @@ def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int
     its coordinates, chosen by a hash of bucket and value, so that sets which share the value choose alike. With
     ``1 / similarity`` chosen on average, a pair at the threshold shares one choice on average. Buckets
     of more than ``bucket_size`` sets are split again, ``depth`` times at most.
+
+    Most choices are shared with no other set. They are left out before rows are dealt to buckets, and so are the
+    sketches of sets that aren't in a large bucket before these are split.
     """
     chance = int((1 << 20) / (similarity * COORDINATES))
 
@@ -173,14 +176,16 @@ def chosen_paths(sets: DataFrame, similarity: float, runs: int, bucket_size: int
     for level in range(depth):
         split = materialize(split, "paths")
         counts = materialize(split.groupBy("node").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
+        shared = materialize(held_by(split, counts, key="node").join(counts, "node"), "shared-paths")
         last = level == depth - 1
-        ready = counts if last else counts.where(F.col("members") <= bucket_size)
-        leaves = split.join(ready, "node").select("node", "id")
+        leaves = (shared if last else shared.where(F.col("members") <= bucket_size)).select("node", "id")
         done = leaves if done is None else done.unionByName(leaves)
-        if last or counts.where(F.col("members") > bucket_size).isEmpty():
+        large = shared.where(F.col("members") > bucket_size).select("node", "id")
+        if last or large.isEmpty():
             return done
-        large = split.join(counts.where(F.col("members") > bucket_size), "node").select("node", "id")
-        split = large.join(sets.select("id", "sketch"), "id").select("id", F.explode(chosen(F.col("node"))).alias("node"))
+        # dealt out anew, as the sets of a large bucket may lie in a few files
+        sketches = held_by(sets.select("id", "sketch"), large).repartition("id")
+        split = sketches.join(large, "id").select("id", F.explode(chosen(F.col("node"))).alias("node"))
     return done
 
 
