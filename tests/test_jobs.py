@@ -266,6 +266,18 @@ def test_heavy_operators_read_once_and_shuffle_little(spark, sf001):
         assert plan.count("FileScan parquet") <= scans, name
 
 
+def test_sliding_windows_hold_all_readings_and_shuffle_them_once(spark):
+    times = ["1969-12-31 23:58:00", "2026-03-01 03:45:00", "2026-03-01 03:59:59.999999", "2026-03-01 04:00:00", "2026-03-01 04:10:00", None]
+    rows = [(device, t, reading) for device in (1, None) for t in times for reading in (1.0, 4.0, None)]
+    usable = spark.createDataFrame([*rows, rows[0]], "device_id long, t string, reading double").withColumn("event_time", F.col("t").cast("timestamp"))
+    for length, slide in (("15 minutes", "5 minutes"), ("7 minutes", "3 minutes"), ("1 hour", "1 hour")):
+        got = sensor_ops.sensor_sliding_avg(usable, length, slide)
+        plan = _plan(got)
+        assert plan.count("Exchange") == 1 and "Expand" not in plan
+        expected = usable.groupBy("device_id", F.window("event_time", length, slide)["start"]).agg(F.count("*"), F.avg("reading"))
+        assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()]) is None
+
+
 def test_dates_and_generated_times_ignore_the_session_time_zone(spark, sf001):
     before = sorted(tuple(r) for r in generate_tickets(spark, 50, seed=2, start="2026-03-29T00:59:59").collect())
     days = sorted(tuple(r) for r in tickets.urgent_share_daily(spark, sf001).collect())

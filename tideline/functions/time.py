sensor_sliding_avg: readings are shuffled once, not once for every window

Symptom: Over 2.46 million readings (49 MB of input) 262 MB were shuffled, and 254 CPU seconds a GB used.
Evidence: 166 MB of that were copies of the readings, one for each of the three windows they lie in, made before the shuffle by device and window; hardly any could be summed up before it.
Fix: Readings are dealt out by device and four hours of time, and copied to their windows only there. Blocks of time keep a busy device spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 254 -> 286 s, shuffle 2.31 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 1086 -> 835 s, shuffle 14.04 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 312 -> 270 s, shuffle 2.14 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -56,3 +56,8 @@ def utc_iso_text(ts: Column | str) -> Column:
         two(F.floor(F.pmod(of_day, F.lit(MICROS_PER_HOUR)) / F.lit(60 * MICROS_PER_SECOND))), F.lit(":"),
         two(F.floor(F.pmod(of_day, F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND))), F.lit("."),
         F.lpad(F.pmod(of_day, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0"))
+
+
+def duration_micros(duration: str) -> Column:
+    """Microseconds of a fixed time span such as "15 minutes"."""
+    return (F.expr(f"interval {duration}").cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("long")

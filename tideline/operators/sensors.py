@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, seconds_between, utc_date, utc_hour
+from tideline.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, duration_micros, seconds_between, utc_date, utc_hour
 from tideline.operators.joins import join_dimension
 from tideline.operators.sessions import sessionize
 from tideline.schema import READING_COLUMNS
@@ -67,11 +67,26 @@ def site_daily_metrics(usable: DataFrame) -> DataFrame:
                  F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading")))
 
 
-def sensor_sliding_avg(usable: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Count and mean per device over epoch-aligned sliding windows of event time."""
-    return (usable.groupBy("device_id", F.window("event_time", length, slide).alias("w"))
+def sensor_sliding_avg(usable: DataFrame, length: str = "15 minutes", slide: str = "5 minutes", block: str = "4 hours") -> DataFrame:
+    """Count and mean per device over epoch-aligned sliding windows of event time.
+
+    Readings are dealt out by device and ``block`` of time before they are copied to their windows, so nearly all
+    are shuffled once, not once per window, and a busy device is spread over many tasks. A block has the windows
+    that start in it; readings near its end go to the next one too.
+    """
+    at, (long, step, wide) = F.col("at"), map(duration_micros, (length, slide, block))
+    earliest = at - long + 1
+
+    def start(time: Column, width: Column) -> Column:
+        return time - F.pmod(time, width)
+
+    dealt = (usable.select("device_id", "reading", F.unix_micros("event_time").alias("at"))
+             .withColumn("block", F.explode(F.sequence(start(earliest, wide), start(at, wide), wide))).repartition("device_id", "block"))
+    # exploded, as Spark would shuffle the copies that a sliding F.window makes
+    return (dealt.withColumn("start", F.explode(F.sequence(start(at, step), earliest, -step)))
+            .where(start(F.col("start"), wide) == F.col("block")).groupBy("device_id", "block", "start")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("avg_reading"))
-            .select("device_id", F.col("w.start").alias("window_start"), "readings", "avg_reading"))
+            .select("device_id", F.timestamp_micros("start").alias("window_start"), "readings", "avg_reading"))
 
 
 def silent_devices(readings: DataFrame, devices: DataFrame, as_of: str, silence_seconds: float = 86_400.0) -> DataFrame:
