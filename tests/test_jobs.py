@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rowcompare import compare_rows, duck
@@ -278,6 +279,25 @@ def test_sliding_windows_hold_all_readings_and_shuffle_them_once(spark):
         assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()]) is None
 
 
+def test_spikes_are_found_without_shuffling_days_that_have_none(spark):
+    # device 1 has a spike on each side and one id twice, 2 none, 3 equal readings, 4 an infinite one, the last no id
+    odd = {1: [90.0, -90.0, None], 2: [4.0], 3: [], 4: [float("inf")], None: [90.0]}
+    rows = [(i % 60, device, "2026-03-01 10:00:00", float(i % 3 if device != 3 else 7)) for device in odd for i in range(61)]
+    rows += [(100 + i, device, "2026-03-01 23:59:59", x) for device, values in odd.items() for i, x in enumerate(values)]
+    rows += [(200, 1, "2026-03-02 00:00:00", 90.0), (201, 1, None, 90.0)]
+    usable = spark.createDataFrame(rows, "reading_id long, device_id long, t string, reading double").withColumn("event_time", F.col("t").cast("timestamp"))
+    got = sensor_ops.reading_spikes(usable)
+    plan = _plan(got)
+    assert "LeftSemi" in plan[plan.index("SortMergeJoin"):]
+    day = Window.partitionBy("device_id", F.to_date("event_time"))
+    expected = (usable.where("device_id is not null and event_time is not null")
+                .select("reading_id", "device_id", "event_time", "reading", F.avg("reading").over(day).alias("mean"), F.stddev_pop("reading").over(day).alias("std"))
+                .where("std > 0 and abs(reading - mean) > 4 * std").withColumn("z", F.expr("(reading - mean) / std")))
+    found = [tuple(r) for r in got.collect()]
+    assert sorted(r[0] for r in found) == [100, 101]
+    assert compare_rows(found, [tuple(r) for r in expected.collect()]) is None
+
+
 def test_dates_and_generated_times_ignore_the_session_time_zone(spark, sf001):
     before = sorted(tuple(r) for r in generate_tickets(spark, 50, seed=2, start="2026-03-29T00:59:59").collect())
     days = sorted(tuple(r) for r in tickets.urgent_share_daily(spark, sf001).collect())

@@ -116,12 +116,20 @@ def reading_spikes(usable: DataFrame, k: float = 4.0) -> DataFrame:
 
     Daily statistics are an aggregate joined back on (device, day): one row per
     device and day on the small side, so no window holds a whole device-day.
+
+    A day's extremes tell whether it has a spike. Readings of most other days are left out before they are shuffled for
+    that join: days are hashed to 2^20 groups, and only the numbers of groups with spikes are broadcast.
     """
-    days = usable.withColumn("_day", utc_date("event_time"))
-    stats = (days.groupBy("device_id", "_day")
-             .agg(F.avg("reading").alias("day_mean"), F.stddev_pop("reading").alias("day_std")))
-    return (days.join(stats, ["device_id", "_day"])
-            .where((F.col("day_std") > 0) & (F.abs(F.col("reading") - F.col("day_mean")) > F.lit(k) * F.col("day_std")))
+    days = usable.withColumn("_day", utc_date("event_time")).where(F.col("_day").isNotNull())
+    farthest = F.greatest(F.max("reading") - F.avg("reading"), F.avg("reading") - F.min("reading"))
+    # the mean comes last: without it the aggregate is still the same, so both uses share one shuffle
+    spiky = (days.groupBy("device_id", "_day")
+             .agg(F.stddev_pop("reading").alias("day_std"), farthest.alias("_farthest"), F.avg("reading").alias("day_mean"))
+             .where((F.col("day_std") > 0) & (F.col("_farthest") > F.lit(k) * F.col("day_std"))))
+    group = F.hash("device_id", "_day").bitwiseAND((1 << 20) - 1).alias("_group")
+    near = days.select("*", group).join(F.broadcast(spiky.select(group).distinct()), "_group", "left_semi")
+    return (near.join(spiky, ["device_id", "_day"])
+            .where(F.abs(F.col("reading") - F.col("day_mean")) > F.lit(k) * F.col("day_std"))
             .select("reading_id", "device_id", "event_time", "reading", "day_mean", "day_std",
                     ((F.col("reading") - F.col("day_mean")) / F.col("day_std")).alias("z")))
 
